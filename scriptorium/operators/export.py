@@ -11,9 +11,11 @@ sending again.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,15 @@ def export_retry_list(papers: DataFrame, replies: DataFrame, id_col: str = "pape
     return papers.select(id_col).distinct().join(ok_ids, id_col, "left_anti")
 
 
+def _ship_by_value() -> None:
+    """Pickle the sending code and the transports by value, so executors
+    need not have this package installed to run the export."""
+    from scriptorium.sources import search_server
+
+    for module in (sys.modules[__name__], search_server):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def _send_partition(transport_factory: Callable[[], object]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
@@ -99,6 +110,7 @@ def index_documents(docs: DataFrame, transport_factory: Callable[[], object], pr
     The result is lazy: write it once (for example as the reply log) before
     computing anything else from it, or every action sends again.
     """
+    _ship_by_value()
     requests = index_requests(docs, prefix, id_col, text).withColumnRenamed(id_col, "paper_id")
     replies = requests.mapInPandas(
         _send_partition(transport_factory),

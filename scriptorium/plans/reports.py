@@ -275,3 +275,22 @@ def export_retry_list(spark: SparkSession, folder: str) -> DataFrame:
     """Paper ids that still need to be sent: no ok reply was logged for them."""
     corpus = Corpus(spark, folder)
     return exp.export_retry_list(corpus.table("papers").select("paper_id"), corpus.index_replies())
+
+
+def export_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Send every paper row to the search index and count ok and failed replies.
+
+    No server is contacted here: the requests go to a dry-run transport that
+    checks each address and JSON body and answers as a healthy server would.
+    The replies are written once as a reply log under the checkpoint folder
+    and the statistics are read from that log.
+    """
+    from scriptorium.plans.jobs import export_documents
+    from scriptorium.session import fresh_folder
+    from scriptorium.sources.search_server import DryRunTransport
+
+    prefix = base_url(DEFAULT_HOST)
+    log = f"{fresh_folder(spark, 'export_index')}/replies"
+    papers = _papers(spark, folder, "paper_id", "body")
+    export_documents(papers, log, lambda: DryRunTransport(prefix), prefix)
+    return exp.index_stats(spark.read.parquet(log))
