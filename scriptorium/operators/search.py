@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.search import contains, occurrence_count, require_needle
-from scriptorium.functions.text import split_lines, text_or_empty
+from scriptorium.functions.text import split_lines
 
 
 def matching_lines(docs: DataFrame, needle: str, text: str = "body", keep: list[str] | None = None) -> DataFrame:
@@ -18,7 +18,10 @@ def matching_lines(docs: DataFrame, needle: str, text: str = "body", keep: list[
     are exploded into lines.
     """
     keep = list(keep or [])
-    candidates = docs if needle == "" else docs.where(contains(text, needle))
+    # A NULL text holds one empty line, which a non-empty needle cannot
+    # match, so the raw column can be tested; unlike a coalesced one, that
+    # test is pushed into the Parquet scan.
+    candidates = docs if needle == "" else docs.where(F.col(text).contains(needle))
     lines = candidates.select(*keep, F.explode(split_lines(text)).alias("line"))
     return lines.where(contains("line", needle)) if needle else lines
 
@@ -67,7 +70,7 @@ def top_documents(docs: DataFrame, needle: str, n: int = 10, record_keys: tuple[
         raise ValueError("n must be positive")
     keys = list(record_keys)
     hits = (
-        docs.where(text_or_empty(text).contains(needle))
+        docs.where(F.col(text).contains(needle))
         .select(*keys, id_col, occurrence_count(text, needle).alias("cnt"))
     )
     records = hits.groupBy(*keys).agg(F.min(id_col).alias(id_col), F.max("cnt").alias("cnt"))
