@@ -8,26 +8,40 @@ from pyspark.sql import functions as F
 from scriptorium.session import checkpoint_root
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 500,
-             citing: str = "citing_id", cited: str = "cited_id", out: str = "paper_id") -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 1000,
+             steps_per_job: int = 4, extrapolate: bool = True, citing: str = "citing_id", cited: str = "cited_id",
+             out: str = "paper_id") -> DataFrame:
     """``(paper_id, rank)`` for every node of the graph; ranks sum to 1.
 
     Nodes are all citing ids and all non-NULL cited ids. Each edge row is one
     edge, so repeated rows are parallel edges and self-citations loops. The
     rank solves ``r(v) = (1-d)/N + d * (sum_{u->v} r(u)/outdeg(u) + S/N)``,
-    where S is the rank held by nodes without out-edges; it is reached by
-    power iteration until no rank changes by more than ``tolerance``
-    relative to itself.
+    where S is the rank held by nodes without out-edges.
 
-    Every iteration is two Spark jobs: the new ranks are computed with a join
-    of the weighted edges and an aggregation per target (partial aggregation
-    absorbs targets with very many in-edges), written as a reliable
-    checkpoint to cut the lineage, then reduced to two numbers on the driver:
-    the largest relative change and the next iteration's dangling mass. No
-    per-node data passes through the driver.
+    The dangling rank S is spread evenly, so it adds the same amount to every
+    node, and ``r`` is proportional to the solution of ``x = c + W x`` with
+    ``W[v, u] = d * mult(u, v) / outdeg(u)``. A node that nobody cites has
+    ``x = 1``, so its out-edges fold into the constant ``c`` of their
+    targets, computed once; only edges between cited nodes take part in the
+    iteration. The ranks are ``x`` over its sum.
+
+    The iteration carries each node's last change ``delta`` with its value:
+    a step is ``x' = c + W x`` and ``delta' = W delta``, so it reads the
+    previous values once, and ``steps_per_job`` steps are chained into one
+    Spark job that ends in a reliable checkpoint under
+    ``spark.checkpoint.dir`` (cutting the lineage, and letting a lost
+    executor's values be re-read). Once the shrink factor ``rho`` of the
+    changes is steady, the remaining geometric tail is added in one jump,
+    ``x + delta * rho / (1 - rho)``; the fixed point is unchanged, only the
+    start is moved, and plain steps follow. Iteration stops after a block of
+    plain steps in which no value changed by more than ``tolerance``
+    relative to itself. Two numbers per block reach the driver, never
+    per-node data.
     """
     if not 0.0 < damping < 1.0:
         raise ValueError("damping must lie strictly between 0 and 1")
+    if steps_per_job < 1:
+        raise ValueError("steps_per_job must be at least 1")
     checkpoint_root(edges.sparkSession)
     links = edges.where(F.col(cited).isNotNull()).select(F.col(citing).alias("src"), F.col(cited).alias("dst"))
 
@@ -35,43 +49,65 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     weighted = (
         links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
         .join(out_degree, "src")
-        .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("w"))
-        .checkpoint()
+        .select("src", "dst", (F.lit(damping) * F.col("mult") / F.col("outdeg")).alias("w"))
     )
-    nodes = (
-        links.select(F.col("src").alias("node"))
-        .unionByName(links.select(F.col("dst").alias("node")))
-        .unionByName(edges.where(F.col(cited).isNull()).select(F.col(citing).alias("node")))
-        .distinct()
-        .join(out_degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    cited_nodes = links.select(F.col("dst").alias("node")).distinct().checkpoint()
+    sources = cited_nodes.withColumnRenamed("node", "src")
+    # Edges whose source is cited iterate; the others only feed constants.
+    inner = weighted.join(sources, "src", "left_semi").checkpoint()
+    constants = (
+        weighted.join(sources, "src", "left_anti")
+        .groupBy("dst").agg(F.sum("w").alias("c"))
+        .join(cited_nodes.withColumnRenamed("node", "dst"), "dst", "right")
+        .select(F.col("dst").alias("node"), (F.lit(1.0) + F.coalesce("c", F.lit(0.0))).alias("c"))
         .checkpoint()
     )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias(out), F.lit(0.0).alias("rank"))
 
-    state = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = state.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    base = (1.0 - damping) / n
+    def flow(values: DataFrame) -> DataFrame:
+        return inner.join(values.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("w") * F.col("x")).alias("x"), (F.col("w") * F.col("delta")).alias("delta"))
 
-    for _ in range(max_iterations):
-        contributions = (
-            weighted.join(state.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
+    def restart(x: DataFrame) -> DataFrame:
+        """One step from values without a consistent delta: delta = c + W x - x."""
+        values = x.select("node", "x", F.col("x").alias("delta"))
+        parts = (
+            constants.select("node", F.col("c").alias("x"), F.col("c").alias("delta"))
+            .unionByName(flow(values).select("node", "x", F.col("x").alias("delta")))
+            .unionByName(x.select("node", F.lit(0.0).alias("x"), (-F.col("x")).alias("delta")))
         )
-        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
-        state = (
-            state.join(contributions, state["node"] == contributions["dst"], "left")
-            .select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("previous"))
-            .checkpoint()
-        )
-        change, dangling = state.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        state = state.select("node", "has_out", "rank")
-        if change <= tolerance:
+        return parts.groupBy("node").agg(F.sum("x").alias("x"), F.sum("delta").alias("delta"))
+
+    def step(values: DataFrame) -> DataFrame:
+        parts = constants.select("node", F.col("c").alias("x"), F.lit(0.0).alias("delta")).unionByName(flow(values))
+        return parts.groupBy("node").agg(F.sum("x").alias("x"), F.sum("delta").alias("delta"))
+
+    state = restart(constants.select("node", F.col("c").alias("x"))).checkpoint()
+    iterations, jumped = 1, True
+    last_size, last_rho = None, None
+    while iterations < max_iterations:
+        change, size = state.agg(
+            F.max(F.abs(F.col("delta")) / F.col("x")), F.sum(F.abs(F.col("delta")))).first()
+        if change is None or (not jumped and change <= tolerance):
             break
-    return state.select(F.col("node").alias(out), "rank")
+        rho = (size / last_size) ** (1.0 / steps_per_job) if last_size and size > 0 else None
+        steady = rho is not None and last_rho is not None and rho < 0.999 and abs(rho - last_rho) <= 0.05 * rho
+        if extrapolate and steady:
+            tail = F.lit(rho / (1.0 - rho))
+            state = restart(state.select("node", (F.col("x") + F.col("delta") * tail).alias("x"))).checkpoint()
+            iterations, jumped, last_size, last_rho = iterations + 1, True, None, None
+            continue
+        last_size, last_rho = size, rho
+        block = state
+        for _ in range(steps_per_job):
+            block = step(block)
+        state = block.checkpoint()
+        iterations, jumped = iterations + steps_per_job, False
+
+    uncited = (
+        edges.select(F.col(citing).alias("node")).where(F.col("node").isNotNull()).distinct()
+        .join(cited_nodes, "node", "left_anti")
+        .select("node", F.lit(1.0).alias("x"))
+    )
+    values = state.select("node", "x").unionByName(uncited)
+    total = values.agg(F.sum("x")).first()[0] or 1.0
+    return values.select(F.col("node").alias(out), (F.col("x") / F.lit(total)).alias("rank"))

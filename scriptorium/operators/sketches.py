@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct count. 0.5 %
-# makes a 2 % error a four-sigma event, with 2^16 registers per sketch.
-DISTINCT_RSD = 0.005
+# Log2 of the register count of the HyperLogLog distinct-count sketch. 2^16
+# registers (32 KiB per sketch) give a relative standard error near 0.4 %,
+# so a 2 % error is about a five-sigma event.
+DISTINCT_LG_K = 16
 
 # Items each frequent-items sketch tracks. The count error of such a sketch
 # is at most about 3.5 / 8192 of the rows counted, far inside 1/2000 of
@@ -20,12 +21,15 @@ DISTINCT_RSD = 0.005
 TRACKED_ITEMS = 16384
 
 
-def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, out: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row: ``out``, the estimated number of distinct non-NULL values (DOUBLE).
 
-    The estimate is deterministic: the same input gives the same value.
+    Each task builds a HyperLogLog sketch of ``2**lg_k`` registers; the
+    sketches are unioned and estimated once. The estimate is deterministic:
+    the same input gives the same value.
     """
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(out))
 
 
 def approx_top_k(df: DataFrame, column: str, k: int = 10, out_item: str = "item",
