@@ -33,10 +33,14 @@ def top_cited_titles(edges: DataFrame, titles: DataFrame, n: int = 10, id_col: s
     spark = edges.sparkSession
     best = top_cited(edges, n).collect()
     ids = [row["cited_id"] for row in best]
-    ranked = spark.createDataFrame(
-        [(row["cited_id"], row["cnt"], i) for i, row in enumerate(best)],
-        f"{id_col} bigint, cnt bigint, position int",
-    )
+    # The (at most n) ranked rows become a literal table, built in the JVM.
+    entries = [
+        F.struct(F.lit(row["cited_id"]).cast("bigint").alias(id_col), F.lit(row["cnt"]).cast("bigint").alias("cnt"),
+                 F.lit(i).alias("position"))
+        for i, row in enumerate(best)
+    ]
+    ranked = spark.range(1).select(F.inline(F.array(*entries))) if entries else spark.createDataFrame(
+        [], f"{id_col} bigint, cnt bigint, position int")
     candidates = titles.where(F.col(id_col).isin(ids)) if ids else titles.limit(0)
     titled = single_records(candidates, id_col, ["title"])
     return (

@@ -9,6 +9,10 @@ A store is a folder with two parts:
     The merge log: one JSON row per merged day naming the version that
     holds the table after that day. A version becomes current only when
     its log row is committed.
+``staging/``
+    One folder per run holding the summaries of the days that run found
+    pending, partitioned by day, so the input is read once per run however
+    many days it merges.
 
 Days (UTC dates of ``loaded_at``) are merged in ascending order, each at
 most once: a restart reads the log and resumes after the last merged day.
@@ -23,7 +27,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,10 +56,15 @@ def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
 
 
 class DailyStore:
-    """A table keyed by ``key`` with one version per merged day."""
+    """A table keyed by ``key`` with one version per merged day.
+
+    ``summarize(rows, by)`` turns rows into the table's shape grouped by the
+    extra columns ``by`` as well; ``combine(old, new)`` merges two tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
-                 summarize: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame, DataFrame], DataFrame]):
+                 summarize: Callable[[DataFrame, list[str]], DataFrame],
+                 combine: Callable[[DataFrame, DataFrame], DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -72,45 +81,54 @@ class DailyStore:
         rows = read_or_empty(self.spark, self.log_path, LOG_SCHEMA, "json").collect()
         return sorted(rows, key=lambda r: r["seq"])
 
-    def current(self) -> DataFrame:
-        """The table after the last merged day (no rows before the first)."""
-        entries = self.log()
+    def _version(self, entries: list) -> DataFrame:
         if not entries:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(entries[-1]["version"])
 
-    def pending_days(self, rows: DataFrame, ts: str = "loaded_at") -> list[dt.date]:
-        """Days present in ``rows`` that come after the last merged day.
-
-        Only the distinct dates travel to the driver: one value per day.
-        """
-        entries = self.log()
-        last = entries[-1]["day"] if entries else None
-        days = sorted(r[0] for r in rows.select(utc_day(ts)).distinct().collect() if r[0] is not None)
-        return [d for d in days if last is None or d > last]
+    def current(self) -> DataFrame:
+        """The table after the last merged day (no rows before the first)."""
+        return self._version(self.log())
 
-    def merge_day(self, rows: DataFrame, day: dt.date, ts: str = "loaded_at") -> str:
-        """Merge one day's rows into a new version and commit it to the log."""
-        start, end = _day_bounds(day)
-        batch = self.summarize(rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))))
-        entries = self.log()
+    def _commit(self, entries: list, day: dt.date, batch: DataFrame) -> list:
         seq = entries[-1]["seq"] + 1 if entries else 0
-        merged = batch if not entries else self.combine(self.current(), batch)
+        merged = self.combine(self._version(entries), batch) if entries else batch
         version = f"{self.root}/versions/{seq:08d}-{day.isoformat()}-{uuid.uuid4().hex[:12]}"
         merged.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(version)
-        entry = self.spark.createDataFrame([(seq, day, version)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
-        return version
+        entry = self.spark.range(1).select(
+            F.lit(seq).cast("bigint").alias("seq"), F.lit(day).alias("day"), F.lit(version).alias("version"))
+        entry.write.mode("append").json(self.log_path)
+        return [*entries, Row(seq=seq, day=day, version=version)]
+
+    def merge_day(self, rows: DataFrame, day: dt.date, ts: str = "loaded_at") -> None:
+        """Merge one day's rows (the rows may hold other days too) and commit it."""
+        start, end = _day_bounds(day)
+        day_rows = rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+        self._commit(self.log(), day, self.summarize(day_rows, []))
 
     def run(self, rows: DataFrame, ts: str = "loaded_at", max_days: int | None = None) -> list[dt.date]:
-        """Merge every pending day in order (at most ``max_days``); returns the days merged."""
-        done = []
-        for day in self.pending_days(rows, ts):
-            if max_days is not None and len(done) >= max_days:
-                break
-            self.merge_day(rows, day, ts)
-            done.append(day)
-        return done
+        """Merge every day after the last merged one, in order (at most ``max_days``).
+
+        The rows of all pending days are summarized in one pass, grouped by
+        day, into a staging table partitioned by day; each day's merge then
+        reads only its own partition. Returns the days merged.
+        """
+        entries = self.log()
+        last = entries[-1]["day"] if entries else None
+        dated = rows.withColumn("day", utc_day(ts)).where(F.col("day").isNotNull())
+        if last is not None:
+            dated = dated.where(F.col("day") > F.lit(last))
+        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        self.summarize(dated, ["day"]).write.mode("errorifexists").partitionBy("day").parquet(staging)
+        staged_schema = T.StructType([*self.schema.fields, T.StructField("day", T.DateType())])
+        staged = read_or_empty(self.spark, staging, staged_schema)
+        days = sorted(r["day"] for r in staged.select("day").distinct().collect())
+        if max_days is not None:
+            days = days[:max_days]
+        for day in days:
+            batch = staged.where(F.col("day") == F.lit(day)).drop("day")
+            entries = self._commit(entries, day, batch)
+        return days
 
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -120,33 +138,32 @@ POSTINGS_SCHEMA = T.StructType([
 ])
 
 
+def _count_words(rows: DataFrame, by: list[str]) -> DataFrame:
+    return text.count_by(text.tokenize(rows, keep=by), *by, "word")
+
+
 def _add_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-    o, n = old.alias("o"), new.alias("n")
-    return o.join(n, F.col("o.word") == F.col("n.word"), "full_outer").select(
-        F.coalesce(F.col("o.word"), F.col("n.word")).alias("word"),
-        (F.coalesce(F.col("o.cnt"), F.lit(0)) + F.coalesce(F.col("n.cnt"), F.lit(0))).alias("cnt"),
-    )
+    return old.unionByName(new).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+
+def _postings(rows: DataFrame, by: list[str]) -> DataFrame:
+    terms = text.document_terms(rows, keep=[*by, "paper_id"])
+    return terms.groupBy(*by, "word").agg(F.sort_array(F.collect_list("paper_id")).alias("paper_ids"))
 
 
 def _merge_postings(old: DataFrame, new: DataFrame) -> DataFrame:
-    o, n = old.alias("o"), new.alias("n")
-    empty = F.array().cast("array<bigint>")
-    return o.join(n, F.col("o.word") == F.col("n.word"), "full_outer").select(
-        F.coalesce(F.col("o.word"), F.col("n.word")).alias("word"),
-        F.array_sort(F.concat(F.coalesce(F.col("o.paper_ids"), empty), F.coalesce(F.col("n.paper_ids"), empty)))
-        .alias("paper_ids"),
-    )
+    merged = old.unionByName(new).groupBy("word").agg(F.flatten(F.collect_list("paper_ids")).alias("paper_ids"))
+    return merged.select("word", F.array_sort("paper_ids").alias("paper_ids"))
 
 
 def word_count_store(spark: SparkSession, root: str) -> DailyStore:
     """A stored word-count table ``(word, cnt)`` merged day by day."""
-    return DailyStore(spark, root, WORD_COUNT_SCHEMA, "word", lambda rows: text.word_count(rows), _add_counts)
+    return DailyStore(spark, root, WORD_COUNT_SCHEMA, "word", _count_words, _add_counts)
 
 
 def inverted_index_store(spark: SparkSession, root: str) -> DailyStore:
     """A stored inverted index ``(word, paper_ids array)`` merged day by day."""
-    return DailyStore(spark, root, POSTINGS_SCHEMA, "word",
-                      lambda rows: index.inverted_index(rows, as_text=False), _merge_postings)
+    return DailyStore(spark, root, POSTINGS_SCHEMA, "word", _postings, _merge_postings)
 
 
 def postings_as_text(store: DailyStore) -> DataFrame:
