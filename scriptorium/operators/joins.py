@@ -13,16 +13,16 @@ def single_records(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     Repeated identical rows count separately. The count and the kept row are
     computed in one aggregation with partial aggregation, so a key with
-    very many rows costs one buffer per map task. NULL keys are dropped:
-    they never match in a join.
+    very many rows costs one buffer per map task; with fixed-width columns
+    it is a hash aggregation. NULL keys are dropped: they never match in a
+    join.
     """
-    packed = F.struct(*[F.col(c) for c in columns])
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.any_value(packed).alias("_row"))
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in columns])
         .where(F.col("_n") == 1)
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
+        .select(key, *columns)
     )
 
 
