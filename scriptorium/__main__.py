@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--host", default="localhost")
     export.add_argument("--dry-run", action="store_true", help="validate requests without sending them")
     export.add_argument("--resume-from", default=None, help="earlier reply log: send only papers without an ok reply")
+    export.add_argument("--concurrency", type=int, default=4, help="requests in flight per task")
     for name, what in (("word-count-stream", "running word counts"), ("trigram-count-stream", "running trigram counts"),
                        ("citation-count-stream", "running citation counts"),
                        ("index-stats-stream", "running export reply counts")):
@@ -82,7 +83,8 @@ def main(argv: list[str] | None = None) -> int:
     elif j == "export-index":
         prefix = base_url(args.host)
         factory = (lambda: DryRunTransport(prefix)) if args.dry_run else HttpTransport
-        result = jobs.export_index_job(spark, args.papers, args.reply_log, factory, prefix, args.resume_from)
+        result = jobs.export_index_job(spark, args.papers, args.reply_log, factory, prefix, args.resume_from,
+                                       args.concurrency)
     elif j.endswith("-stream") and j != "text-search-stream":
         start = {"word-count-stream": streams.word_count_stream, "trigram-count-stream": streams.trigram_count_stream,
                  "citation-count-stream": streams.citation_count_stream,

@@ -71,16 +71,32 @@ def _ship_by_value() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def _send_partition(transport_factory: Callable[[], object]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _send_partition(transport_factory: Callable[[], object],
+                    concurrency: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
+        import threading
+        from concurrent.futures import ThreadPoolExecutor
+
+        local = threading.local()
+        opened = []
+
+        def transport():
+            if not hasattr(local, "transport"):
+                local.transport = transport_factory()
+                opened.append(local.transport)
+            return local.transport
+
+        def put(request):
+            doc_id, url, body = request
+            reply = transport().put(url, body)
+            return (int(doc_id), reply.status, reply.shards_successful, reply.shards_failed,
+                    pd.Timestamp.now(tz="UTC"))
+
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
         try:
             for batch in batches:
-                rows = []
-                for doc_id, url, body in zip(batch["paper_id"], batch["url"], batch["body"]):
-                    reply = transport.put(url, body)
-                    rows.append((int(doc_id), reply.status, reply.shards_successful, reply.shards_failed,
-                                 pd.Timestamp.now(tz="UTC")))
+                requests = zip(batch["paper_id"], batch["url"], batch["body"])
+                rows = list(pool.map(put, requests)) if pool else [put(r) for r in requests]
                 out = pd.DataFrame(rows, columns=["paper_id", "http_status", "shards_successful", "shards_failed",
                                                   "replied_at"])
                 out["http_status"] = out["http_status"].astype("int32")
@@ -88,19 +104,25 @@ def _send_partition(transport_factory: Callable[[], object]) -> Callable[[Iterat
                 out["shards_failed"] = out["shards_failed"].astype("Int32")
                 yield out
         finally:
-            close = getattr(transport, "close", None)
-            if close is not None:
-                close()
+            if pool:
+                pool.shutdown(wait=True)
+            for t in opened:
+                close = getattr(t, "close", None)
+                if close is not None:
+                    close()
 
     return send
 
 
 def index_documents(docs: DataFrame, transport_factory: Callable[[], object], prefix: str | None = None,
-                    id_col: str = "paper_id", text: str = "body") -> DataFrame:
+                    id_col: str = "paper_id", text: str = "body", concurrency: int = 1) -> DataFrame:
     """Send every row with one PUT and return one reply row per request.
 
-    ``transport_factory`` is called once per task on the executor and must
-    return an object whose ``put(url, body)`` returns a reply with
+    Each task sends up to ``concurrency`` requests at a time, each sending
+    thread over its own transport, so the cluster keeps at most
+    ``concurrency`` requests per task in flight. ``transport_factory`` is
+    called on the executor once per sending thread and must return an
+    object whose ``put(url, body)`` returns a reply with
     ``status``, ``shards_successful`` and ``shards_failed`` (see
     :mod:`scriptorium.sources.search_server`). An error status is a reply
     that is not ok; a connection error fails the task, and Spark's retry
@@ -113,7 +135,7 @@ def index_documents(docs: DataFrame, transport_factory: Callable[[], object], pr
     _ship_by_value()
     requests = index_requests(docs, prefix, id_col, text).withColumnRenamed(id_col, "paper_id")
     replies = requests.mapInPandas(
-        _send_partition(transport_factory),
+        _send_partition(transport_factory, max(1, int(concurrency))),
         "paper_id bigint, http_status int, shards_successful int, shards_failed int, replied_at timestamp",
     )
     return classify_replies(replies)

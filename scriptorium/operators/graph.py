@@ -54,7 +54,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     cited_nodes = links.select(F.col("dst").alias("node")).distinct().checkpoint()
     sources = cited_nodes.withColumnRenamed("node", "src")
     # Edges whose source is cited iterate; the others only feed constants.
-    inner = weighted.join(sources, "src", "left_semi").checkpoint()
+    # The iterating edges are hash-partitioned by source once and kept that
+    # way, so each step shuffles only the values, never the edges.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inner = weighted.join(sources, "src", "left_semi").repartition(partitions, "src").checkpoint()
     constants = (
         weighted.join(sources, "src", "left_anti")
         .groupBy("dst").agg(F.sum("w").alias("c"))

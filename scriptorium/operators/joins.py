@@ -64,6 +64,25 @@ def join_titles_to_citations(titles: DataFrame, edges: DataFrame, id_col: str =
     return join_titles(titles, known_citation_counts(edges), id_col)
 
 
+def tag_sources(*sources: tuple[DataFrame, str, str]) -> DataFrame:
+    """``(key, value, tag)``: several ``(DataFrame, key column, value column)``
+    inputs stacked as text, the i-th (from 1) tagged ``i``; all rows kept.
+
+    A NULL value becomes empty text, a NULL key stays NULL.
+    """
+    if not sources:
+        raise ValueError("at least one source is needed")
+    parts = [
+        df.select(F.col(k).cast("string").alias("key"), F.coalesce(F.col(v).cast("string"), F.lit("")).alias("value"),
+                  F.lit(i).alias("tag"))
+        for i, (df, k, v) in enumerate(sources, 1)
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def tagged_union(titles: DataFrame, counts: DataFrame, id_col: str = "paper_id", count_id: str = "cited_id",
                  cnt: str = "cnt") -> DataFrame:
     """``(key, value, tag)``: titles (tag 1) and counts (tag 2) as one text stream.
@@ -71,14 +90,4 @@ def tagged_union(titles: DataFrame, counts: DataFrame, id_col: str = "paper_id",
     Both are re-keyed by the id as text: titles give ``(id, title)`` with a
     NULL title as empty, counts give ``(id, count)``. All rows are kept.
     """
-    left = titles.select(
-        F.col(id_col).cast("string").alias("key"),
-        F.coalesce(F.col("title"), F.lit("")).alias("value"),
-        F.lit(1).alias("tag"),
-    )
-    right = counts.select(
-        F.col(count_id).cast("string").alias("key"),
-        F.col(cnt).cast("string").alias("value"),
-        F.lit(2).alias("tag"),
-    )
-    return left.unionByName(right)
+    return tag_sources((titles, id_col, "title"), (counts, count_id, cnt))

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.functions.search import contains, occurrence_count, require_needle
+from scriptorium.functions.search import occurrence_count, require_needle
 from scriptorium.functions.text import split_lines
 
 
+def filter_contains(lines: DataFrame, needle: str, line: str = "line") -> DataFrame:
+    """The rows of a one-line-per-row table whose ``line`` contains ``needle``.
+
+    A case-sensitive literal test, neither a regex nor a whole-word match;
+    an empty needle keeps every row, and a NULL line never matches. On a
+    Parquet table the test is pushed into the scan.
+    """
+    if needle == "":
+        return lines
+    return lines.where(F.col(line).contains(needle))
+
+
 def matching_lines(docs: DataFrame, needle: str, text: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One row per line that contains ``needle``: ``keep..., line``.
 
@@ -23,7 +35,7 @@ def matching_lines(docs: DataFrame, needle: str, text: str = "body", keep: list[
     # test is pushed into the Parquet scan.
     candidates = docs if needle == "" else docs.where(F.col(text).contains(needle))
     lines = candidates.select(*keep, F.explode(split_lines(text)).alias("line"))
-    return lines.where(contains("line", needle)) if needle else lines
+    return filter_contains(lines, needle)
 
 
 def search_lines(docs: DataFrame, needle: str, text: str = "body") -> DataFrame:

@@ -142,19 +142,20 @@ def citation_lines_job(spark: SparkSession, citations_path: str, output: str) ->
 
 
 def export_documents(docs: DataFrame, reply_log: str, transport_factory: Callable[[], object],
-                     prefix: str | None = None) -> None:
+                     prefix: str | None = None, concurrency: int = 1) -> None:
     """Send every document once and write the replies as a Parquet reply log.
 
     The log is the only action on the sending plan, so each document is sent
     once per successful task (task retries resend, which an idempotent PUT
     by id tolerates).
     """
-    replies = exp.index_documents(docs, transport_factory, prefix)
+    replies = exp.index_documents(docs, transport_factory, prefix, concurrency=concurrency)
     replies.write.mode("errorifexists").parquet(reply_log)
 
 
 def export_index_job(spark: SparkSession, papers_path: str, reply_log: str, transport_factory: Callable[[], object],
-                     prefix: str | None = None, resume_from: str | None = None) -> dict[str, int]:
+                     prefix: str | None = None, resume_from: str | None = None,
+                     concurrency: int = 1) -> dict[str, int]:
     """Export every paper row, or with ``resume_from`` (an earlier reply log)
     only the papers that have no ok reply there; return the reply counts."""
     papers = read_papers(spark, papers_path).select("paper_id", "body")
@@ -162,6 +163,6 @@ def export_index_job(spark: SparkSession, papers_path: str, reply_log: str, tran
         earlier = spark.read.parquet(resume_from)
         retry = exp.export_retry_list(papers.select("paper_id"), earlier)
         papers = papers.join(retry, "paper_id", "left_semi")
-    export_documents(spread(papers), reply_log, transport_factory, prefix)
+    export_documents(spread(papers), reply_log, transport_factory, prefix, concurrency)
     stats = exp.index_stats(spark.read.parquet(reply_log)).first()
     return {"success_docs": int(stats["success_docs"]), "error_docs": int(stats["error_docs"])}

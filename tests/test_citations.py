@@ -117,3 +117,12 @@ def test_pagerank_matches_linear_solve(spark):
 def test_pagerank_rejects_bad_damping(spark):
     with pytest.raises(ValueError):
         graph.pagerank(edges(spark, [(1, 2)]), damping=1.0)
+
+
+def test_tag_sources_generic_union(spark):
+    a = spark.createDataFrame([("x", 1), ("y", None)], "k string, v bigint")
+    b = spark.createDataFrame([(7, "seven")], "id bigint, name string")
+    got = Counter(tuple(r) for r in joins.tag_sources((a, "k", "v"), (b, "id", "name")).collect())
+    assert got == Counter({("x", "1", 1): 1, ("y", "", 1): 1, ("7", "seven", 2): 1})
+    with pytest.raises(ValueError):
+        joins.tag_sources()

@@ -82,3 +82,11 @@ def test_dry_run_rejects_malformed_requests():
     assert t.put("http://other/1", '{"body": "x"}').status == 400
     assert t.put("http://h/1", "{not json").status == 400
     assert t.put("http://h/", '{"body": "x"}').status == 400
+
+
+def test_concurrent_sending_gives_one_reply_per_document(spark):
+    docs = spark.createDataFrame([(i, f"t{i}") for i in range(1, 41)], "paper_id bigint, body string").repartition(3)
+    prefix = "http://search.invalid:9200/wikipedia/doc/"
+    replies = exp.index_documents(docs, lambda: DryRunTransport(prefix), prefix, concurrency=4).collect()
+    assert sorted(r["paper_id"] for r in replies) == list(range(1, 41))
+    assert all(r["ok"] for r in replies)

@@ -92,3 +92,9 @@ def test_whole_text_filter_reaches_the_scan(spark, scratch):
     df.write.parquet(str(scratch / "p"))
     plan = plan_text(search.search_lines(spark.read.parquet(str(scratch / "p")), "cat"))
     assert "StringContains" in plan and "PushedFilters" in plan
+
+
+def test_filter_contains_on_a_lines_table(spark):
+    lines = spark.createDataFrame([("the cat",), ("Cat",), (None,), ("",), ("concatenate",)], "line string")
+    assert sorted(r["line"] for r in search.filter_contains(lines, "cat").collect()) == ["concatenate", "the cat"]
+    assert search.filter_contains(lines, "").count() == 5
