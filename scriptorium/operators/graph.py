@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.session import checkpoint_root
 
 
+# Bytes of one cached (src, dst, w) edge row, for the broadcast size check.
+EDGE_ROW_BYTES = 32
+
+
+def _broadcast_threshold(spark) -> int:
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix):
+            return int(float(value[: -len(suffix)]) * units[suffix])
+    return int(value)
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 1000,
              steps_per_job: int = 4, extrapolate: bool = True, citing: str = "citing_id", cited: str = "cited_id",
              out: str = "paper_id") -> DataFrame:
@@ -54,10 +68,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     cited_nodes = links.select(F.col("dst").alias("node")).distinct().checkpoint()
     sources = cited_nodes.withColumnRenamed("node", "src")
     # Edges whose source is cited iterate; the others only feed constants.
-    # The iterating edges are hash-partitioned by source once and kept that
-    # way, so each step shuffles only the values, never the edges.
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inner = weighted.join(sources, "src", "left_semi").repartition(partitions, "src").checkpoint()
+    inner = weighted.join(sources, "src", "left_semi").checkpoint()
     constants = (
         weighted.join(sources, "src", "left_anti")
         .groupBy("dst").agg(F.sum("w").alias("c"))
@@ -66,8 +77,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
         .checkpoint()
     )
 
+    # Small edge tables (a checked size: rows times a fixed-width row) are
+    # broadcast to every step. Larger ones are hash-partitioned by source
+    # once and cached: the values come out of the per-node aggregation
+    # partitioned the same way, so a shuffled hash join moves neither side
+    # and each step shuffles only per-node values, never the edges.
+    threshold = _broadcast_threshold(edges.sparkSession)
+    small = threshold > 0 and inner.count() * EDGE_ROW_BYTES <= threshold
+    if small:
+        edge_side = F.broadcast(inner)
+    else:
+        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edge_side = inner.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
     def flow(values: DataFrame) -> DataFrame:
-        return inner.join(values.withColumnRenamed("node", "src"), "src").select(
+        renamed = values.withColumnRenamed("node", "src")
+        joined = edge_side.join(renamed if small else renamed.hint("shuffle_hash"), "src")
+        return joined.select(
             F.col("dst").alias("node"), (F.col("w") * F.col("x")).alias("x"), (F.col("w") * F.col("delta")).alias("delta"))
 
     def restart(x: DataFrame) -> DataFrame:
@@ -113,4 +139,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     )
     values = state.select("node", "x").unionByName(uncited)
     total = values.agg(F.sum("x")).first()[0] or 1.0
+    if not small:
+        # The values are checkpointed, so the result no longer needs the cache.
+        edge_side.unpersist()
     return values.select(F.col("node").alias(out), (F.col("x") / F.lit(total)).alias("rank"))

@@ -126,3 +126,15 @@ def test_tag_sources_generic_union(spark):
     assert got == Counter({("x", "1", 1): 1, ("y", "", 1): 1, ("7", "seven", 2): 1})
     with pytest.raises(ValueError):
         joins.tag_sources()
+
+
+def test_pagerank_without_broadcast_keeps_edges_in_place(spark):
+    rows = [(1, 2), (1, 2), (2, 3), (3, 1), (3, 3), (4, 2), (5, None), (2, 6), (6, 6), (7, 1)]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {r["paper_id"]: r["rank"] for r in graph.pagerank(edges(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for v, r in _pagerank_exact(rows).items():
+        assert abs(got[v] - r) <= 1e-6 * r
