@@ -52,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
                        ("index-stats-stream", "running export reply counts")):
         job(name, what + " of files arriving in a folder", "source", "table", "checkpoint")
     job("text-search-stream", "append matching lines of arriving papers", "source", "output", "checkpoint", "needle")
+    compact = job("compact-stream", "snapshot a running-count table so reads skip old batches", "kind", "table")
+    compact.set_defaults(kinds=("words", "trigrams", "citations", "stats"))
     job("word-count-daily", "merge each loaded_at day into a stored word-count table", "papers", "store")
     job("inverted-index-daily", "merge each loaded_at day into a stored inverted index", "papers", "store")
     return p
@@ -94,6 +96,10 @@ def main(argv: list[str] | None = None) -> int:
     elif j == "text-search-stream":
         streams.text_search_stream(spark, args.source, args.output, args.checkpoint, args.needle,
                                    available_now=False).awaitTermination()
+    elif j == "compact-stream":
+        tables = {"words": streams.word_table, "trigrams": streams.trigram_table,
+                  "citations": streams.citation_table, "stats": streams.stats_table}
+        result = tables[args.kind](args.table).compact(spark)
     elif j in ("word-count-daily", "inverted-index-daily"):
         make = incremental.word_count_store if j == "word-count-daily" else incremental.inverted_index_store
         result = [d.isoformat() for d in make(spark, args.store).run(read_papers(spark, args.papers))]

@@ -18,6 +18,7 @@ Line search
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
 from scriptorium.operators import search, text
 from scriptorium.session import fresh_folder
-from scriptorium.sources.storage import read_parquet_or_empty
+from scriptorium.sources.storage import read_or_empty, read_parquet_or_empty
 from scriptorium.sources.tables import SCHEMAS, Corpus
 
 BATCH_ID = "batch_id"
@@ -53,27 +54,69 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+SNAPSHOT_LOG_SCHEMA = T.StructType([
+    T.StructField("upto", T.LongType()),
+    T.StructField("location", T.StringType()),
+])
+
+
 @dataclass(frozen=True)
 class RunningTable:
-    """A table of running aggregates, appended to once per micro-batch."""
+    """A table of running aggregates, appended to once per micro-batch.
+
+    ``path`` holds one partition of updated rows per batch id. Reading the
+    current values would otherwise aggregate every batch ever written, so
+    :meth:`compact` writes a snapshot of the current values up to some batch
+    into ``<path>_snapshots``; readers then combine the latest snapshot with
+    the batches after it only. Compaction never deletes anything and may run
+    while the stream is writing.
+    """
 
     path: str
     keys: tuple[str, ...]
     values: tuple[str, ...]
     schema: T.StructType
 
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path.rstrip('/')}_snapshots"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append one micro-batch's updated rows, tagged with its batch id."""
         batch.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("bigint")).write.mode("append") \
             .partitionBy(BATCH_ID).parquet(self.path)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The current value of every key: its row with the highest batch id."""
+    def _rows(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField(BATCH_ID, T.LongType())])
         rows = read_parquet_or_empty(spark, self.path, schema)
+        snapshots = read_or_empty(spark, f"{self.snapshot_root}/log", SNAPSHOT_LOG_SCHEMA, "json").collect()
+        if not snapshots:
+            return rows
+        latest = max(snapshots, key=lambda r: r["upto"])
+        base = spark.read.schema(self.schema).parquet(latest["location"]) \
+            .withColumn(BATCH_ID, F.lit(latest["upto"]).cast("bigint"))
+        return base.unionByName(rows.where(F.col(BATCH_ID) > F.lit(latest["upto"])))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*[F.col(v) for v in self.values]), F.col(BATCH_ID)).alias("_v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The current value of every key: its row with the highest batch id."""
+        return self._latest(self._rows(spark))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the current values up to the last written batch; returns that batch id."""
+        rows = self._rows(spark)
+        upto = rows.agg(F.max(BATCH_ID)).first()[0]
+        if upto is None:
+            return None
+        location = f"{self.snapshot_root}/upto-{int(upto):012d}-{uuid.uuid4().hex[:12]}"
+        self._latest(rows.where(F.col(BATCH_ID) <= F.lit(upto))).write.mode("errorifexists").parquet(location)
+        spark.range(1).select(F.lit(int(upto)).cast("bigint").alias("upto"), F.lit(location).alias("location")) \
+            .write.mode("append").json(f"{self.snapshot_root}/log")
+        return int(upto)
+
 
 def start_running(aggregate: DataFrame, table: RunningTable, checkpoint: str, available_now: bool = True,
                   once: bool = False, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
@@ -92,22 +135,22 @@ def start_running(aggregate: DataFrame, table: RunningTable, checkpoint: str, av
     return writer.start()
 
 
-def _word_table(path: str) -> RunningTable:
+def word_table(path: str) -> RunningTable:
     return RunningTable(path, ("word",), ("cnt",), T.StructType([
         T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())]))
 
 
-def _trigram_table(path: str) -> RunningTable:
+def trigram_table(path: str) -> RunningTable:
     return RunningTable(path, ("trigram",), ("cnt",), T.StructType([
         T.StructField("trigram", T.StringType()), T.StructField("cnt", T.LongType())]))
 
 
-def _citation_table(path: str) -> RunningTable:
+def citation_table(path: str) -> RunningTable:
     return RunningTable(path, ("cited_id",), ("cnt",), T.StructType([
         T.StructField("cited_id", T.LongType()), T.StructField("cnt", T.LongType())]))
 
 
-def _stats_table(path: str) -> RunningTable:
+def stats_table(path: str) -> RunningTable:
     return RunningTable(path, (), ("success_docs", "error_docs"), T.StructType([
         T.StructField("success_docs", T.LongType()), T.StructField("error_docs", T.LongType())]))
 
@@ -116,7 +159,7 @@ def word_count_stream(spark: SparkSession, papers_path: str, table_path: str, ch
                       max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running word counts of arriving paper rows."""
     papers = stream_table(spark, papers_path, "papers", max_files_per_trigger)
-    table = _word_table(table_path)
+    table = word_table(table_path)
     return start_running(text.word_count(papers), table, checkpoint, **trigger), table
 
 
@@ -124,7 +167,7 @@ def trigram_count_stream(spark: SparkSession, papers_path: str, table_path: str,
                          max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running trigram counts of arriving paper rows."""
     papers = stream_table(spark, papers_path, "papers", max_files_per_trigger)
-    table = _trigram_table(table_path)
+    table = trigram_table(table_path)
     return start_running(text.trigram_counts(papers), table, checkpoint, **trigger), table
 
 
@@ -132,7 +175,7 @@ def citation_count_stream(spark: SparkSession, citations_path: str, table_path:
                           max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running in-degree of every cited id as edge rows arrive."""
     edges = stream_table(spark, citations_path, "citations", max_files_per_trigger)
-    table = _citation_table(table_path)
+    table = citation_table(table_path)
     return start_running(cit.citation_counts(edges), table, checkpoint, **trigger), table
 
 
@@ -140,7 +183,7 @@ def index_stats_stream(spark: SparkSession, replies_path: str, table_path: str,
                        max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running success and error counts of logged export replies."""
     replies = stream_table(spark, replies_path, "index_replies", max_files_per_trigger)
-    table = _stats_table(table_path)
+    table = stats_table(table_path)
     return start_running(exp.index_stats(replies), table, checkpoint, **trigger), table
 
 

@@ -77,6 +77,24 @@ def test_word_count_stream_survives_stop_and_replay(spark, scratch):
     assert bag(t.current(spark)) == bag(want)
 
 
+def test_running_table_compaction_keeps_current_values(spark, scratch):
+    chunks = paper_chunks()
+    table, ckpt = str(scratch / "table"), str(scratch / "ckpt")
+    src = land(spark, scratch, "papers", PAPERS_SCHEMA, 0, chunks[0])
+    q, t = streams.word_count_stream(spark, src, table, ckpt)
+    q.awaitTermination()
+    first = bag(t.current(spark))
+    assert t.compact(spark) == 0 and bag(t.current(spark)) == first
+    # Batches after the snapshot are combined with it.
+    for i in (1, 2):
+        land(spark, scratch, "papers", PAPERS_SCHEMA, i, chunks[i])
+        q, t = streams.word_count_stream(spark, src, table, ckpt)
+        q.awaitTermination()
+    want = bag(text.word_count(spark.createDataFrame(all_rows(chunks), PAPERS_SCHEMA)))
+    assert bag(t.current(spark)) == want
+    assert t.compact(spark) == 2 and bag(t.current(spark)) == want
+
+
 def test_citation_and_trigram_streams(spark, scratch):
     edge_chunks = [[(1, 7), (1, 7)], [(2, None), (3, 7)], [(4, 8)]]
     src = landing_folder(spark, scratch, "cites", CITATIONS_SCHEMA, edge_chunks)
@@ -99,7 +117,7 @@ def test_index_stats_stream(spark, scratch):
     q, t = streams.index_stats_stream(spark, src, str(scratch / "st"), str(scratch / "sc"), max_files_per_trigger=1)
     q.awaitTermination()
     assert streams.current_stats(spark, t).collect()[0].asDict() == {"success_docs": 3, "error_docs": 1}
-    empty = streams._stats_table(str(scratch / "never-written"))
+    empty = streams.stats_table(str(scratch / "never-written"))
     assert streams.current_stats(spark, empty).collect()[0].asDict() == {"success_docs": 0, "error_docs": 0}
 
 
