@@ -52,8 +52,9 @@ def _parser() -> argparse.ArgumentParser:
                        ("index-stats-stream", "running export reply counts")):
         job(name, what + " of files arriving in a folder", "source", "table", "checkpoint")
     job("text-search-stream", "append matching lines of arriving papers", "source", "output", "checkpoint", "needle")
-    compact = job("compact-stream", "snapshot a running-count table so reads skip old batches", "kind", "table")
-    compact.set_defaults(kinds=("words", "trigrams", "citations", "stats"))
+    compact = sub.add_parser("compact-stream", help="snapshot a running-count table so reads skip old batches")
+    compact.add_argument("kind", choices=["words", "trigrams", "citations", "stats"])
+    compact.add_argument("table")
     job("word-count-daily", "merge each loaded_at day into a stored word-count table", "papers", "store")
     job("inverted-index-daily", "merge each loaded_at day into a stored inverted index", "papers", "store")
     return p
