@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.session import checkpoint_root
 
-
 # Bytes of one cached (src, dst, w) edge row, for the broadcast size check.
 EDGE_ROW_BYTES = 32
 
@@ -22,8 +22,28 @@ def _broadcast_threshold(spark) -> int:
     return int(value)
 
 
+def _extrapolation_weights(gram: np.ndarray) -> np.ndarray:
+    """Weights g (summing to 1) that minimise |sum_j g_j u_j| given the Gram
+    matrix of the differences u_j; the last iterate alone when unsolvable."""
+    k = gram.shape[0]
+    fallback = np.eye(k)[-1]
+    scale = np.max(np.diag(gram))
+    if not np.isfinite(scale) or scale <= 0:
+        return fallback
+    g = gram / scale
+    y = np.linalg.lstsq(g, np.ones(k), rcond=1e-13)[0]
+    total = y.sum()
+    if not np.all(np.isfinite(y)) or abs(total) < 1e-300:
+        return fallback
+    weights = y / total
+    # Never accept a combination whose residual is larger than the last step's.
+    if weights @ g @ weights > g[-1, -1] * (1 + 1e-9):
+        return fallback
+    return weights
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 1000,
-             steps_per_job: int = 4, extrapolate: bool = True, citing: str = "citing_id", cited: str = "cited_id",
+             window: int = 6, extrapolate: bool = True, citing: str = "citing_id", cited: str = "cited_id",
              out: str = "paper_id") -> DataFrame:
     """``(paper_id, rank)`` for every node of the graph; ranks sum to 1.
 
@@ -39,24 +59,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     targets, computed once; only edges between cited nodes take part in the
     iteration. The ranks are ``x`` over its sum.
 
-    The iteration carries each node's last change ``delta`` with its value:
-    a step is ``x' = c + W x`` and ``delta' = W delta``, so it reads the
-    previous values once, and ``steps_per_job`` steps are chained into one
-    Spark job that ends in a reliable checkpoint under
-    ``spark.checkpoint.dir`` (cutting the lineage, and letting a lost
-    executor's values be re-read). Once the shrink factor ``rho`` of the
-    changes is steady, the remaining geometric tail is added in one jump,
-    ``x + delta * rho / (1 - rho)``; the fixed point is unchanged, only the
-    start is moved, and plain steps follow. Iteration stops after a block of
-    plain steps in which no value changed by more than ``tolerance``
-    relative to itself. Two numbers per block reach the driver, never
-    per-node data.
+    Iteration runs in cycles of ``window`` steps ``x' = c + W x``, chained
+    into one Spark job that ends in a reliable checkpoint under
+    ``spark.checkpoint.dir``. With ``extrapolate``, each cycle then restarts
+    from the combination of its iterates with the smallest residual (reduced
+    rank extrapolation; for a linear iteration it equals restarted GMRES):
+    the Gram matrix of the step differences, ``window`` x ``window``
+    numbers, is the only data that reaches the driver. The fixed point is
+    unchanged; only the path to it is shorter. Iteration stops when the
+    first step of a cycle changes no value by more than ``tolerance``
+    relative to itself.
+
+    Each step is one join of the values with the edges and one aggregation
+    per target (partial aggregation absorbs targets with very many
+    in-edges). Every node also has a carry row in the edge table, so a step
+    reads the previous values once and carries them along. An edge table
+    below the broadcast threshold (checked from its row count) is broadcast;
+    a larger one is hash-partitioned by source and cached, and since each
+    step's values come out of the per-node aggregation partitioned the same
+    way, the join moves neither side: a step shuffles per-node values only.
     """
     if not 0.0 < damping < 1.0:
         raise ValueError("damping must lie strictly between 0 and 1")
-    if steps_per_job < 1:
-        raise ValueError("steps_per_job must be at least 1")
-    checkpoint_root(edges.sparkSession)
+    if window < 2:
+        raise ValueError("window must be at least 2")
+    spark = edges.sparkSession
+    checkpoint_root(spark)
     links = edges.where(F.col(cited).isNotNull()).select(F.col(citing).alias("src"), F.col(cited).alias("dst"))
 
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
@@ -67,8 +95,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     )
     cited_nodes = links.select(F.col("dst").alias("node")).distinct().checkpoint()
     sources = cited_nodes.withColumnRenamed("node", "src")
-    # Edges whose source is cited iterate; the others only feed constants.
-    inner = weighted.join(sources, "src", "left_semi").checkpoint()
     constants = (
         weighted.join(sources, "src", "left_anti")
         .groupBy("dst").agg(F.sum("w").alias("c"))
@@ -76,68 +102,69 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
         .select(F.col("dst").alias("node"), (F.lit(1.0) + F.coalesce("c", F.lit(0.0))).alias("c"))
         .checkpoint()
     )
-
-    # Small edge tables (a checked size: rows times a fixed-width row) are
-    # broadcast to every step. Larger ones are hash-partitioned by source
-    # once and cached: the values come out of the per-node aggregation
-    # partitioned the same way, so a shuffled hash join moves neither side
-    # and each step shuffles only per-node values, never the edges.
-    threshold = _broadcast_threshold(edges.sparkSession)
-    small = threshold > 0 and inner.count() * EDGE_ROW_BYTES <= threshold
+    # Edges whose source is cited iterate (the others only feed constants),
+    # plus one carry row (no weight) per cited node.
+    carry = cited_nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                               F.lit(None).cast("double").alias("w"))
+    moving = weighted.join(sources, "src", "left_semi").unionByName(carry).checkpoint()
+
+    threshold = _broadcast_threshold(spark)
+    small = threshold > 0 and moving.count() * EDGE_ROW_BYTES <= threshold
     if small:
-        edge_side = F.broadcast(inner)
+        edge_side = F.broadcast(moving)
     else:
-        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        edge_side = inner.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def flow(values: DataFrame) -> DataFrame:
-        renamed = values.withColumnRenamed("node", "src")
-        joined = edge_side.join(renamed if small else renamed.hint("shuffle_hash"), "src")
-        return joined.select(
-            F.col("dst").alias("node"), (F.col("w") * F.col("x")).alias("x"), (F.col("w") * F.col("delta")).alias("delta"))
-
-    def restart(x: DataFrame) -> DataFrame:
-        """One step from values without a consistent delta: delta = c + W x - x."""
-        values = x.select("node", "x", F.col("x").alias("delta"))
-        parts = (
-            constants.select("node", F.col("c").alias("x"), F.col("c").alias("delta"))
-            .unionByName(flow(values).select("node", "x", F.col("x").alias("delta")))
-            .unionByName(x.select("node", F.lit(0.0).alias("x"), (-F.col("x")).alias("delta")))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        edge_side = moving.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def step(wide: DataFrame, j: int) -> DataFrame:
+        """x_{j+1} = c + W x_j, carrying x_0 .. x_j along."""
+        kept = [f"x{i}" for i in range(j + 1)]
+        new = f"x{j + 1}"
+        values = wide.select(F.col("node").alias("src"), *kept)
+        joined = edge_side.join(values if small else values.hint("shuffle_hash"), "src")
+        is_carry = F.col("w").isNull()
+        spread = joined.select(
+            F.col("dst").alias("node"),
+            F.when(is_carry, F.lit(0.0)).otherwise(F.col("w") * F.col(f"x{j}")).alias(new),
+            *[F.when(is_carry, F.col(k)).otherwise(F.lit(0.0)).alias(k) for k in kept],
         )
-        return parts.groupBy("node").agg(F.sum("x").alias("x"), F.sum("delta").alias("delta"))
-
-    def step(values: DataFrame) -> DataFrame:
-        parts = constants.select("node", F.col("c").alias("x"), F.lit(0.0).alias("delta")).unionByName(flow(values))
-        return parts.groupBy("node").agg(F.sum("x").alias("x"), F.sum("delta").alias("delta"))
-
-    state = restart(constants.select("node", F.col("c").alias("x"))).checkpoint()
-    iterations, jumped = 1, True
-    last_size, last_rho = None, None
-    while iterations < max_iterations:
-        change, size = state.agg(
-            F.max(F.abs(F.col("delta")) / F.col("x")), F.sum(F.abs(F.col("delta")))).first()
-        if change is None or (not jumped and change <= tolerance):
+        base = constants.select("node", F.col("c").alias(new), *[F.lit(0.0).alias(k) for k in kept])
+        return base.unionByName(spread).groupBy("node").agg(*[F.sum(k).alias(k) for k in [*kept, new]])
+
+    start = constants.select("node", F.col("c").alias("x"))
+    final = None
+    iterations = 0
+    while final is None:
+        wide = start.select("node", F.col("x").alias("x0"))
+        for j in range(window):
+            wide = step(wide, j)
+        wide = wide.checkpoint()
+        iterations += window
+        diffs = [F.col(f"x{i + 1}") - F.col(f"x{i}") for i in range(window)]
+        sums = [F.sum(diffs[i] * diffs[j]) for i in range(window) for j in range(i, window)]
+        stats = wide.agg(F.max(F.abs(diffs[0]) / F.col("x1")), *sums).first()
+        change = stats[0]
+        if change is None or change <= tolerance or iterations >= max_iterations:
+            final = wide.select("node", F.col("x1").alias("x"))
             break
-        rho = (size / last_size) ** (1.0 / steps_per_job) if last_size and size > 0 else None
-        steady = rho is not None and last_rho is not None and rho < 0.999 and abs(rho - last_rho) <= 0.05 * rho
-        if extrapolate and steady:
-            tail = F.lit(rho / (1.0 - rho))
-            state = restart(state.select("node", (F.col("x") + F.col("delta") * tail).alias("x"))).checkpoint()
-            iterations, jumped, last_size, last_rho = iterations + 1, True, None, None
-            continue
-        last_size, last_rho = size, rho
-        block = state
-        for _ in range(steps_per_job):
-            block = step(block)
-        state = block.checkpoint()
-        iterations, jumped = iterations + steps_per_job, False
+        if extrapolate:
+            gram = np.zeros((window, window))
+            values = iter(stats[1:])
+            for i in range(window):
+                for j in range(i, window):
+                    gram[i, j] = gram[j, i] = next(values) or 0.0
+            weights = _extrapolation_weights(gram)
+        else:
+            weights = np.eye(window)[-1]
+        combined = sum(F.lit(float(g)) * F.col(f"x{i + 1}") for i, g in enumerate(weights))
+        start = wide.select("node", combined.alias("x"))
 
     uncited = (
         edges.select(F.col(citing).alias("node")).where(F.col("node").isNotNull()).distinct()
         .join(cited_nodes, "node", "left_anti")
         .select("node", F.lit(1.0).alias("x"))
     )
-    values = state.select("node", "x").unionByName(uncited)
+    values = final.unionByName(uncited)
     total = values.agg(F.sum("x")).first()[0] or 1.0
     if not small:
         # The values are checkpointed, so the result no longer needs the cache.
