@@ -186,6 +186,15 @@ INDEX_STATS_SQL = f"""SELECT count(*) FILTER (WHERE {_OK})::BIGINT AS success_do
 EXPORT_RETRY_LIST_SQL = f"""SELECT DISTINCT paper_id FROM papers p
 WHERE NOT EXISTS (SELECT 1 FROM index_replies r WHERE r.paper_id = p.paper_id AND {_OK})"""
 
+SELF_CITATIONS_SQL = """SELECT citing_id AS paper_id, count(*)::BIGINT AS cnt FROM citations
+WHERE citing_id = cited_id GROUP BY citing_id"""
+
+TITLE_VARIANTS_SQL = """SELECT paper_id, count(*)::BIGINT AS title_rows, count(DISTINCT title)::BIGINT AS distinct_titles
+FROM titles GROUP BY paper_id HAVING count(*) > 1"""
+
+PAPER_REVISIONS_SQL = """SELECT paper_id, count(DISTINCT (source_file, line_no))::BIGINT AS records, count(*)::BIGINT AS rows
+FROM papers GROUP BY paper_id HAVING count(DISTINCT (source_file, line_no)) > 1"""
+
 # Report name -> statement of its answer. Streams and incremental jobs end at
 # the same answer as the batch report they keep current.
 BY_REPORT = {
@@ -227,6 +236,9 @@ BY_REPORT = {
     "export_outcomes": EXPORT_OUTCOMES_SQL,
     "index_stats": INDEX_STATS_SQL,
     "export_retry_list": EXPORT_RETRY_LIST_SQL,
+    "self_citations": SELF_CITATIONS_SQL,
+    "title_variants": TITLE_VARIANTS_SQL,
+    "paper_revisions": PAPER_REVISIONS_SQL,
     "word_count_stream": WORD_COUNT_SQL,
     "word_count_incremental": WORD_COUNT_SQL,
     "trigram_count_stream": TRIGRAM_COUNTS_SQL,

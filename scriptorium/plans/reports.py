@@ -294,3 +294,28 @@ def export_index(spark: SparkSession, folder: str) -> DataFrame:
     papers = _papers(spark, folder, "paper_id", "body")
     export_documents(papers, log, lambda: DryRunTransport(prefix), prefix)
     return exp.index_stats(spark.read.parquet(log))
+
+
+# Input checks ---------------------------------------------------------------------------------------------------------
+
+
+def self_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers that cite themselves, with how many such edge rows there are."""
+    from scriptorium.operators import validation
+
+    return validation.self_citations(Corpus(spark, folder).citations())
+
+
+def title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Paper ids with more than one title row: the ids title joins drop."""
+    from scriptorium.operators import validation
+
+    return validation.title_variants(Corpus(spark, folder).titles())
+
+
+def paper_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Paper ids loaded as more than one distinct record (revisions)."""
+    from scriptorium.operators import validation
+
+    papers = Corpus(spark, folder).table("papers").select("paper_id", "source_file", "line_no")
+    return validation.paper_revisions(papers)
