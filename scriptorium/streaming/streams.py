@@ -38,12 +38,15 @@ BATCH_ID = "batch_id"
 DEFAULT_NEEDLE = "the"
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
+                 spread: int | None = None) -> DataFrame:
     """A streaming read of one table's Parquet files, with the table's schema.
 
     ``path`` is a folder that new files land in, a glob, or a single file;
     a single file is read through a glob that names only it, because the
-    file source watches folders.
+    file source watches folders. ``spread`` deals each micro-batch's rows
+    round-robin over that many partitions, for sources whose micro-batches
+    hold too few files to keep the cluster busy.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
@@ -51,7 +54,8 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
         head, _, leaf = path.rstrip("/").rpartition("/")
         path = f"{head}/{{{leaf}}}"
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.repartition(int(spread)) if spread else df
 
 
 SNAPSHOT_LOG_SCHEMA = T.StructType([
@@ -82,9 +86,13 @@ class RunningTable:
         return f"{self.path.rstrip('/')}_snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch's updated rows, tagged with its batch id."""
-        batch.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("bigint")).write.mode("append") \
-            .partitionBy(BATCH_ID).parquet(self.path)
+        """Append one micro-batch's updated rows to the folder of its batch id.
+
+        The folder name carries the batch id as a partition value, so the
+        write needs no dynamic partitioning.
+        """
+        batch.select(*self.keys, *self.values).write.mode("append") \
+            .parquet(f"{self.path.rstrip('/')}/{BATCH_ID}={int(batch_id)}")
 
     def _rows(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField(BATCH_ID, T.LongType())])
@@ -98,8 +106,11 @@ class RunningTable:
         return base.unionByName(rows.where(F.col(BATCH_ID) > F.lit(latest["upto"])))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*[F.col(v) for v in self.values]), F.col(BATCH_ID)).alias("_v")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+        # A key's rows in one batch are identical (a replayed batch recomputes
+        # the same rows), so taking each value from the highest batch id
+        # separately yields one consistent row, with a hash aggregation.
+        latest = [F.max_by(F.col(v), F.col(BATCH_ID)).alias(v) for v in self.values]
+        return rows.groupBy(*self.keys).agg(*latest).select(*self.keys, *self.values)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The current value of every key: its row with the highest batch id."""
@@ -156,33 +167,37 @@ def stats_table(path: str) -> RunningTable:
 
 
 def word_count_stream(spark: SparkSession, papers_path: str, table_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
+                      max_files_per_trigger: int | None = None, spread: int | None = None,
+                      **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running word counts of arriving paper rows."""
-    papers = stream_table(spark, papers_path, "papers", max_files_per_trigger)
+    papers = stream_table(spark, papers_path, "papers", max_files_per_trigger, spread)
     table = word_table(table_path)
     return start_running(text.word_count(papers), table, checkpoint, **trigger), table
 
 
 def trigram_count_stream(spark: SparkSession, papers_path: str, table_path: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
+                         max_files_per_trigger: int | None = None, spread: int | None = None,
+                         **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running trigram counts of arriving paper rows."""
-    papers = stream_table(spark, papers_path, "papers", max_files_per_trigger)
+    papers = stream_table(spark, papers_path, "papers", max_files_per_trigger, spread)
     table = trigram_table(table_path)
     return start_running(text.trigram_counts(papers), table, checkpoint, **trigger), table
 
 
 def citation_count_stream(spark: SparkSession, citations_path: str, table_path: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
+                          max_files_per_trigger: int | None = None, spread: int | None = None,
+                          **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running in-degree of every cited id as edge rows arrive."""
-    edges = stream_table(spark, citations_path, "citations", max_files_per_trigger)
+    edges = stream_table(spark, citations_path, "citations", max_files_per_trigger, spread)
     table = citation_table(table_path)
     return start_running(cit.citation_counts(edges), table, checkpoint, **trigger), table
 
 
 def index_stats_stream(spark: SparkSession, replies_path: str, table_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, **trigger) -> tuple[StreamingQuery, RunningTable]:
+                       max_files_per_trigger: int | None = None, spread: int | None = None,
+                       **trigger) -> tuple[StreamingQuery, RunningTable]:
     """Running success and error counts of logged export replies."""
-    replies = stream_table(spark, replies_path, "index_replies", max_files_per_trigger)
+    replies = stream_table(spark, replies_path, "index_replies", max_files_per_trigger, spread)
     table = stats_table(table_path)
     return start_running(exp.index_stats(replies), table, checkpoint, **trigger), table
 
@@ -198,9 +213,9 @@ def current_stats(spark: SparkSession, table: RunningTable) -> DataFrame:
 
 def text_search_stream(spark: SparkSession, papers_path: str, output_path: str, checkpoint: str,
                        needle: str = DEFAULT_NEEDLE, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, once: bool = False) -> StreamingQuery:
+                       available_now: bool = True, once: bool = False, spread: int | None = None) -> StreamingQuery:
     """Append every arriving body line that contains ``needle`` to a Parquet table."""
-    papers = stream_table(spark, papers_path, "papers", max_files_per_trigger)
+    papers = stream_table(spark, papers_path, "papers", max_files_per_trigger, spread)
     hits = search.matching_lines(papers, needle, keep=["paper_id"])
     writer = hits.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).option("path", output_path)
@@ -217,25 +232,31 @@ def read_search_output(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 # Reports over a data-set folder: each runs its stream over the whole table from a fresh
-# checkpoint under the cluster's checkpoint folder and returns the resulting table.
+# checkpoint under the cluster's checkpoint folder and returns the resulting table. The papers
+# table is one file, so its text is spread over the cluster's cores before it is tokenized.
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
-def _run(start, spark: SparkSession, source: str, purpose: str):
+def _run(start, spark: SparkSession, source: str, purpose: str, spread: int | None = None):
     run = fresh_folder(spark, purpose)
-    query, table = start(spark, source, f"{run}/table", f"{run}/checkpoint")
+    query, table = start(spark, source, f"{run}/table", f"{run}/checkpoint", spread=spread)
     query.awaitTermination()
     return table
 
 
 def word_count_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept by the stream once every papers row has arrived."""
-    return _run(word_count_stream, spark, Corpus(spark, folder).path("papers"), "word_count_stream").current(spark)
+    return _run(word_count_stream, spark, Corpus(spark, folder).path("papers"), "word_count_stream",
+                _cores(spark)).current(spark)
 
 
 def trigram_count_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trigram counts kept by the stream once every papers row has arrived."""
     return _run(trigram_count_stream, spark, Corpus(spark, folder).path("papers"),
-                "trigram_count_stream").current(spark)
+                "trigram_count_stream", _cores(spark)).current(spark)
 
 
 def citation_count_stream_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +274,7 @@ def index_stats_stream_report(spark: SparkSession, folder: str) -> DataFrame:
 def text_search_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Matching lines appended by the search stream once every papers row has arrived."""
     run = fresh_folder(spark, "text_search_stream")
-    query = text_search_stream(spark, Corpus(spark, folder).path("papers"), f"{run}/table", f"{run}/checkpoint")
+    query = text_search_stream(spark, Corpus(spark, folder).path("papers"), f"{run}/table", f"{run}/checkpoint",
+                               spread=_cores(spark))
     query.awaitTermination()
     return read_search_output(spark, f"{run}/table")
