@@ -90,3 +90,13 @@ def test_concurrent_sending_gives_one_reply_per_document(spark):
     replies = exp.index_documents(docs, lambda: DryRunTransport(prefix), prefix, concurrency=4).collect()
     assert sorted(r["paper_id"] for r in replies) == list(range(1, 41))
     assert all(r["ok"] for r in replies)
+
+
+def test_export_report_sends_every_row_once(spark, data_root):
+    from scriptorium.plans import reports
+    from scriptorium.sources.tables import Corpus
+
+    folder = str(data_root / "sf0.001")
+    rows = Corpus(spark, folder).table("papers").count()
+    # The dry-run transport accepts every well-formed request, so all rows succeed.
+    assert reports.export_index(spark, folder).collect()[0].asDict() == {"success_docs": rows, "error_docs": 0}

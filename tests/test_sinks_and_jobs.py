@@ -166,3 +166,19 @@ def test_sort_pairs_job(spark, scratch):
     for f in part_files(out):
         got.extend(tuple(r) for r in sinks.read_sequence_file(spark, str(f)).collect())
     assert got == [("", "3"), ("a", "10"), ("a", "9"), ("b", "2")]
+
+
+def test_citation_lines_read_back_give_the_counts(spark, scratch, data_root):
+    from pyspark.sql import functions as F
+
+    from scriptorium.operators import citations as cit
+    from scriptorium.sources.tables import Corpus
+
+    folder = str(data_root / "sf0.001")
+    out = scratch / "lines"
+    jobs.citation_lines_job(spark, f"{folder}/citations.parquet", str(out))
+    back = read_kv(spark, str(out)).select(
+        F.when(F.col("key") == "", None).otherwise(F.col("key").cast("bigint")).alias("cited_id"),
+        F.col("value").cast("bigint").alias("cnt"))
+    want = cit.citation_counts(Corpus(spark, folder).citations())
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in want.collect())
