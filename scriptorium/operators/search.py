@@ -88,3 +88,16 @@ def top_documents(docs: DataFrame, needle: str, n: int = 10, record_keys: tuple[
     records = hits.groupBy(*keys).agg(F.min(id_col).alias(id_col), F.max("cnt").alias("cnt"))
     order = [F.col("cnt").desc()] + [F.col(k).asc() for k in keys]
     return records.orderBy(*order).limit(n).select(*keys, id_col, "cnt")
+
+
+def titles_containing(titles: DataFrame, counts: DataFrame, needle: str, id_col: str = "paper_id",
+                      title: str = "title", count_id: str = "cited_id", cnt: str = "cnt") -> DataFrame:
+    """``(paper_id, title, cnt)`` for every title row containing ``needle``,
+    with the paper's citation count (0 when uncited).
+
+    The needle test reaches the titles scan; only matching titles meet the
+    counts, which hold one row per id, so the join never multiplies rows.
+    """
+    hits = filter_contains(titles.select(id_col, title), needle, title)
+    ids = counts.select(F.col(count_id).alias(id_col), F.col(cnt).alias("cnt"))
+    return hits.join(ids, id_col, "left").select(id_col, title, F.coalesce("cnt", F.lit(0)).alias("cnt"))

@@ -195,6 +195,9 @@ FROM titles GROUP BY paper_id HAVING count(*) > 1"""
 PAPER_REVISIONS_SQL = """SELECT paper_id, count(DISTINCT (source_file, line_no))::BIGINT AS records, count(*)::BIGINT AS rows
 FROM papers GROUP BY paper_id HAVING count(DISTINCT (source_file, line_no)) > 1"""
 
+TITLE_SEARCH_SQL = _CITES + f"""SELECT t.paper_id, t.title, coalesce(k.cnt, 0)::BIGINT AS cnt
+FROM titles t LEFT JOIN known k ON k.cited_id = t.paper_id WHERE contains(t.title, '{_NEEDLE}')"""
+
 # Report name -> statement of its answer. Streams and incremental jobs end at
 # the same answer as the batch report they keep current.
 BY_REPORT = {
@@ -239,6 +242,7 @@ BY_REPORT = {
     "self_citations": SELF_CITATIONS_SQL,
     "title_variants": TITLE_VARIANTS_SQL,
     "paper_revisions": PAPER_REVISIONS_SQL,
+    "title_search": TITLE_SEARCH_SQL,
     "word_count_stream": WORD_COUNT_SQL,
     "word_count_incremental": WORD_COUNT_SQL,
     "trigram_count_stream": TRIGRAM_COUNTS_SQL,

@@ -138,6 +138,12 @@ def needle_top_documents(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_documents(docs, DEFAULT_NEEDLE, DEFAULT_N)
 
 
+def title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles containing the needle, with their papers' citation counts."""
+    corpus = Corpus(spark, folder)
+    return search.titles_containing(corpus.titles(), cit.known_citation_counts(corpus.citations()), DEFAULT_NEEDLE)
+
+
 # Count files --------------------------------------------------------------------------------------------------------
 
 

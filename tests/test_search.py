@@ -98,3 +98,11 @@ def test_filter_contains_on_a_lines_table(spark):
     lines = spark.createDataFrame([("the cat",), ("Cat",), (None,), ("",), ("concatenate",)], "line string")
     assert sorted(r["line"] for r in search.filter_contains(lines, "cat").collect()) == ["concatenate", "the cat"]
     assert search.filter_contains(lines, "").count() == 5
+
+
+def test_titles_containing_with_counts(spark):
+    titles = spark.createDataFrame([("The Cat", 1), ("the dog", 2), ("the dog", 2), (None, 3), ("bathe", 4)],
+                                   "title string, paper_id bigint")
+    counts = spark.createDataFrame([(2, 5), (9, 1)], "cited_id bigint, cnt bigint")
+    got = sorted(tuple(r) for r in search.titles_containing(titles, counts, "the").collect())
+    assert got == [(2, "the dog", 5), (2, "the dog", 5), (4, "bathe", 0)]
