@@ -50,13 +50,23 @@ class HttpTransport:
         return self._conn
 
     def put(self, url: str, body: str) -> Reply:
+        """Send one document. A kept-alive connection that the server has
+        closed is reopened once; any other connection error propagates."""
         parts = urlsplit(url)
-        conn = self._connection(parts.scheme, parts.netloc)
         path = parts.path + (f"?{parts.query}" if parts.query else "")
-        conn.request("PUT", path, body=body.encode("utf-8"),
-                     headers={"Content-Type": "application/json; charset=utf-8"})
-        response = conn.getresponse()
-        return parse_reply(response.status, response.read())
+        payload = body.encode("utf-8")
+        headers = {"Content-Type": "application/json; charset=utf-8"}
+        for attempt in (1, 2):
+            conn = self._connection(parts.scheme, parts.netloc)
+            try:
+                conn.request("PUT", path, body=payload, headers=headers)
+                response = conn.getresponse()
+                return parse_reply(response.status, response.read())
+            except (http.client.RemoteDisconnected, ConnectionResetError, BrokenPipeError):
+                self.close()
+                if attempt == 2:
+                    raise
+        raise AssertionError("unreachable")
 
     def close(self) -> None:
         if self._conn is not None:

@@ -100,3 +100,40 @@ def test_export_report_sends_every_row_once(spark, data_root):
     rows = Corpus(spark, folder).table("papers").count()
     # The dry-run transport accepts every well-formed request, so all rows succeed.
     assert reports.export_index(spark, folder).collect()[0].asDict() == {"success_docs": rows, "error_docs": 0}
+
+
+def test_http_transport_reopens_a_closed_keepalive_connection(monkeypatch):
+    import http.client
+
+    from scriptorium.sources import search_server
+
+    opened = []
+
+    class StubConnection:
+        """A made-up connection: the first one was closed by the server."""
+
+        def __init__(self, netloc, timeout):
+            self.broken = not opened
+            opened.append(netloc)
+
+        def request(self, method, path, body, headers):
+            if self.broken:
+                raise http.client.RemoteDisconnected("closed")
+            self.sent = (method, path, body, headers["Content-Type"])
+
+        def getresponse(self):
+            class Response:
+                status = 201
+
+                def read(self):
+                    return b'{"_shards": {"successful": 1, "failed": 0}}'
+
+            return Response()
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(search_server.http.client, "HTTPConnection", StubConnection)
+    transport = search_server.HttpTransport()
+    assert transport.put("http://h:9200/wikipedia/doc/7", '{"body": "x"}') == Reply(201, 1, 0)
+    assert opened == ["h:9200", "h:9200"]
