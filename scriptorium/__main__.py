@@ -40,6 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     job("search-docs", "total needle occurrences as one line", "papers", "output", "needle")
     top = job("top-n", "top N items of count-file lines", "tally_files", "output", "n")
     top.add_argument("--quarantine", default=None)
+    job("parse-counts", "typed counts of count-file lines, malformed lines quarantined", "tally_files", "output",
+        "quarantine")
     job("join-titles", "title[id]<TAB>count lines", "titles", "counts", "output")
     job("sort-pairs", "titles as a sorted block-compressed SequenceFile", "titles", "output")
     export = job("export-index", "PUT every paper to a search server; write the reply log", "papers", "reply_log")
@@ -79,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.search_docs_job(spark, args.papers, args.output, args.needle)
     elif j == "top-n":
         jobs.top_n_job(spark, args.tally_files, args.output, int(args.n), args.quarantine)
+    elif j == "parse-counts":
+        result = jobs.parse_counts_job(spark, args.tally_files, args.output, args.quarantine)
     elif j == "join-titles":
         jobs.join_titles_job(spark, args.titles, args.counts, args.output)
     elif j == "sort-pairs":

@@ -116,6 +116,24 @@ def top_n_job(spark: SparkSession, tally_path: str, output: str, n: int = 10,
         classified.unpersist()
 
 
+def parse_counts_job(spark: SparkSession, tally_path: str, output: str, quarantine: str) -> dict[str, int]:
+    """Write the well-formed count lines as a typed ``(file_name, line_no, item, cnt)`` table and the
+    malformed ones as ``(file_name, line_no, line)`` to ``quarantine`` (both Parquet); return both counts.
+
+    The lines are classified once and kept, so the input is read a single time.
+    """
+    classified = tally.classify_counts(read_tally_files(spark, tally_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(F.col("cnt").isNotNull()).select("file_name", "line_no", "item", "cnt") \
+            .write.mode("errorifexists").parquet(output)
+        classified.where(F.col("cnt").isNull()).select("file_name", "line_no", "line") \
+            .write.mode("errorifexists").parquet(quarantine)
+        good, bad = classified.agg(F.count_if(F.col("cnt").isNotNull()), F.count_if(F.col("cnt").isNull())).first()
+    finally:
+        classified.unpersist()
+    return {"parsed": int(good), "quarantined": int(bad)}
+
+
 def join_titles_job(spark: SparkSession, titles_path: str, counts_path: str, output: str) -> None:
     """Join titles with ``id<TAB>count`` lines and write ``title[id]<TAB>count``.
 

@@ -182,3 +182,17 @@ def test_citation_lines_read_back_give_the_counts(spark, scratch, data_root):
         F.col("value").cast("bigint").alias("cnt"))
     want = cit.citation_counts(Corpus(spark, folder).citations())
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_parse_counts_job_splits_good_and_bad_lines(spark, scratch):
+    from scriptorium.sources.tables import TALLY_FILES_SCHEMA
+
+    tally = scratch / "tally.parquet"
+    # Made-up count-file lines, one of them malformed.
+    spark.createDataFrame([("a", 1, "x\t+3"), ("a", 2, "y\t3.5"), ("b", 1, "z\t-007")],
+                          TALLY_FILES_SCHEMA).write.parquet(str(tally))
+    got = jobs.parse_counts_job(spark, str(tally), str(scratch / "good"), str(scratch / "bad"))
+    assert got == {"parsed": 2, "quarantined": 1}
+    assert sorted(tuple(r) for r in spark.read.parquet(str(scratch / "good")).collect()) == [
+        ("a", 1, "x", 3), ("b", 1, "z", -7)]
+    assert [tuple(r) for r in spark.read.parquet(str(scratch / "bad")).collect()] == [("a", 2, "y\t3.5")]
