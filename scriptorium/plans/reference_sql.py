@@ -9,6 +9,8 @@ wrong plan rather than repeat it.
 DuckDB lower-cases dotted capital I to a plain ``i`` and never produces a
 final sigma, while the reports use full Unicode lower-casing. The word
 definition below patches exactly those two cases before ``lower``.
+Timestamps are returned as UTC wall-clock times, as Spark returns them in
+a UTC session.
 """
 
 from __future__ import annotations
@@ -167,7 +169,8 @@ FROM known k JOIN single_titles s ON s.paper_id = k.cited_id"""
 JOIN_ONE_TO_ONE_SQL = """WITH t AS (SELECT paper_id, any_value(title) AS title FROM titles GROUP BY paper_id HAVING count(*) = 1),
 p AS (SELECT paper_id, any_value(source_file) AS source_file, any_value(line_no) AS line_no,
              any_value(loaded_at) AS loaded_at FROM papers GROUP BY paper_id HAVING count(*) = 1)
-SELECT t.paper_id, t.title, p.source_file, p.line_no, p.loaded_at FROM t JOIN p USING (paper_id)"""
+SELECT t.paper_id, t.title, p.source_file, p.line_no, timezone('UTC', p.loaded_at) AS loaded_at
+FROM t JOIN p USING (paper_id)"""
 
 TAGGED_UNION_SQL = _CITES + """SELECT paper_id::VARCHAR AS key, coalesce(title, '') AS value, 1 AS tag FROM titles
 UNION ALL SELECT cited_id::VARCHAR, cnt::VARCHAR, 2 FROM known"""
@@ -178,7 +181,8 @@ ORDER BY key, value"""
 INDEX_REQUESTS_SQL = """SELECT paper_id, 'http://search.invalid:9200/wikipedia/doc/' || paper_id::VARCHAR AS url,
        to_json({'body': coalesce(body, '')})::VARCHAR AS body FROM papers"""
 
-EXPORT_OUTCOMES_SQL = f"SELECT paper_id, http_status, replied_at, {_OK} AS ok FROM index_replies"
+EXPORT_OUTCOMES_SQL = (f"SELECT paper_id, http_status, timezone('UTC', replied_at) AS replied_at, {_OK} AS ok "
+                       "FROM index_replies")
 
 INDEX_STATS_SQL = f"""SELECT count(*) FILTER (WHERE {_OK})::BIGINT AS success_docs,
        count(*) FILTER (WHERE NOT {_OK})::BIGINT AS error_docs FROM index_replies"""
