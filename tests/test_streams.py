@@ -172,3 +172,28 @@ def test_streaming_plans_are_the_batch_operators(spark, scratch):
     edges = spark.createDataFrame([(1, 2)], CITATIONS_SCHEMA)
     assert bag(cit.citation_counts(edges)) == Counter({(2, 1): 1})
     assert exp.index_stats is streams.exp.index_stats
+
+
+def test_daily_store_crash_between_version_and_log(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame(all_rows(paper_chunks()), PAPERS_SCHEMA)
+    root = str(scratch / "store")
+    store = incremental.word_count_store(spark, root)
+    real_commit = incremental.DailyStore._commit
+    calls = {"n": 0}
+
+    def dies_on_second_day(self, entries, day, batch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # Write the day's version, then stop before the log row: a made-up crash.
+            batch.write.parquet(f"{self.root}/versions/orphan-{day.isoformat()}")
+            raise RuntimeError("made-up crash before the log row")
+        return real_commit(self, entries, day, batch)
+
+    monkeypatch.setattr(incremental.DailyStore, "_commit", dies_on_second_day)
+    with pytest.raises(RuntimeError):
+        store.run(rows)
+    monkeypatch.setattr(incremental.DailyStore, "_commit", real_commit)
+    again = incremental.word_count_store(spark, root)
+    assert [r["day"].isoformat() for r in again.log()] == ["2026-02-17"]
+    assert [d.isoformat() for d in again.run(rows)] == ["2026-02-18"]
+    assert bag(again.current()) == bag(text.word_count(rows))
