@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from scriptorium.functions.export import base_url
 from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
-from scriptorium.operators import graph, index, joins, ranking, search, sketches, tally, text
+from scriptorium.operators import graph, index, joins, ranking, search, sketches, tally, text, validation
 from scriptorium.plans import compositions
+from scriptorium.plans.jobs import export_documents
+from scriptorium.session import fresh_folder
+from scriptorium.sources.search_server import DryRunTransport
 from scriptorium.sources.tables import Corpus
 
 DEFAULT_NEEDLE = "the"
@@ -291,10 +294,6 @@ def export_index(spark: SparkSession, folder: str) -> DataFrame:
     The replies are written once as a reply log under the checkpoint folder
     and the statistics are read from that log.
     """
-    from scriptorium.plans.jobs import export_documents
-    from scriptorium.session import fresh_folder
-    from scriptorium.sources.search_server import DryRunTransport
-
     prefix = base_url(DEFAULT_HOST)
     log = f"{fresh_folder(spark, 'export_index')}/replies"
     papers = _papers(spark, folder, "paper_id", "body")
@@ -307,21 +306,15 @@ def export_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Papers that cite themselves, with how many such edge rows there are."""
-    from scriptorium.operators import validation
-
     return validation.self_citations(Corpus(spark, folder).citations())
 
 
 def title_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Paper ids with more than one title row: the ids title joins drop."""
-    from scriptorium.operators import validation
-
     return validation.title_variants(Corpus(spark, folder).titles())
 
 
 def paper_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Paper ids loaded as more than one distinct record (revisions)."""
-    from scriptorium.operators import validation
-
     papers = Corpus(spark, folder).table("papers").select("paper_id", "source_file", "line_no")
     return validation.paper_revisions(papers)
