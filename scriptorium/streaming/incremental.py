@@ -2,13 +2,17 @@
 
 A store is a folder with two parts:
 
+``segments/``
+    One folder per merged day with that day's summary, written once and
+    never changed.
 ``versions/``
-    One complete Parquet copy of the table per merged day, each in a folder
-    of its own that is written once and never changed.
+    Complete copies of the table (bases), written every ``compact_every``
+    days by folding the earlier base and the segments since it together.
 ``merged/``
-    The merge log: one JSON row per merged day naming the version that
-    holds the table after that day. A version becomes current only when
-    its log row is committed.
+    The merge log: one JSON row per merged day naming the segment or the
+    base written for it. A folder counts only once its log row is
+    committed; the table is the last base combined with the segments
+    logged after it, in one aggregation.
 ``staging/``
     One folder per run holding the summaries of the days that run found
     pending, partitioned by day, so the input is read once per run however
@@ -16,9 +20,10 @@ A store is a folder with two parts:
 
 Days (UTC dates of ``loaded_at``) are merged in ascending order, each at
 most once: a restart reads the log and resumes after the last merged day.
-If a run stops after writing a version but before logging it, that version
-is never read and the day is merged again into a new version. Nothing is
-deleted.
+A merged day costs a write of its own summary, not of the whole table; the
+whole table is rewritten only at compaction. If a run stops after writing a
+folder but before logging it, that folder is never read and the day is
+merged again. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -40,8 +45,12 @@ LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("day", T.DateType()),
     T.StructField("version", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
 
+# Days merged as segments before the next base is written.
+COMPACT_EVERY = 8
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -59,32 +68,47 @@ class DailyStore:
     """A table keyed by ``key`` with one version per merged day.
 
     ``summarize(rows, by)`` turns rows into the table's shape grouped by the
-    extra columns ``by`` as well; ``combine(old, new)`` merges two tables.
+    extra columns ``by`` as well; ``combine(tables)`` merges a list of tables
+    in one aggregation.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
                  summarize: Callable[[DataFrame, list[str]], DataFrame],
-                 combine: Callable[[DataFrame, DataFrame], DataFrame]):
+                 combine: Callable[[list[DataFrame]], DataFrame], compact_every: int = COMPACT_EVERY):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
         self.summarize = summarize
         self.combine = combine
+        self.compact_every = compact_every
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/merged"
 
     def log(self) -> list:
-        """Merged days in order, as ``(seq, day, version)`` rows (one per day)."""
+        """Merged days in order, as ``(seq, day, version, kind)`` rows (one per day)."""
         rows = read_or_empty(self.spark, self.log_path, LOG_SCHEMA, "json").collect()
         return sorted(rows, key=lambda r: r["seq"])
 
+    @staticmethod
+    def _last_base(entries: list) -> int | None:
+        return max((i for i, e in enumerate(entries) if e["kind"] != "segment"), default=None)
+
+    def _parts(self, entries: list) -> list[DataFrame]:
+        """The last base and the segments logged after it."""
+        last_base = self._last_base(entries)
+        start = 0 if last_base is None else last_base
+        return [self.spark.read.schema(self.schema).parquet(e["version"]) for e in entries[start:]]
+
     def _version(self, entries: list) -> DataFrame:
-        if not entries:
+        parts = self._parts(entries)
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(entries[-1]["version"])
+        return parts[0] if len(parts) == 1 else self.combine(parts)
 
     def current(self) -> DataFrame:
         """The table after the last merged day (no rows before the first)."""
@@ -92,13 +116,21 @@ class DailyStore:
 
     def _commit(self, entries: list, day: dt.date, batch: DataFrame) -> list:
         seq = entries[-1]["seq"] + 1 if entries else 0
-        merged = self.combine(self._version(entries), batch) if entries else batch
-        version = f"{self.root}/versions/{seq:08d}-{day.isoformat()}-{uuid.uuid4().hex[:12]}"
-        merged.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(version)
+        last_base = self._last_base(entries)
+        segments_since_base = len(entries) - (0 if last_base is None else last_base + 1)
+        tag = f"{seq:08d}-{day.isoformat()}-{uuid.uuid4().hex[:12]}"
+        if entries and segments_since_base + 1 >= self.compact_every:
+            kind, location = "base", f"{self.root}/versions/{tag}"
+            table = self.combine([*self._parts(entries), batch])
+        else:
+            kind, location = "segment", f"{self.root}/segments/{tag}"
+            table = batch
+        table.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(location)
         entry = self.spark.range(1).select(
-            F.lit(seq).cast("bigint").alias("seq"), F.lit(day).alias("day"), F.lit(version).alias("version"))
+            F.lit(seq).cast("bigint").alias("seq"), F.lit(day).alias("day"), F.lit(location).alias("version"),
+            F.lit(kind).alias("kind"))
         entry.write.mode("append").json(self.log_path)
-        return [*entries, Row(seq=seq, day=day, version=version)]
+        return [*entries, Row(seq=seq, day=day, version=location, kind=kind)]
 
     def merge_day(self, rows: DataFrame, day: dt.date, ts: str = "loaded_at") -> None:
         """Merge one day's rows (the rows may hold other days too) and commit it."""
@@ -142,8 +174,15 @@ def _count_words(rows: DataFrame, by: list[str]) -> DataFrame:
     return text.count_by(text.tokenize(rows, keep=by), *by, "word")
 
 
-def _add_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+def _union(tables: list[DataFrame]) -> DataFrame:
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def _add_counts(tables: list[DataFrame]) -> DataFrame:
+    return _union(tables).groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
 def _postings(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -151,8 +190,8 @@ def _postings(rows: DataFrame, by: list[str]) -> DataFrame:
     return terms.groupBy(*by, "word").agg(F.sort_array(F.collect_list("paper_id")).alias("paper_ids"))
 
 
-def _merge_postings(old: DataFrame, new: DataFrame) -> DataFrame:
-    merged = old.unionByName(new).groupBy("word").agg(F.flatten(F.collect_list("paper_ids")).alias("paper_ids"))
+def _merge_postings(tables: list[DataFrame]) -> DataFrame:
+    merged = _union(tables).groupBy("word").agg(F.flatten(F.collect_list("paper_ids")).alias("paper_ids"))
     return merged.select("word", F.array_sort("paper_ids").alias("paper_ids"))
 
 

@@ -197,3 +197,17 @@ def test_daily_store_crash_between_version_and_log(spark, scratch, monkeypatch):
     assert [r["day"].isoformat() for r in again.log()] == ["2026-02-17"]
     assert [d.isoformat() for d in again.run(rows)] == ["2026-02-18"]
     assert bag(again.current()) == bag(text.word_count(rows))
+
+
+def test_daily_store_compaction_keeps_the_table(spark, scratch):
+    import datetime as dt
+
+    days = [dt.datetime(2026, 3, d, 8, tzinfo=dt.timezone.utc) for d in range(1, 8)]
+    rows = spark.createDataFrame([(i, "f", i, None, ts, f"w{i % 3} common") for i, ts in enumerate(days, 1)],
+                                 PAPERS_SCHEMA)
+    store = incremental.DailyStore(spark, str(scratch / "store"), incremental.WORD_COUNT_SCHEMA, "word",
+                                   incremental._count_words, incremental._add_counts, compact_every=3)
+    assert len(store.run(rows)) == 7
+    kinds = [e["kind"] for e in store.log()]
+    assert kinds == ["segment", "segment", "base", "segment", "segment", "base", "segment"]
+    assert bag(store.current()) == bag(text.word_count(rows))
