@@ -12,7 +12,7 @@ import json
 import sys
 
 from scriptorium.functions.export import base_url
-from scriptorium.plans import jobs
+from scriptorium.plans import jobs, reports
 from scriptorium.session import build_session
 from scriptorium.sources.search_server import DryRunTransport, HttpTransport
 from scriptorium.sources.tables import read_papers
@@ -57,11 +57,23 @@ def _parser() -> argparse.ArgumentParser:
     compact = sub.add_parser("compact-stream", help="snapshot a running-count table so reads skip old batches")
     compact.add_argument("kind", choices=["words", "trigrams", "citations", "stats"])
     compact.add_argument("table")
+    rep = job("report", "run a named report over a data-set folder and write it", "name", "folder", "output")
+    rep.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     job("word-count-daily", "merge each loaded_at day into a stored word-count table", "papers", "store")
     job("inverted-index-daily", "merge each loaded_at day into a stored inverted index", "papers", "store")
     return p
 
 
+def report_function(name: str):
+    """The report called ``name``: a batch report, or a stream or daily store run to completion."""
+    for candidate in (f"{name}_report", name):
+        for module in (streams, incremental, reports):
+            fn = getattr(module, candidate, None)
+            if callable(fn) and not candidate.startswith("_"):
+                return fn
+    raise SystemExit(f"unknown report: {name}")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"scriptorium-{args.job}")
@@ -105,6 +117,10 @@ def main(argv: list[str] | None = None) -> int:
         tables = {"words": streams.word_table, "trigrams": streams.trigram_table,
                   "citations": streams.citation_table, "stats": streams.stats_table}
         result = tables[args.kind](args.table).compact(spark)
+    elif j == "report":
+        df = report_function(args.name)(spark, args.folder)
+        df.write.mode("errorifexists").format(args.format).save(args.output)
+        result = {"rows": spark.read.format(args.format).schema(df.schema).load(args.output).count()}
     elif j in ("word-count-daily", "inverted-index-daily"):
         make = incremental.word_count_store if j == "word-count-daily" else incremental.inverted_index_store
         result = [d.isoformat() for d in make(spark, args.store).run(read_papers(spark, args.papers))]

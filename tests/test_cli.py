@@ -24,3 +24,15 @@ def test_word_count_and_daily_commands(spark, scratch, capsys):
     assert main(["export-index", papers, str(scratch / "log"), "--dry-run"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["result"] == {"success_docs": 2, "error_docs": 0}
+
+
+def test_report_command_writes_a_named_report(spark, scratch, capsys, data_root):
+    folder = str(data_root / "sf0.001")
+    assert main(["report", "top_cited_papers", folder, str(scratch / "top")]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out == {"job": "report", "result": {"rows": 10}}
+    assert main(["report", "word_count_stream", folder, str(scratch / "wcs"), "--format", "json"]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    from scriptorium.plans import reports
+
+    assert out["result"]["rows"] == reports.word_count(spark, folder).count()
