@@ -13,6 +13,7 @@ import sys
 
 from scriptorium.functions.export import base_url
 from scriptorium.plans import jobs, reports
+from scriptorium.plans.reports import DEFAULT_NEEDLE
 from scriptorium.session import build_session
 from scriptorium.sources.search_server import DryRunTransport, HttpTransport
 from scriptorium.sources.tables import read_papers
@@ -36,8 +37,10 @@ def _parser() -> argparse.ArgumentParser:
         .add_argument("--n", type=int, default=10)
     job("inverted-index", "word<TAB>id,id,... lines in sorted shards", "papers", "output") \
         .add_argument("--shards", type=int, default=10)
-    job("text-search", "distinct matching lines with counts", "papers", "output", "needle")
-    job("search-docs", "total needle occurrences as one line", "papers", "output", "needle")
+    job("text-search", "distinct matching lines with counts", "papers", "output") \
+        .add_argument("needle", nargs="?", default=DEFAULT_NEEDLE)
+    job("search-docs", "total needle occurrences as one line", "papers", "output") \
+        .add_argument("needle", nargs="?", default=DEFAULT_NEEDLE)
     top = job("top-n", "top N items of count-file lines", "tally_files", "output", "n")
     top.add_argument("--quarantine", default=None)
     job("parse-counts", "typed counts of count-file lines, malformed lines quarantined", "tally_files", "output",
@@ -53,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
                        ("citation-count-stream", "running citation counts"),
                        ("index-stats-stream", "running export reply counts")):
         job(name, what + " of files arriving in a folder", "source", "table", "checkpoint")
-    job("text-search-stream", "append matching lines of arriving papers", "source", "output", "checkpoint", "needle")
+    job("text-search-stream", "append matching lines of arriving papers", "source", "output", "checkpoint") \
+        .add_argument("needle", nargs="?", default=DEFAULT_NEEDLE)
     compact = sub.add_parser("compact-stream", help="snapshot a running-count table so reads skip old batches")
     compact.add_argument("kind", choices=["words", "trigrams", "citations", "stats"])
     compact.add_argument("table")
