@@ -16,6 +16,7 @@ that repeat are packed as often as they occur.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -40,13 +41,16 @@ FILLINGS = 400
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 48
 
+# A word and the signs after it, which these vocabularies never merge.
+WORD_AND_SIGNS = re.compile(rb"(.*[a-z])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
-class WordEncoder:
-    """Token ids of a text, word by word.
 
-    The vocabularies this is for drop white space and never merge across it,
-    so a text's ids are those of its words in order and each distinct word
-    needs the tokenizer once.
+class WordEncoder(dict):
+    """Token ids by word, as little-endian unsigned 32-bit numbers.
+
+    The vocabularies this is for ignore case and white space and never merge
+    across white space, so a text's ids are those of its words in order and
+    each distinct word needs the tokenizer once.
     """
 
     def __init__(self, path: str):
@@ -54,24 +58,27 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__({b"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        new = [word for word in set(words) if word not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if parts := WORD_AND_SIGNS.fullmatch(word):
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            encoded = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        # Only A-Z are lower-cased here; the tokenizer does the rest.
+        words = text.encode("utf-8").lower().replace(b"\n", b" ").split(b" ")
+        return b"".join(map(self.__getitem__, words))
+
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
@@ -89,7 +96,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKEN
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer)
+        encode = word_encoder(tokenizer).encode
         for batch in batches:
             owner, piece, start, ids = [], [], [], []
             for row, content in enumerate(batch.column(1)):
