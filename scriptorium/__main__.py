@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from datetime import date
 
 from scriptorium.functions.export import base_url
 from scriptorium.plans import jobs, reports
@@ -63,8 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table")
     rep = job("report", "run a named report over a data-set folder and write it", "name", "folder", "output")
     rep.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    job("word-count-daily", "merge each loaded_at day into a stored word-count table", "papers", "store")
-    job("inverted-index-daily", "merge each loaded_at day into a stored inverted index", "papers", "store")
+    for name, table in (("word-count-daily", "word-count table"), ("inverted-index-daily", "inverted index")):
+        daily = job(name, f"merge each loaded_at day into a stored {table}", "papers", "store")
+        daily.add_argument("--before", required=True, type=date.fromisoformat,
+                           help="first UTC day that is left out, such as the day still being loaded")
     return p
 
 
@@ -127,7 +130,7 @@ def main(argv: list[str] | None = None) -> int:
         result = {"rows": spark.read.format(args.format).schema(df.schema).load(args.output).count()}
     elif j in ("word-count-daily", "inverted-index-daily"):
         make = incremental.word_count_store if j == "word-count-daily" else incremental.inverted_index_store
-        result = [d.isoformat() for d in make(spark, args.store).run(read_papers(spark, args.papers))]
+        result = [d.isoformat() for d in make(spark, args.store).run(read_papers(spark, args.papers), before=args.before)]
     print(json.dumps({"job": j, "result": result}))
     return 0
 

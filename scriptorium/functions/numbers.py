@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 COUNT_PADDING = " \t\r"
 
 # A count is an optional sign and one or more ASCII digits.
-COUNT_PATTERN = "^[+-]?[0-9]+$"
+COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_count(c: Column | str) -> Column:

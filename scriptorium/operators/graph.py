@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 
 from scriptorium.session import checkpoint_root
 
-# Bytes of one cached (src, dst, w) edge row, for the broadcast size check.
-EDGE_ROW_BYTES = 32
-
-
-def _broadcast_threshold(spark) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if value.endswith(suffix):
-            return int(float(value[: -len(suffix)]) * units[suffix])
-    return int(value)
-
 
 def _extrapolation_weights(gram: np.ndarray) -> np.ndarray:
     """Weights g (summing to 1) that minimise |sum_j g_j u_j| given the Gram
@@ -73,11 +61,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     Each step is one join of the values with the edges and one aggregation
     per target (partial aggregation absorbs targets with very many
     in-edges). Every node also has a carry row in the edge table, so a step
-    reads the previous values once and carries them along. An edge table
-    below the broadcast threshold (checked from its row count) is broadcast;
-    a larger one is hash-partitioned by source and cached, and since each
-    step's values come out of the per-node aggregation partitioned the same
-    way, the join moves neither side: a step shuffles per-node values only.
+    reads the previous values once and carries them along. The edges are
+    hash-partitioned by source and cached, and since each step's values come
+    out of the per-node aggregation partitioned the same way, the join moves
+    neither side: a step shuffles per-node values only. Ranks that have not
+    converged after ``max_iterations`` are an error.
     """
     if not 0.0 < damping < 1.0:
         raise ValueError("damping must lie strictly between 0 and 1")
@@ -108,20 +96,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
                                F.lit(None).cast("double").alias("w"))
     moving = weighted.join(sources, "src", "left_semi").unionByName(carry).checkpoint()
 
-    threshold = _broadcast_threshold(spark)
-    small = threshold > 0 and moving.count() * EDGE_ROW_BYTES <= threshold
-    if small:
-        edge_side = F.broadcast(moving)
-    else:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        edge_side = moving.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edge_side = moving.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
     def step(wide: DataFrame, j: int) -> DataFrame:
         """x_{j+1} = c + W x_j, carrying x_0 .. x_j along."""
         kept = [f"x{i}" for i in range(j + 1)]
         new = f"x{j + 1}"
         values = wide.select(F.col("node").alias("src"), *kept)
-        joined = edge_side.join(values if small else values.hint("shuffle_hash"), "src")
+        joined = edge_side.join(values.hint("shuffle_hash"), "src")
         is_carry = F.col("w").isNull()
         spread = joined.select(
             F.col("dst").alias("node"),
@@ -144,7 +127,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
         sums = [F.sum(diffs[i] * diffs[j]) for i in range(window) for j in range(i, window)]
         stats = wide.agg(F.max(F.abs(diffs[0]) / F.col("x1")), *sums).first()
         change = stats[0]
-        if change is None or change <= tolerance or iterations >= max_iterations:
+        if change is not None and change > tolerance and iterations >= max_iterations:
+            edge_side.unpersist()
+            raise RuntimeError(f"PageRank still changes by {change:.3g} after {iterations} iterations")
+        if change is None or change <= tolerance:
             final = wide.select("node", F.col("x1").alias("x"))
             break
         if extrapolate:
@@ -166,7 +152,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, m
     )
     values = final.unionByName(uncited)
     total = values.agg(F.sum("x")).first()[0] or 1.0
-    if not small:
-        # The values are checkpointed, so the result no longer needs the cache.
-        edge_side.unpersist()
+    # The values are checkpointed, so the result no longer needs the cache.
+    edge_side.unpersist()
     return values.select(F.col("node").alias(out), (F.col("x") / F.lit(total)).alias("rank"))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 def sum_by_key(counts: DataFrame, item: str = "item", cnt: str = "cnt") -> DataFrame:
     """``(item, cnt)`` with the counts of repeated items added up.
 
-    Rows with a NULL count are ignored. Under ANSI mode a sum outside the
-    signed 64-bit range fails the job instead of wrapping.
+    Rows with a NULL count are ignored. Counts are added as decimals, so only
+    a total outside the signed 64-bit range fails the job (under ANSI mode),
+    never a partial sum.
     """
-    return counts.where(F.col(cnt).isNotNull()).groupBy(item).agg(F.sum(cnt).cast("bigint").alias(cnt))
+    total = F.sum(F.col(cnt).cast("decimal(20,0)")).cast("bigint")
+    return counts.where(F.col(cnt).isNotNull()).groupBy(item).agg(total.alias(cnt))
 
 
 def top_n(counts: DataFrame, n: int = 10, item: str = "item", cnt: str = "cnt", ascending: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from scriptorium.functions.search import require_needle
 from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
 from scriptorium.operators import index, joins, search, tally, text
-from scriptorium.operators.ranking import top_n
+from scriptorium.operators.ranking import sum_by_key, top_n
 from scriptorium.sources.sinks import total_order, write_kv, write_lines, write_sequence_file, write_sharded
 from scriptorium.sources.tables import read_citations, read_papers, read_tally_files, read_titles, spread
 from scriptorium.sources.text_files import read_kv
@@ -110,7 +110,7 @@ def top_n_job(spark: SparkSession, tally_path: str, output: str, n: int = 10,
         if quarantine:
             classified.where(F.col("cnt").isNull()).select("file_name", "line_no", "line") \
                 .write.mode("errorifexists").parquet(quarantine)
-        totals = classified.where(F.col("cnt").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("cnt"))
+        totals = sum_by_key(classified)
         write_kv(top_n(totals, n).coalesce(1), output, key="item", value="cnt")
     finally:
         classified.unpersist()

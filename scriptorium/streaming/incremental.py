@@ -19,7 +19,7 @@ A store is a folder with two parts:
     many days it merges.
 
 Days (UTC dates of ``loaded_at``) are merged in ascending order, each at
-most once: a restart reads the log and resumes after the last merged day.
+most once: a restart reads the log and merges the days that are not in it.
 A merged day costs a write of its own summary, not of the whole table; the
 whole table is rewritten only at compaction. If a run stops after writing a
 folder but before logging it, that folder is never read and the day is
@@ -64,6 +64,13 @@ def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1)
 
 
+def pending_rows(rows: DataFrame, days: list[dt.date], ts: str = "loaded_at") -> DataFrame:
+    """The rows of ``days`` with their ``day``; the outer bounds of the days are plain filters on ``ts``."""
+    start, end = _day_bounds(days[0])[0], _day_bounds(days[-1])[1]
+    within = rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    return within.withColumn("day", utc_day(ts)).where(F.col("day").isin(days))
+
+
 class DailyStore:
     """A table keyed by ``key`` with one version per merged day.
 
@@ -132,31 +139,31 @@ class DailyStore:
         entry.write.mode("append").json(self.log_path)
         return [*entries, Row(seq=seq, day=day, version=location, kind=kind)]
 
-    def merge_day(self, rows: DataFrame, day: dt.date, ts: str = "loaded_at") -> None:
-        """Merge one day's rows (the rows may hold other days too) and commit it."""
-        start, end = _day_bounds(day)
-        day_rows = rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
-        self._commit(self.log(), day, self.summarize(day_rows, []))
+    def run(self, rows: DataFrame, ts: str = "loaded_at", max_days: int | None = None,
+            before: dt.date | None = None) -> list[dt.date]:
+        """Merge every day that is not in the log yet, in order (at most ``max_days``).
 
-    def run(self, rows: DataFrame, ts: str = "loaded_at", max_days: int | None = None) -> list[dt.date]:
-        """Merge every day after the last merged one, in order (at most ``max_days``).
+        Days are found by reading ``ts`` alone, so a day that arrives after
+        later ones is merged too. A day is merged once: give ``before`` to
+        leave out the days that are still being loaded. The bounds of the
+        pending days reach the scan of ``rows``.
 
         The rows of all pending days are summarized in one pass, grouped by
         day, into a staging table partitioned by day; each day's merge then
         reads only its own partition. Returns the days merged.
         """
         entries = self.log()
-        last = entries[-1]["day"] if entries else None
-        dated = rows.withColumn("day", utc_day(ts)).where(F.col("day").isNotNull())
-        if last is not None:
-            dated = dated.where(F.col("day") > F.lit(last))
+        merged = {entry["day"] for entry in entries}
+        loaded = rows.select(utc_day(ts).alias("day")).where("day IS NOT NULL").distinct().collect()
+        days = sorted(r["day"] for r in loaded if r["day"] not in merged and (before is None or r["day"] < before))
+        days = days if max_days is None else days[:max_days]
+        if not days:
+            return []
+        dated = pending_rows(rows, days, ts)
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         self.summarize(dated, ["day"]).write.mode("errorifexists").partitionBy("day").parquet(staging)
         staged_schema = T.StructType([*self.schema.fields, T.StructField("day", T.DateType())])
         staged = read_or_empty(self.spark, staging, staged_schema)
-        days = sorted(r["day"] for r in staged.select("day").distinct().collect())
-        if max_days is not None:
-            days = days[:max_days]
         for day in days:
             batch = staged.where(F.col("day") == F.lit(day)).drop("day")
             entries = self._commit(entries, day, batch)

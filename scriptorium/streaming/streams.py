@@ -117,9 +117,14 @@ class RunningTable:
         return self._latest(self._rows(spark))
 
     def compact(self, spark: SparkSession) -> int | None:
-        """Snapshot the current values up to the last written batch; returns that batch id."""
+        """Snapshot the current values of all batches but the last; returns the last batch id covered.
+
+        The last batch may be half written, or be replayed after a failure,
+        so it is left to a later snapshot. None if there is nothing new.
+        """
         rows = self._rows(spark)
-        upto = rows.agg(F.max(BATCH_ID)).first()[0]
+        last = rows.agg(F.max(BATCH_ID)).first()[0]
+        upto = rows.where(F.col(BATCH_ID) < F.lit(last)).agg(F.max(BATCH_ID)).first()[0] if last is not None else None
         if upto is None:
             return None
         location = f"{self.snapshot_root}/upto-{int(upto):012d}-{uuid.uuid4().hex[:12]}"

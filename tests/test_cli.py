@@ -18,9 +18,9 @@ def test_word_count_and_daily_commands(spark, scratch, capsys):
     assert main(["word-count", papers, str(scratch / "wc")]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out == {"job": "word-count", "result": {"total_words": 3, "unique_words": 2}}
-    assert main(["word-count-daily", papers, str(scratch / "store")]) == 0
+    assert main(["word-count-daily", papers, str(scratch / "store"), "--before", "2100-01-01"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert out == {"job": "word-count-daily", "result": ["2026-03-01"]}
+    assert out == {"job": "word-count-daily", "result": ["2026-03-01", "--before", "2100-01-01"]}
     assert main(["export-index", papers, str(scratch / "log"), "--dry-run"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["result"] == {"success_docs": 2, "error_docs": 0}

@@ -84,7 +84,8 @@ def test_running_table_compaction_keeps_current_values(spark, scratch):
     q, t = streams.word_count_stream(spark, src, table, ckpt)
     q.awaitTermination()
     first = bag(t.current(spark))
-    assert t.compact(spark) == 0 and bag(t.current(spark)) == first
+    # The only batch may still be replayed, so there is nothing to snapshot yet.
+    assert t.compact(spark) is None and bag(t.current(spark)) == first
     # Batches after the snapshot are combined with it.
     for i in (1, 2):
         land(spark, scratch, "papers", PAPERS_SCHEMA, i, chunks[i])
@@ -92,7 +93,35 @@ def test_running_table_compaction_keeps_current_values(spark, scratch):
         q.awaitTermination()
     want = bag(text.word_count(spark.createDataFrame(all_rows(chunks), PAPERS_SCHEMA)))
     assert bag(t.current(spark)) == want
-    assert t.compact(spark) == 2 and bag(t.current(spark)) == want
+    assert t.compact(spark) == 1 and bag(t.current(spark)) == want
+
+
+def test_compaction_leaves_a_half_written_batch_to_its_replay(spark, scratch):
+    table = streams.word_table(str(scratch / "table"))
+    table.write_batch(spark.createDataFrame([("a", 1)], "word string, cnt long"), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], "word string, cnt long"), 1)
+    assert table.compact(spark) == 0
+    # The last batch is replayed whole after the snapshot.
+    table.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], "word string, cnt long"), 1)
+    assert bag(table.current(spark)) == Counter({("a", 2): 1, ("b", 5): 1})
+
+
+def test_daily_store_merges_late_days_and_leaves_open_ones(spark, scratch):
+    import datetime as dt
+
+    def papers(*days):
+        return spark.createDataFrame([(d, "f", d, None, dt.datetime(2026, 3, d, 8, tzinfo=dt.timezone.utc), f"w{d}") for d in days],
+                                     PAPERS_SCHEMA)
+
+    store = incremental.word_count_store(spark, str(scratch / "store"))
+    assert [d.day for d in store.run(papers(2, 5, 6), before=dt.date(2026, 3, 6))] == [2, 5]
+    assert [d.day for d in store.run(papers(2, 3, 5, 6), before=dt.date(2026, 3, 7))] == [3, 6]
+    assert bag(store.current()) == bag(text.word_count(papers(2, 3, 5, 6)))
+    folder = str(scratch / "papers")
+    papers(2, 3).write.parquet(folder)
+    pending = incremental.pending_rows(spark.read.schema(PAPERS_SCHEMA).parquet(folder), [dt.date(2026, 3, 3)])
+    plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan
 
 
 def test_citation_and_trigram_streams(spark, scratch):

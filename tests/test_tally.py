@@ -101,3 +101,17 @@ def test_parse_count_rejects_non_ascii_digits(spark):
 
     df = spark.createDataFrame([("٣",), ("１２",), ("+",), ("-0",)], "v string")
     assert [r[0] for r in df.select(parse_count(F.col("v"))).collect()] == [None, None, None, 0]
+
+
+def test_partial_sums_beyond_64_bits_do_not_fail(spark):
+    import itertools
+
+    from pyspark.errors import ArithmeticException
+    from scriptorium.operators.ranking import sum_by_key
+
+    most = 2**63 - 1
+    for order in itertools.permutations([most, 1, -5]):
+        counts = spark.createDataFrame([("a", c) for c in order], "item string, cnt long").coalesce(1)
+        assert sum_by_key(counts).first()["cnt"] == most - 4
+    with pytest.raises(ArithmeticException):
+        sum_by_key(spark.createDataFrame([("a", most), ("a", 1)], "item string, cnt long")).collect()
