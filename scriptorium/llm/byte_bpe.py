@@ -16,6 +16,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import math
+import re
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,12 +35,16 @@ from scriptorium.llm.runtime import prepare
 # words, numbers, other signs (each with one leading space), white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Transitions and pieces a worker remembers before it starts afresh, and the
-# longest piece worth remembering.
+# Transitions and words a worker remembers before it starts afresh, and the
+# longest word worth remembering.
 REMEMBERED_TRANSITIONS = 1_000_000
-REMEMBERED_PIECES = 400_000
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 48
 
+# A piece always starts at a space that a visible character follows.
+SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+
 # Characters of a text split into pieces at a time.
 WINDOW_CHARS = 1_000_000
 
@@ -49,10 +57,13 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Tokens of ``piece`` by repeatedly merging the adjacent pair of lowest rank, leftmost first."""
+def merge(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
+    """Tokens of ``piece`` by repeatedly merging the adjacent pair of lowest rank, leftmost first.
+
+    Stops early once only ``least`` parts are left.
+    """
     parts = [piece[i:i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
+    while len(parts) > least:
         rank, at = min((ranks.get(a + b, len(ranks) + 256), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
         if parts[at] + parts[at + 1] not in ranks:
             break
@@ -70,37 +81,66 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.may_follow: dict[tuple[bytes, bytes], bool] = {}
+        self.halves: dict[bytes, list[bytes]] = {}
         self._restart()
 
     def _restart(self) -> None:
         start = ((b"", (), b""),)
+        self.may_follow: dict[tuple[bytes, bytes], bool] = {}
         self.states = [start]
         self.numbers = {start: 0}
         self.transitions: dict[int, tuple[tuple[int, ...], int]] = {}
 
+    def _halves(self, token: bytes) -> list[bytes]:
+        """The two parts that the last merge joins to ``token``; more parts if merging never gets there."""
+        halves = self.halves.get(token)
+        if halves is None:
+            halves = self.halves[token] = merge(token, self.ranks, least=2)
+        return halves
+
     def _follows(self, last: bytes, token: bytes) -> bool:
-        known = self.may_follow.get((last, token))
-        if known is None:
-            if len(self.may_follow) > REMEMBERED_TRANSITIONS:
-                self.may_follow.clear()
-            known = merge(last + token, self.ranks) == ([last, token] if last else [token])
-            self.may_follow[last, token] = known
-        return known
+        """Whether merging the joined bytes gives just these two tokens.
+
+        Goes back through the merges that made the two, latest first. The
+        parts that meet at the border at any time must not have been the
+        next to merge: their rank comes after the next merge on either side.
+        """
+        if len(self._halves(token)) > 2:
+            return False
+        ranks = self.ranks
+        before_left = before_right = math.inf
+        while last:
+            across = ranks.get(last + token, math.inf)
+            if across < before_left and across <= before_right:
+                return False
+            if len(token) > 1 and (len(last) == 1 or ranks[token] >= ranks[last]):
+                before_right = ranks[token]
+                token = self._halves(token)[0]
+            elif len(last) > 1:
+                before_left = ranks[last]
+                last = self._halves(last)[1]
+            else:
+                break
+        return True
 
     def _determinise(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
         candidates = []
         for last, pending, begun in self.states[state]:
-            begun += bytes((byte,))
+            begun += byte.to_bytes()
             if begun in self.beginnings:
                 candidates.append((last, pending, begun))
-            if begun in self.ranks and self._follows(last, begun):
-                candidates.append((begun, (*pending, self.ranks[begun]), b""))
-        certain = 0
-        shortest = min(len(pending) for _, pending, _ in candidates)
-        while certain < shortest and len({pending[certain] for _, pending, _ in candidates}) == 1:
-            certain += 1
-        emitted = candidates[0][1][:certain]
+            rank = self.ranks.get(begun)
+            if rank is not None:
+                follows = self.may_follow.get((last, begun))
+                if follows is None:
+                    follows = self.may_follow[last, begun] = self._follows(last, begun)
+                if follows:
+                    candidates.append((begun, (*pending, rank), b""))
+        emitted = candidates[0][1]
+        for _, pending, _ in candidates:
+            while emitted != pending[:len(emitted)]:
+                emitted = emitted[:-1]
+        certain = len(emitted)
         reached = tuple(sorted((last, pending[certain:], begun) for last, pending, begun in candidates))
         if reached not in self.numbers:
             self.numbers[reached] = len(self.states)
@@ -111,7 +151,7 @@ class Transducer:
         """Ids of one piece; a piece that is a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.transitions) > REMEMBERED_TRANSITIONS:
+        if len(self.transitions) + len(self.may_follow) > REMEMBERED_TRANSITIONS:
             self._restart()
         out: list[int] = []
         state = 0
@@ -127,20 +167,43 @@ class Transducer:
         return out
 
 
+class SpacedWords(dict):
+    """Token ids of words with a space before them, by word, as native 32-bit numbers."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.find_pieces = regex.compile(SPLIT_PATTERN).findall
+        self.transducer = Transducer(ranks)
+
+    def ids(self, pieces: Iterable[str]) -> bytes:
+        encode = self.transducer.encode
+        return b"".join([array("i", encode(piece.encode("utf-8"))).tobytes() for piece in pieces])
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha():
+            ids = self.ids(self.find_pieces(" " + word))
+        elif letters == word:
+            ids = self.ids([" " + word])
+        else:
+            # The signs after a word are a piece of their own.
+            ids = self[letters] + self.ids([word[len(letters):]])
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class Codec:
     """Encodes and decodes texts with one set of ranks."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer = Transducer(ranks)
-        self.pieces = regex.compile(pattern)
-        self.between_words = regex.compile(r"(?<=\S) (?=\p{L})")
-        self.known: dict[str, bytes] = {}
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words = SpacedWords(ranks)
         self.token_bytes = {rank: token for token, rank in ranks.items()}
 
     def _windows(self, text: str) -> Iterator[str]:
         """``text`` in parts of bounded size, cut only where two pieces always meet."""
         start = 0
-        while len(text) - start > WINDOW_CHARS and (cut := self.between_words.search(text, start + WINDOW_CHARS)):
+        while len(text) - start > WINDOW_CHARS and (cut := SPACE_BEFORE_WORD.search(text, start + WINDOW_CHARS)):
             yield text[start:cut.start()]
             start = cut.start()
         yield text[start:]
@@ -149,16 +212,11 @@ class Codec:
         """Token ids of a whole text."""
         encoded = []
         for window in self._windows(text):
-            pieces = self.pieces.findall(window)
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-            new = {piece for piece in pieces if piece not in self.known}
-            for piece in new:
-                self.known[piece] = np.array(self.transducer.encode(piece.encode("utf-8")), dtype=np.int32).tobytes()
-            encoded.append(b"".join(map(self.known.__getitem__, pieces)))
-            for piece in new:
-                if len(piece) > LONGEST_REMEMBERED:
-                    del self.known[piece]
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+            first, *others = SPACE_BEFORE_WORD.split(window) if SPACE_BEFORE_SPACE.search(window) else window.split(" ")
+            encoded.append(self.words.ids(self.words.find_pieces(first)))
+            encoded += map(self.words.__getitem__, others)
         return np.frombuffer(b"".join(encoded), dtype=np.int32)
 
     def decode(self, ids: Iterable[list[int]]) -> Iterator[str]:
@@ -170,13 +228,12 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(ranks_path: str, pattern: str = SPLIT_PATTERN) -> Codec:
+def codec(ranks_path: str) -> Codec:
     with open(ranks_path, "rb") as lines:
-        return Codec(read_ranks(lines), pattern)
+        return Codec(read_ranks(lines))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", id_col: str = "doc_id",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``(id, ids)``: the token ids of every whole text; a NULL text has none.
 
     ``ranks_path`` names a file of ``base64 rank`` lines that the executors
@@ -185,7 +242,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", id_col: s
     prepare(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = codec(ranks_path, pattern)
+        encoder = codec(ranks_path)
         for batch in batches:
             ids = [encoder.encode(content.as_py() or "") for content in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

@@ -36,6 +36,11 @@ ARCHIVE_BYTES = 1_000_000_000
 
 CHUNK = 65_536
 
+# Records read are handed on in batches of this many bytes, where a record
+# counts as its payload and this much for the rest.
+BATCH_BYTES = 4_000_000
+RECORD_BYTES = 1_000
+
 ID_PREFIX = "<urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Characters of an address that need no escape in a header.
@@ -201,8 +206,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         store, root = _open_folder(folder)
         for name in (name.as_py() for batch in batches for name in batch.column(0)):
             with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                records, size = [], 0
                 for found in read_records(stream):
-                    yield pa.RecordBatch.from_pylist([found], schema=RECORD)
+                    records.append(found)
+                    size += RECORD_BYTES + len(found["payload"] or b"")
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(records, schema=RECORD)
+                        records, size = [], 0
+                yield pa.RecordBatch.from_pylist(records, schema=RECORD)
 
     return names.repartition(max(1, names.count())).mapInArrow(
         read, "record_type string, record_id string, refers_to string, url string, payload binary, payload_bytes bigint, "
