@@ -76,7 +76,10 @@ class QualityModel:
     def score(self, docs: DataFrame, text: str = "text", out: str = "score") -> DataFrame:
         """``docs`` with the column ``out`` between 0 and 1 added (replaced if there is one)."""
         row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != out]).alias("_row")
-        measured = docs.select(row, *[c.alias(name) for name, c in statistics(F.col(text)).items()])
+        # Made by a generator, the statistics are computed once a row. Plain columns would be copied into
+        # every rule that names them once a filter on the score is pushed down.
+        measures = F.struct(*[c.alias(name) for name, c in statistics(F.col(text)).items()])
+        measured = docs.select(row, measures.alias("_measures")).select("_row", F.inline(F.array("_measures")))
         total = F.lit(self.intercept)
         for rule in self.rules:
             total += F.when(rule.column(), rule.weight).otherwise(0.0)
