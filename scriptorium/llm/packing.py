@@ -38,19 +38,28 @@ SHARES = 256
 FILLINGS = 400
 
 # Encoded words a worker remembers, and the longest word worth remembering.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 48
 
+# Small letters a-z and \u00df-\u00ff in UTF-8, which no normalisation changes.
+SMALL_LETTER = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])"
+SMALL_LETTERS = re.compile(SMALL_LETTER + rb"+")
+
 # A word and the signs after it, which these vocabularies never merge.
-WORD_AND_SIGNS = re.compile(rb"(.*[a-z])([!-/:-@\[-`{-~]+)", re.DOTALL)
+WORD_AND_SIGNS = re.compile(rb"(.*" + SMALL_LETTER + rb")([!-/:-@\[-`{-~]+)", re.DOTALL)
+
+# Byte-level vocabularies write bytes that are no visible character as those from U+0100 on.
+BYTE_NAMES = {0x7F + i: 0x121 + i for i in range(34)} | {0xAD: 0x143}
 
 
 class WordEncoder(dict):
     """Token ids by word, as little-endian unsigned 32-bit numbers.
 
-    The vocabularies this is for ignore case and white space and never merge
-    across white space, so a text's ids are those of its words in order and
-    each distinct word needs the tokenizer once.
+    The vocabularies this is for are byte-level, ignore case and white space
+    and never merge across white space, so a text's ids are those of its
+    words in order and each distinct word needs the tokenizer once. A word of
+    small letters goes straight to the merges, since normalising and
+    splitting would leave it as it is.
     """
 
     def __init__(self, path: str):
@@ -61,9 +70,13 @@ class WordEncoder(dict):
         super().__init__({b"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        if parts := WORD_AND_SIGNS.fullmatch(word):
+        if SMALL_LETTERS.fullmatch(word):
+            tokens = self.merge(word.decode("latin-1").translate(BYTE_NAMES))
+            ids = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+        elif parts := WORD_AND_SIGNS.fullmatch(word):
             ids = self[parts[1]] + self[parts[2]]
         else:
             encoded = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False)
