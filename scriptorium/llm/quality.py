@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,14 @@ from pyspark.sql import functions as F
 # the id. It bounds the broadcast that picks them out of the corpus.
 MAX_LABELLED = 50_000
 
+# Partitions of the labelled documents' statistics, a few megabytes at most.
+# Trees are grown in many short jobs, which cost a task per partition.
+LEARNING_PARTITIONS = 4
+
 TREES = 24
 TREE_DEPTH = 3
 L1_PENALTY = 0.0005
+LASSO_STEPS = 2000
 SEED = 3
 
 
@@ -96,6 +102,27 @@ def _paths(node, names: list[str], conditions: tuple = ()) -> set[tuple]:
     return found
 
 
+def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float = L1_PENALTY) -> tuple[float, np.ndarray]:
+    """Intercept and weights of least mean logistic loss plus ``penalty`` times the sum of the weights' sizes.
+
+    Accelerated proximal gradient steps; the intercept is not penalised.
+    """
+    inputs = np.column_stack([np.ones(len(labels)), holds])
+    step = 4 * len(labels) / np.linalg.eigvalsh(inputs.T @ inputs)[-1]
+    shrink = np.full(inputs.shape[1], penalty * step)
+    shrink[0] = 0
+    weights = ahead = np.zeros(inputs.shape[1])
+    pace = 1.0
+    for _ in range(LASSO_STEPS):
+        predicted = np.exp(-np.logaddexp(0, -(inputs @ ahead)))
+        moved = ahead - step * (inputs.T @ (predicted - labels)) / len(labels)
+        moved = np.sign(moved) * np.maximum(0, np.abs(moved) - shrink)
+        next_pace = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        ahead = moved + (pace - 1) / next_pace * (moved - weights)
+        weights, pace = moved, next_pace
+    return float(weights[0]), weights[1:]
+
+
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str = "doc_id", label: str = "quality",
         max_labelled: int = MAX_LABELLED) -> QualityModel:
     """Learn rules from ``labels(id, label)`` and the texts of ``docs`` with these ids."""
@@ -106,7 +133,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str = "d
     )
     known = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
     names = list(statistics(F.lit("")))
-    rows = known.select("label", *[c.alias(name) for name, c in statistics(F.col("_text")).items()]).persist()
+    rows = known.select("label", *[c.alias(name) for name, c in statistics(F.col("_text")).items()])
+    rows = rows.repartition(LEARNING_PARTITIONS).persist()
     share = rows.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         rows.unpersist()
@@ -115,10 +143,9 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str = "d
     trees = forest.fit(VectorAssembler(inputCols=names, outputCol="features").transform(rows)).trees
     found = sorted(set().union(*(_paths(tree._call_java("rootNode"), names) for tree in trees)))
     rules = [Rule(conditions) for conditions in found]
-    held = rows.select("label", *[r.column().cast("double").alias(f"rule_{i}") for i, r in enumerate(rules)])
-    held = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held).select("label", "features")
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=L1_PENALTY, standardization=False, maxIter=60).fit(held.persist())
-    held.unpersist()
+    # A bounded number of labelled rows, so their rules fit on the driver.
+    held = rows.select("label", F.array(*[r.column() for r in rules]).alias("holds")).toArrow()
     rows.unpersist()
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return QualityModel(float(lasso.intercept), tuple(Rule(r.conditions, w) for r, w in weights if w))
+    holds = held["holds"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(rules))
+    intercept, weights = lasso_logistic(holds, held["label"].to_numpy())
+    return QualityModel(intercept, tuple(Rule(r.conditions, w) for r, w in zip(rules, weights.tolist()) if w))
