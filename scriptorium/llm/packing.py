@@ -20,6 +20,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ MAX_TOKENS = 4096
 # a length that many pieces have is not ranked by one task.
 SHARES = 256
 
-# Fillings looked at for one sequence before the best one so far is taken.
-FILLINGS = 400
+# Branches followed for one sequence before its best filling so far is taken.
+BRANCHES = 2_000
 
 # Encoded words a worker remembers, and the longest word worth remembering.
 REMEMBERED_WORDS = 1_000_000
@@ -138,12 +139,18 @@ def _fillings(space: int, lengths: list[int], counts: dict[int, int]) -> Iterato
 
     The first one is the best-fit filling. A branch ends where even all
     smaller pieces together could not fill the space better than the best
-    filling so far.
+    filling so far. The search ends after ``BRANCHES`` branches, but never
+    without a filling.
     """
-    best = space + 1
+    best, branches = space + 1, 0
+    # All pieces up to each length together.
+    together = list(accumulate(size * counts[size] for size in lengths))
     stack = [(space, bisect_right(lengths, space) - 1, [])]
-    while stack and best:
+    while stack and best and (branches < BRANCHES or best > space):
         left, at, chosen = stack.pop()
+        branches += 1
+        if left - (together[at] if at >= 0 else 0) >= best:
+            continue
         while at >= 0 and (lengths[at] > left or chosen.count(lengths[at]) >= counts[lengths[at]]):
             at = min(at - 1, bisect_right(lengths, left) - 1)
         if at < 0 or not left:
@@ -184,11 +191,9 @@ def complete_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, l
         largest = lengths[-1]
         counts[largest] -= 1
         incumbent: tuple[int, list[int]] | None = None
-        for seen, (waste, filling) in enumerate(_fillings(capacity - largest, lengths, counts)):
+        for waste, filling in _fillings(capacity - largest, lengths, counts):
             if incumbent is None or waste < incumbent[0] and not _dominated(waste, filling, counts):
                 incumbent = waste, filling
-            if not waste or seen >= FILLINGS:
-                break
         counts[largest] += 1
         pieces = [largest, *incumbent[1]]
         used = {size: pieces.count(size) for size in pieces}

@@ -68,3 +68,12 @@ def test_training_sequences_join_the_tokens(spark):
     by_place = {(r.sequence_id, r.offset): bytes(r.ids) for r in packed.collect()}
     for r in packing.training_sequences(packed).collect():
         assert bytes(r.ids) == b"".join(ids for (s, _), ids in sorted(by_place.items()) if s == r.sequence_id)
+
+
+def test_search_ends_where_no_filling_is_exact():
+    few = {2 * i: 1 for i in range(1, 60)}
+    assert [(times, sorted(pieces)) for times, pieces in packing.complete_bins(few, 4097)] == [(1, sorted(few))]
+    many = {2 * i: 3 for i in range(10, 90)}
+    plan = packing.complete_bins(many, 1001)
+    assert sum(times * len(pieces) for times, pieces in plan) == 240
+    assert sum(times for times, _ in plan) == -(-sum(size * n for size, n in many.items()) // 1000)
