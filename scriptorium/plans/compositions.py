@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.operators.citations import top_cited
-from scriptorium.operators.joins import single_records, title_label
+from scriptorium.operators.joins import title_label
 from scriptorium.operators.ranking import top_n
 from scriptorium.operators.text import trigram_counts, word_count
 
@@ -25,26 +25,10 @@ def top_cited_titles(edges: DataFrame, titles: DataFrame, n: int = 10, id_col: s
     """``(label, cnt)``: the ``n`` most-cited ids, labelled ``title[id]``.
 
     The ranking comes first, so an id without exactly one title row drops
-    out and fewer than ``n`` rows may remain. The top ``n`` (at most ``n``
-    rows) is taken to the driver once; the titles are then filtered to those
-    ids with an ``IN`` list that reaches the Parquet scan, so the edge list
-    is read once and only the matching title rows are shuffled.
+    out and fewer than ``n`` rows may remain. Only the title rows of ranked
+    ids are grouped.
     """
-    spark = edges.sparkSession
-    best = top_cited(edges, n).collect()
-    ids = [row["cited_id"] for row in best]
-    # The (at most n) ranked rows become a literal table, built in the JVM.
-    entries = [
-        F.struct(F.lit(row["cited_id"]).cast("bigint").alias(id_col), F.lit(row["cnt"]).cast("bigint").alias("cnt"),
-                 F.lit(i).alias("position"))
-        for i, row in enumerate(best)
-    ]
-    ranked = spark.range(1).select(F.inline(F.array(*entries))) if entries else spark.createDataFrame(
-        [], f"{id_col} bigint, cnt bigint, position int")
-    candidates = titles.where(F.col(id_col).isin(ids)) if ids else titles.limit(0)
-    titled = single_records(candidates, id_col, ["title"])
-    return (
-        ranked.join(titled, id_col, "inner")
-        .orderBy("position")
-        .select(title_label("title", id_col).alias("label"), "cnt")
-    )
+    best = top_cited(edges, n).select(F.col("cited_id").alias(id_col), "cnt")
+    titled = titles.join(best, id_col).groupBy(id_col, "cnt").agg(F.count("*").alias("rows"), F.first("title").alias("title"))
+    ranked = titled.where("rows = 1").orderBy(F.desc("cnt"), id_col)
+    return ranked.select(title_label("title", id_col).alias("label"), "cnt")
