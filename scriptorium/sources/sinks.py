@@ -58,17 +58,8 @@ def total_order(df: DataFrame, key: str = "key", value: str = "value") -> DataFr
     return df.orderBy(F.col(key).asc(), F.col(value).asc())
 
 
-SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_WRITABLE = "org.apache.hadoop.io.Text"
 
-# Hadoop output settings for a block-compressed SequenceFile with the default
-# (deflate) codec.
-BLOCK_COMPRESSION_CONF = {
-    "mapreduce.output.fileoutputformat.compress": "true",
-    "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.DefaultCodec",
-}
-
 
 def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
     """Write ``(key, value)`` text pairs as a block-compressed SequenceFile.
@@ -79,12 +70,12 @@ def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str =
     through the RDD API, since DataFrames have no SequenceFile writer.
     """
     pairs = df.select(_as_text(key).alias("k"), _as_text(value).alias("v")).rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsNewAPIHadoopFile(
+    pairs.saveAsHadoopFile(
         path,
-        SEQUENCE_FILE_FORMAT,
+        "org.apache.hadoop.mapred.SequenceFileOutputFormat",
         keyClass=TEXT_WRITABLE,
         valueClass=TEXT_WRITABLE,
-        conf=BLOCK_COMPRESSION_CONF,
+        compressionCodecClass="org.apache.hadoop.io.compress.DefaultCodec",
     )
 
 
