@@ -3,9 +3,10 @@
 Markup is stripped so that every block element starts a line. Elements that
 are never part of an article (menus, footers, forms, adverts, comments, ...)
 leave empty lines behind, and so does everything outside the page's article
-or main element if it has one. The text lengths of the lines, links not
-counted, are summed over a sliding window: where the sum surges the main text
-begins, where it dives to nothing it ends, and what lies between is kept.
+or main element if it has one. The text lengths of the lines are summed over a
+sliding window: where the sum surges the main text begins, where it dives to
+nothing it ends, and what lies between is kept. Links count only inside the
+page's article or main element, where all text is the article's.
 
 Rules: a NULL or empty page has an empty text. Character references are
 decoded, white space within a block becomes one space, blocks are joined by
@@ -66,7 +67,7 @@ def _surrounds(tag: str, attributes: str) -> bool:
 
 
 def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
-    """``(text, length without links)`` for each line of a page, and whether it marks its article."""
+    """``(text, length that counts)`` for each line of a page, and whether it marks its article."""
     marked = re.search(r"<(article|main)\b", html, re.IGNORECASE)
     container = marked[1].lower() if marked else ""
     lines: list[tuple[str, int]] = []
@@ -85,12 +86,14 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         if not skipped and (inside or not container) and match.start() > at:
             text = html[at:match.start()]
             parts.append(text)
-            plain += 0 if links else len(text)
+            plain += 0 if links and not container else len(text)
         at = match.end()
         tag = (match[3] or "").lower()
         closing = bool(match[2])
         if not tag:
             continue
+        if tag == "a":
+            links = 0 if closing or skipped else 1
         if skipped:
             skipped_depth += (tag == skipped) * (-1 if closing else 1)
             skipped = skipped if skipped_depth else ""
@@ -106,8 +109,7 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
             end_line()
             lines += [("", 0)] * WINDOW_LINES
             skipped, skipped_depth = tag, 1
-        if tag == "a":
-            links = 0 if closing else 1
+            links = 0 if tag == "a" else links
     return lines, bool(container)
 
 
