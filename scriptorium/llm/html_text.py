@@ -16,6 +16,7 @@ one line feed.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -44,6 +45,22 @@ BLOCKS = frozenset(
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# End tags may be left out: what ends where an element starts ...
+TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
+ENDED_BY_START = dict.fromkeys((BLOCKS | {"dialog"}) - TABLE_PARTS - {"body", "html", "option"}, ("p",)) | {
+    "li": ("li", "p"), "dd": ("dd", "dt", "p"), "dt": ("dd", "dt", "p"), "option": ("option",), "td": ("td", "th"),
+    "th": ("td", "th"), "tr": ("td", "th", "tr"),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ("td", "th", "tr", "tbody", "tfoot", "thead")),
+}
+
+# ... and the open elements that a tag doesn't reach out of.
+CELLS = ("table", "td", "th", "button")
+WALLS = dict.fromkeys(TABLE_PARTS, ("table",)) | dict.fromkeys(("table", "article", "main"), ()) | dict.fromkeys(
+    ("li", "dd", "dt"), (*CELLS, "ul", "ol", "menu", "dl"))
+
+# Elements that go on in a block that starts within them.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+
 # Words of a class or id that mark what surrounds an article.
 SURROUNDING_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|masthead|menu|"
@@ -66,14 +83,40 @@ def _surrounds(tag: str, attributes: str) -> bool:
     )
 
 
+class OpenElements:
+    """The block elements that are open at a place of a page, and those that ``start`` was told of besides."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def start(self, tag: str) -> None:
+        self.places[tag].append(len(self.names))
+        self.names.append(tag)
+
+    def end(self, tag: str, ended: tuple[str, ...], least: int) -> None:
+        """End the outermost of the innermost ``ended`` elements that ``tag`` reaches, from the place ``least`` on."""
+        places = self.places
+        found = [places[name][-1] for name in ended if places[name]]
+        if not found:
+            return
+        least = max([least, *(places[name][-1] for name in WALLS.get(tag, CELLS) if places[name])])
+        first = min((place for place in found if place >= least), default=len(self.names))
+        while len(self.names) > first:
+            places[self.names.pop()].pop()
+
+
 def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
     """``(text, length that counts)`` for each line of a page, and whether it marks its article."""
     marked = re.search(r"<(article|main)\b", html, re.IGNORECASE)
     container = marked[1].lower() if marked else ""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    plain = at = inside = links = skipped_depth = 0
-    skipped = ""
+    plain = at = links = 0
+    opened = OpenElements()
+    # Places of the open containers and of the element that is skipped.
+    inside: list[int] = []
+    skipped: int | None = None
 
     def end_line() -> None:
         nonlocal plain
@@ -83,7 +126,7 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         plain = 0
 
     for match in TAG.finditer(html + "<hr>"):
-        if not skipped and (inside or not container) and match.start() > at:
+        if skipped is None and (inside or not container) and match.start() > at:
             text = html[at:match.start()]
             parts.append(text)
             plain += 0 if links and not container else len(text)
@@ -93,23 +136,35 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         if not tag:
             continue
         if tag == "a":
-            links = 0 if closing or skipped else 1
-        if skipped:
-            skipped_depth += (tag == skipped) * (-1 if closing else 1)
-            skipped = skipped if skipped_depth else ""
+            links = 0 if closing or skipped is not None else 1
+        least = inside[-1] + 1 if inside else 0
+        if closing:
+            opened.end(tag, (tag,), least - (tag == container and least > 0))
+        elif tag in ENDED_BY_START:
+            goes_on = skipped is not None and opened.names[skipped] in FORMATTING
+            opened.end(tag, ENDED_BY_START[tag], skipped + 1 if goes_on else least)
+        if skipped is not None and len(opened.names) > skipped:
+            if not closing and tag not in VOID and (tag in BLOCKS or tag == opened.names[skipped]):
+                opened.start(tag)
             continue
+        skipped = None
         if tag in BLOCKS:
             end_line()
         elif tag == "br":
             parts.append(" ")
         if tag == container:
-            inside = max(0, inside + (-1 if closing else 1))
+            if not closing:
+                inside.append(len(opened.names))
+            elif inside:
+                inside.pop()
             lines += [("", 0)] * WINDOW_LINES
         elif not closing and tag not in VOID and tag not in ("html", "body") and _surrounds(tag, match[4]):
             end_line()
             lines += [("", 0)] * WINDOW_LINES
-            skipped, skipped_depth = tag, 1
+            skipped = len(opened.names)
             links = 0 if tag == "a" else links
+        if not closing and tag not in VOID and (tag in BLOCKS or skipped is not None):
+            opened.start(tag)
     return lines, bool(container)
 
 
