@@ -108,8 +108,7 @@ class OpenElements:
 
 def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
     """``(text, length that counts)`` for each line of a page, and whether it marks its article."""
-    marked = re.search(r"<(article|main)\b", html, re.IGNORECASE)
-    container = marked[1].lower() if marked else ""
+    container = ""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     plain = at = links = 0
@@ -152,6 +151,10 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
             end_line()
         elif tag == "br":
             parts.append(" ")
+        if not container and not closing and tag in ("article", "main"):
+            # What came before surrounds the article.
+            container = tag
+            lines.clear()
         if tag == container:
             if not closing:
                 inside.append(len(opened.names))
