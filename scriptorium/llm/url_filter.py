@@ -6,8 +6,10 @@ many different characters have followed the context (Witten-Bell). An address
 is judged by the difference of its log-likelihoods per character, against a
 threshold calibrated on labelled addresses that the models have not seen.
 
-Characters fall into a fixed set of classes and contexts have a fixed length,
-so the models have a fixed size however many addresses they are counted from.
+The models are one table with a row for every context seen and for every
+character seen after it, so they grow with the addresses they are counted
+from. Characters are those of the address in lower case, of any script.
+Addresses are scored by joining their characters and contexts to the table.
 
 Rules: an address that is NULL or has no ``://`` has an empty host and path;
 it fits no rule and is scored as it is. Without labelled addresses of both
@@ -18,33 +20,33 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.llm.runtime import prepare
+from scriptorium.llm.runtime import prepare, saved
 
-# Characters before the one predicted.
-ORDER = 3
+# Most characters before the one predicted.
+ORDER = 6
 
-# Character classes: 0 ends an address, 1 is any other character, 2 a digit,
-# then letters and signs.
-CLASSES = "abcdefghijklmnopqrstuvwxyz./-_:?&=%#~+"
-SIZE = len(CLASSES) + 3
+# Stands before and after an address.
+EDGE = "\0"
+
+# Characters there can be; each is as likely before anything is seen.
+CHARACTERS = 0x110000
+
+# Rows in a batch that a Python worker returns.
+BATCH_ROWS = 65_536
 
 # One labelled address in this many is kept for calibration.
 HELD_OUT = 5
 
 # Bins between the lowest and highest score for calibration.
-BINS = 400
-SCORE_RANGE = 4.0
-
-_lookup = np.ones(256, np.int64)
-_lookup[list(b"0123456789")] = 2
-_lookup[list(CLASSES.encode())] = np.arange(3, SIZE)
+BINS = 1600
+SCORE_RANGE = 16.0
 
 
 @dataclass(frozen=True)
@@ -78,46 +80,85 @@ def apply_rules(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
     return located.withColumns({"rule": rule, "rule_verdict": verdict})
 
 
-def grams(url: str | None) -> np.ndarray:
-    """The number of each character with its context, the end included."""
-    codes = _lookup[np.frombuffer((url or "").lower().encode("utf-8"), np.uint8)]
-    codes = np.concatenate([np.zeros(ORDER, np.int64), codes, [0]])
-    total = np.zeros(len(codes) - ORDER, np.int64)
-    for shift in range(ORDER + 1):
-        total = total * SIZE + codes[shift:len(codes) - ORDER + shift]
-    return total
+def _address(url: str) -> Column:
+    return F.lower(F.coalesce(F.col(url), F.lit("")))
 
 
-def smoothed(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of every character after every context of ``ORDER`` characters."""
-    probability = np.full(SIZE, 1 / SIZE)
-    for order in range(ORDER + 1):
-        own = counts.reshape(SIZE ** (ORDER - order), SIZE**order, SIZE).sum(axis=0)
-        total, kinds = own.sum(axis=-1, keepdims=True), (own > 0).sum(axis=-1, keepdims=True)
-        # The shorter context leaves out the first character.
-        shorter = np.tile(probability.reshape(-1, SIZE), (SIZE if order else 1, 1))
-        weight = np.maximum(kinds, 1)
-        probability = (own + weight * shorter) / (total + weight)
-    return np.log(probability).ravel()
+def windows(addresses: DataFrame) -> DataFrame:
+    """From a key and an address, the key and ``window`` for every character, the end included: it and ``ORDER`` before it."""
+    prepare(addresses.sparkSession)
+    key = addresses.schema[0]
 
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            padded = ((k, EDGE * ORDER + address + EDGE) for k, address in rows)
+            for part in batched(((k, text[i:i + ORDER + 1]) for k, text in padded for i in range(len(text) - ORDER)), BATCH_ROWS):
+                keys, texts = zip(*part)
+                yield pa.RecordBatch.from_arrays([pa.array(keys, batch.schema.field(0).type), pa.array(texts, pa.string())],
+                                                 names=[key.name, "window"])
 
-@dataclass(frozen=True)
-class UrlModel:
-    """Log-likelihood ratio per context and character, and the least score that is accepted."""
+    return addresses.mapInArrow(slide, f"`{key.name}` {key.dataType.simpleString()}, window string")
 
-    ratio: np.ndarray
-    threshold: float
 
-    def score(self, url: str | None) -> float:
-        return float(self.ratio[grams(url)].mean())
+def count_contexts(labelled: DataFrame) -> DataFrame:
+    """The models of all addresses ``url`` with their label ``accepted``.
 
+    Row ``2 * n`` in ``step`` has a context ``text`` of n characters and the
+    share of its probability that each model leaves to the shorter context;
+    row ``2 * n + 1`` has a context with the character after it, and what the
+    context itself adds to that character's probability.
+    """
+    seen = windows(labelled.select("accepted", _address("url"))).groupBy("window").agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    labels = ("accepted", "rejected")
+    lengths = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1)))
+    counted = seen.withColumn("length", lengths).groupBy(
+        F.expr(f"substring(window, {ORDER + 2} - length, length)").alias("text")).agg(*(F.sum(x).alias(x) for x in labels))
+    # A context has at most as many rows as there are characters.
+    contexts = counted.groupBy(F.expr("left(text, length(text) - 1)").alias("context")).agg(
+        F.collect_list(F.struct("text", *labels)).alias("followers"), *(F.sum(x).alias(x) for x in labels),
+        *(F.greatest(F.count_if(F.col(x) > 0), F.lit(1)).alias(f"{x}_kinds") for x in labels))
+    total = {x: F.col(x) + F.col(f"{x}_kinds") for x in labels}
+    step = (2 * F.length("context")).cast("int")
+    whole = F.struct(F.col("context").alias("text"), step.alias("step"), *((F.col(f"{x}_kinds") / total[x]).alias(x) for x in labels))
+    each = F.transform("followers", lambda f: F.struct(
+        f["text"].alias("text"), (step + 1).alias("step"), *((f[x] / total[x]).alias(x) for x in labels)))
+    return contexts.select(F.inline(F.concat(F.array(whole), each)))
+
+
+def probabilities(table: DataFrame, seen: DataFrame) -> DataFrame:
+    """The probability of the last character of each distinct ``window`` in both models, ``accepted`` and ``rejected``."""
+    # Short rows, as there are many: a context is the end of the window without its last character.
+    wanted = seen.select("window").distinct().select(
+        "window", F.explode(F.sequence(F.lit(0), F.lit(2 * ORDER + 1))).alias("step")).select(
+        "window", "step", F.expr(f"substring(window, {ORDER + 1} - step div 2, step div 2 + step % 2)").alias("text"))
+    # From the shortest context to the longest, its own row before the character's.
+    steps = wanted.join(table, ["text", "step"]).groupBy("window").agg(
+        F.sort_array(F.collect_list(F.struct("step", "accepted", "rejected"))).alias("steps"))
+    start = F.lit(1 / CHARACTERS)
+    both = F.aggregate("steps", F.struct(start.alias("accepted"), start.alias("rejected")), lambda p, step: F.struct(*(
+        F.when(step["step"] % 2 == 0, p[x] * step[x]).otherwise(p[x] + step[x]).alias(x) for x in ("accepted", "rejected"))))
+    return steps.select("window", both.alias("both")).select("window", "both.*")
 
-def score_column(model: UrlModel, url: Column) -> Column:
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        return urls.map(model.score, na_action=None).astype("float64")
 
-    return score(url)
+@dataclass(frozen=True)
+class UrlModel:
+    """The table of both models, and the least score that is accepted."""
+
+    table: DataFrame
+    threshold: float
+
+    def score(self, pages: DataFrame, url: str = "url") -> DataFrame:
+        """``pages`` with ``score``, the mean log-likelihood ratio of the characters of each address."""
+        address = _address(url)
+        # Addresses can be long and have a row for each character, so a digest stands for them.
+        key = F.unhex(F.md5(address))
+        seen = windows(pages.select(key.alias("_address"), address).distinct())
+        ratio = probabilities(self.table, seen).select("window", (F.ln("accepted") - F.ln("rejected")).alias("ratio"))
+        scores = seen.join(ratio, "window").groupBy("_address").agg(F.avg("ratio").alias("_score"))
+        scored = pages.withColumn("_address", key).join(scores, "_address", "left")
+        return scored.withColumn("score", F.coalesce("_score", F.lit(0.0))).drop("_address", "_score")
 
 
 def _threshold(scores: DataFrame) -> float:
@@ -138,31 +179,13 @@ def _threshold(scores: DataFrame) -> float:
 
 def fit(labelled: DataFrame, url: str = "url", accepted: str = "accepted") -> UrlModel:
     """Estimate both models on all ``labelled`` addresses but those held out for the threshold."""
-    prepare(labelled.sparkSession)
     rows = labelled.select(F.col(url).alias("url"), F.col(accepted).cast("boolean").alias("accepted")).where(
         "accepted IS NOT NULL").withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            urls, labels = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)
-            for label in np.unique(labels):
-                own = [grams(u) for u, x in zip(urls, labels) if x == label]
-                gram, n = np.unique(np.concatenate(own), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), label), pa.bool_()), pa.array(gram), pa.array(n)],
-                                                 names=["accepted", "gram", "n"])
-
-    counted = rows.where("NOT held_out").select("url", "accepted").mapInArrow(
-        count, "accepted boolean, gram bigint, n bigint").groupBy("accepted", "gram").agg(F.sum("n").alias("n"))
-    # At most two rows for each context and character, whatever the corpus holds.
-    counts = np.zeros((2, SIZE ** (ORDER + 1)))
-    table = counted.toArrow()
-    columns = [table.column(c).to_numpy() for c in ("accepted", "gram", "n")]
-    counts[columns[0].astype(int), columns[1]] = columns[2]
-    if not counts.any(axis=1).all():
-        return UrlModel(np.zeros(counts.shape[1], np.float32), -np.inf)
-    ratio = (smoothed(counts[1]) - smoothed(counts[0])).astype(np.float32)
-    scored = rows.where("held_out").select("accepted", score_column(UrlModel(ratio, 0.0), F.col("url")).alias("score"))
-    return UrlModel(ratio, _threshold(scored))
+    learned = rows.where("NOT held_out")
+    if learned.select("accepted").distinct().count() < 2:
+        return UrlModel(count_contexts(learned.limit(0)), -np.inf)
+    table = saved(count_contexts(learned), "url-model")
+    return UrlModel(table, _threshold(UrlModel(table, 0.0).score(rows.where("held_out"))))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel, url: str = "url") -> DataFrame:
@@ -170,7 +193,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel, url: str =
 
     The verdict is the rule's where one fits, otherwise the models'.
     """
-    prepare(pages.sparkSession)
-    scored = apply_rules(pages, rules, url).withColumn("score", score_column(model, F.col(url)))
+    scored = model.score(apply_rules(pages, rules, url), url)
     by_model = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
     return scored.withColumn("verdict", F.coalesce("rule_verdict", by_model)).drop("rule_verdict")

@@ -26,11 +26,31 @@ def test_rules(spark):
     assert [(r.url, r.host, r.path, r.rule, r.rule_verdict) for r in rows] == CASES
 
 
-def test_smoothed_models_are_distributions():
-    rng = np.random.default_rng(2)
-    counts = np.zeros(url_filter.SIZE ** (url_filter.ORDER + 1))
-    counts[rng.integers(0, len(counts), 5000)] = rng.integers(1, 9, 5000)
-    assert np.allclose(np.exp(url_filter.smoothed(counts)).reshape(-1, url_filter.SIZE).sum(axis=1), 1)
+def test_smoothed_models_are_distributions(spark):
+    rng = random.Random(2)
+    # Made-up addresses of few letters, so that contexts of all lengths repeat.
+    labelled = [("".join(rng.choices("abя新", k=rng.randint(0, 30))), rng.random() < 0.7) for _ in range(300)]
+    table = url_filter.count_contexts(spark.createDataFrame(labelled, "url string, accepted boolean")).cache()
+    contexts = ["abяabя", "新新新新新a", "zzzzza", "zzzzzz", url_filter.EDGE * url_filter.ORDER]
+    seen = "abя新" + url_filter.EDGE
+    asked = spark.createDataFrame([(c + x,) for c in contexts for x in seen + "?"], "window string")
+    found = {r.window: np.array([r.accepted, r.rejected]) for r in url_filter.probabilities(table, asked).collect()}
+    for c in contexts:
+        unseen = (url_filter.CHARACTERS - len(seen)) * found[c + "?"]
+        assert np.allclose(sum(found[c + x] for x in seen) + unseen, 1)
+
+
+def test_letters_of_any_script_and_long_contexts_count(spark):
+    # Made-up addresses that differ only in Cyrillic or Chinese letters, or in what follows a letter five
+    # characters later.
+    pairs = [("новости", "казино"), ("新闻", "赌场"), ("a1234x", "a1234y"), ("b1234y", "b1234x")]
+    labelled = [(f"http://{word}.example/{i}", good) for i in range(60) for pair in pairs for word, good in zip(pair, (True, False))]
+    model = url_filter.fit(spark.createDataFrame(labelled, "url string, accepted boolean"))
+    fresh = spark.createDataFrame([(f"http://{w}.example/77",) for pair in pairs for w in pair], "url string")
+    verdicts = {r.url.split("/")[2][:-8]: r.verdict for r in url_filter.judge_urls(fresh, [], model).collect()}
+    assert verdicts == {w: v for pair in pairs for w, v in zip(pair, ("allow", "block"))}
+    contexts = {r.text for r in model.table.where("step % 2 = 0").collect()}
+    assert {"", "овости", "/新闻.ex", "/a1234"} <= contexts
 
 
 def test_models_tell_unseen_addresses_apart(spark):
@@ -43,10 +63,11 @@ def test_models_tell_unseen_addresses_apart(spark):
     labelled = spark.createDataFrame([(address(i % 3 > 0), i % 3 > 0) for i in range(1500)], "url string, accepted boolean")
     model = url_filter.fit(labelled)
     fresh = [(address(i % 2), i % 2) for i in range(400)]
-    assert sum((model.score(u) >= model.threshold) == bool(kind) for u, kind in fresh) >= 0.97 * len(fresh)
+    scores = {r.url: r.score for r in model.score(spark.createDataFrame(fresh, "url string, kind int")).collect()}
+    assert sum((scores[u] >= model.threshold) == bool(kind) for u, kind in fresh) >= 0.97 * len(fresh)
     pages = spark.createDataFrame([(u,) for u, _ in fresh] + [(None,), ("http://a.net/",)], "url string")
     rows = {r.url: r for r in url_filter.judge_urls(pages, RULES, model).collect()}
-    assert all((rows[u].verdict == "allow") == (model.score(u) >= model.threshold) for u, _ in fresh)
+    assert all((rows[u].verdict == "allow") == (scores[u] >= model.threshold) for u, _ in fresh)
     assert rows["http://a.net/"].verdict == "block" and rows[None].verdict in ("allow", "block")
 
 
