@@ -17,9 +17,6 @@ from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
 from scriptorium.operators import graph, index, joins, ranking, search, sketches, tally, text, validation
 from scriptorium.plans import compositions
-from scriptorium.plans.jobs import export_documents
-from scriptorium.session import fresh_folder
-from scriptorium.sources.search_server import DryRunTransport
 from scriptorium.sources.tables import Corpus
 
 DEFAULT_NEEDLE = "the"
@@ -287,18 +284,9 @@ def export_retry_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Send every paper row to the search index and count ok and failed replies.
-
-    No server is contacted here: the requests go to a dry-run transport that
-    checks each address and JSON body and answers as a healthy server would.
-    The replies are written once as a reply log under the checkpoint folder
-    and the statistics are read from that log.
-    """
-    prefix = base_url(DEFAULT_HOST)
-    log = f"{fresh_folder(spark, 'export_index')}/replies"
-    papers = _papers(spark, folder, "paper_id", "body")
-    export_documents(papers, log, lambda: DryRunTransport(prefix), prefix)
-    return exp.index_stats(spark.read.parquet(log))
+    """The number of index requests for all paper rows and the total size of their bodies, to plan an export."""
+    return index_requests(spark, folder).agg(
+        F.count("url").alias("requests"), F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("body_bytes"))
 
 
 # Input checks ---------------------------------------------------------------------------------------------------------

@@ -92,14 +92,16 @@ def test_concurrent_sending_gives_one_reply_per_document(spark):
     assert all(r["ok"] for r in replies)
 
 
-def test_export_report_sends_every_row_once(spark, data_root):
+def test_export_report_has_a_request_for_every_row(spark, data_root):
     from scriptorium.plans import reports
     from scriptorium.sources.tables import Corpus
 
     folder = str(data_root / "sf0.001")
     rows = Corpus(spark, folder).table("papers").count()
-    # The dry-run transport accepts every well-formed request, so all rows succeed.
-    assert reports.export_index(spark, folder).collect()[0].asDict() == {"success_docs": rows, "error_docs": 0}
+    bodies = [r.body for r in reports.index_requests(spark, folder).collect()]
+    assert all(list(json.loads(body)) == ["body"] for body in bodies) and len(bodies) == rows
+    size = sum(len(body.encode()) for body in bodies)
+    assert reports.export_index(spark, folder).collect()[0].asDict() == {"requests": rows, "body_bytes": size}
 
 
 def test_http_transport_reopens_a_closed_keepalive_connection(monkeypatch):
