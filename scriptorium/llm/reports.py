@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import byte_bpe, exact_dedup, html_text, neighbours, packing, quality, simhash, url_filter, warc
+from scriptorium.llm import (byte_bpe, exact_dedup, exact_search, fill_in_middle, html_text, neighbours, packing, quality,
+                             ranked_search, simhash, url_filter, warc)
 from scriptorium.session import fresh_folder
 
 # Least score of a document that is good enough to keep.
@@ -117,3 +118,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id that stays for its text, and the text's digest."""
     docs = _documents(spark, folder).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     return exact_dedup.duplicate_groups(docs, carry=("text_sha256",))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the output and of the text put back."""
+    arranged = fill_in_middle.restore(fill_in_middle.rearrange(_documents(spark, folder)))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def documents_by_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most relevant to every benchmark item, to find items that leaked into the corpus."""
+    index, documents = ranked_search.build_index(_documents(spark, folder))
+    return ranked_search.search(index, documents, read(spark, folder, "benchmark", "item_id bigint, text string"), k=10)
+
+
+def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every vector whose id is divisible by 50, on a grid of 1/256."""
+    vectors = exact_search.scaled_to_integers(read(spark, folder, "embeddings", "vec_id bigint, embedding array<float>"), 256)
+    return exact_search.top_k(vectors.where("id % 50 = 0"), vectors, k=5)
