@@ -64,10 +64,14 @@ def trigrams(docs: DataFrame, text: str = "body", keep: list[str] | None = None)
     zipped, so the split runs once per line.
     """
     keep = list(keep or [])
+    return _token_runs(docs, text, keep).select(*keep, F.concat_ws(" ", "_z.a", "_z.b", "_z.c").alias("trigram"))
+
+
+def _token_runs(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """``keep..., _z``: every three consecutive tokens of a line as a struct (a, b, c)."""
     lines = docs.select(*keep, F.explode(split_lines(text)).alias("_line"))
     toks = lines.select(*keep, tokens("_line").alias("_t")).where(F.size("_t") >= 3)
-    runs = toks.select(*keep, F.explode(trigram_structs("_t")).alias("_z")).where(F.col("_z.c").isNotNull())
-    return runs.select(*keep, F.concat_ws(" ", "_z.a", "_z.b", "_z.c").alias("trigram"))
+    return toks.select(*keep, F.explode(trigram_structs("_t")).alias("_z")).where(F.col("_z.c").isNotNull())
 
 
 def count_by(df: DataFrame, *keys: str, out: str = "cnt") -> DataFrame:
@@ -105,3 +109,19 @@ def term_frequencies(docs: DataFrame, id_col: str = "paper_id", text: str = "bod
 def document_frequency(docs: DataFrame, text: str = "body") -> DataFrame:
     """``(word, records)``: the number of input rows whose text holds the word."""
     return count_by(document_terms(docs, text), "word", out="records")
+
+
+def next_words(docs: DataFrame, text: str = "body") -> DataFrame:
+    """``(token1, token2, next_token, cnt, probability)``: the likeliest token after every two tokens in a row.
+
+    Case is kept and line ends are not crossed, as in :func:`trigrams`. Of
+    equally frequent followers the first in byte order is taken.
+    ``probability`` is the follower's share of all that follow the two. Both
+    aggregations combine rows before they shuffle them, so neither a frequent
+    trigram nor a context with very many followers gathers in one task.
+    """
+    followers = count_by(_token_runs(docs, text, []).select("_z.*"), "a", "b", "c")
+    likeliest = F.min(F.struct((-F.col("cnt")).alias("minus"), "c")).alias("best")
+    return followers.groupBy("a", "b").agg(likeliest, F.sum("cnt").alias("all")).select(
+        F.col("a").alias("token1"), F.col("b").alias("token2"), F.col("best.c").alias("next_token"),
+        (-F.col("best.minus")).alias("cnt"), (-F.col("best.minus") / F.col("all")).alias("probability"))

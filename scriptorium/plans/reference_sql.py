@@ -202,6 +202,42 @@ FROM papers GROUP BY paper_id HAVING count(DISTINCT (source_file, line_no)) > 1"
 TITLE_SEARCH_SQL = _CITES + f"""SELECT t.paper_id, t.title, coalesce(k.cnt, 0)::BIGINT AS cnt
 FROM titles t LEFT JOIN known k ON k.cited_id = t.paper_id WHERE contains(t.title, '{_NEEDLE}')"""
 
+RELATED_PAPERS_SQL = """WITH refs AS (SELECT DISTINCT citing_id, cited_id FROM citations WHERE cited_id IS NOT NULL),
+shared AS (SELECT a.cited_id, b.cited_id AS related_id, count(*)::BIGINT AS shared
+           FROM refs a JOIN refs b ON a.citing_id = b.citing_id AND a.cited_id <> b.cited_id GROUP BY ALL)
+SELECT cited_id, related_id, shared FROM shared
+QUALIFY row_number() OVER (PARTITION BY cited_id ORDER BY shared DESC, related_id) <= 10"""
+
+NEXT_WORDS_SQL = _LINES + f""",
+line_toks AS (SELECT regexp_extract_all(line, '{TOKEN_RE}') AS t FROM lines),
+runs AS (SELECT unnest(t) AS token1, unnest(t[2:]) AS token2, unnest(t[3:]) AS next_token FROM line_toks),
+counts AS (SELECT token1, token2, next_token, count(*)::BIGINT AS cnt FROM runs WHERE next_token IS NOT NULL GROUP BY ALL)
+SELECT token1, token2, next_token, cnt, cnt / sum(cnt) OVER (PARTITION BY token1, token2) AS probability FROM counts
+QUALIFY row_number() OVER (PARTITION BY token1, token2 ORDER BY cnt DESC, next_token) = 1"""
+
+# Documents without their copies, and the words of each.
+_DOCUMENT_WORDS = f"""WITH docs AS (SELECT source_file, line_no, any_value(paper_id) AS paper_id,
+                     coalesce(any_value(body), '') AS body FROM papers GROUP BY source_file, line_no),
+toks AS (SELECT source_file, line_no, paper_id, unnest(regexp_extract_all(body, '{TOKEN_RE}')) AS t FROM docs),
+counts AS (SELECT source_file, line_no, paper_id, {_LOWER} AS word, count(*)::BIGINT AS cnt FROM toks GROUP BY ALL),
+holders AS (SELECT word, count(*) AS n FROM counts GROUP BY word)
+"""
+
+PAPER_KEYWORDS_SQL = _DOCUMENT_WORDS + """SELECT source_file, line_no, paper_id, word, cnt,
+       round(cnt * ln((SELECT count(*) FROM docs) / n), 6) AS score
+FROM counts JOIN holders USING (word)
+QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY score DESC, word) <= 10"""
+
+RANKED_SEARCH_SQL = _DOCUMENT_WORDS + """, corpus AS (
+  SELECT count(*) AS d, (SELECT sum(cnt) FROM counts) / count(*) AS a FROM docs),
+lengths AS (SELECT source_file, line_no, sum(cnt) AS l FROM counts GROUP BY ALL)
+SELECT source_file, line_no, any_value(paper_id) AS paper_id,
+       round(sum(ln(1 + (d - n + 0.5::DOUBLE) / (n + 0.5::DOUBLE)) * 2.2::DOUBLE * cnt
+                 / (cnt + 1.2::DOUBLE * (0.25::DOUBLE + 0.75::DOUBLE * l / a))), 6) AS score
+FROM counts JOIN holders USING (word) JOIN lengths USING (source_file, line_no), corpus
+WHERE word IN ('than', 'there', '2020')
+GROUP BY source_file, line_no ORDER BY score DESC, source_file, line_no LIMIT 10"""
+
 # Report name -> statement of its answer. Streams and incremental jobs end at
 # the same answer as the batch report they keep current.
 BY_REPORT = {
@@ -247,6 +283,10 @@ BY_REPORT = {
     "title_variants": TITLE_VARIANTS_SQL,
     "paper_revisions": PAPER_REVISIONS_SQL,
     "title_search": TITLE_SEARCH_SQL,
+    "related_papers": RELATED_PAPERS_SQL,
+    "next_words": NEXT_WORDS_SQL,
+    "paper_keywords": PAPER_KEYWORDS_SQL,
+    "ranked_search": RANKED_SEARCH_SQL,
     "word_count_stream": WORD_COUNT_SQL,
     "word_count_incremental": WORD_COUNT_SQL,
     "trigram_count_stream": TRIGRAM_COUNTS_SQL,

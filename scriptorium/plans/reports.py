@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from scriptorium.functions.export import base_url
 from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
-from scriptorium.operators import graph, index, joins, ranking, search, sketches, tally, text, validation
+from scriptorium.operators import (cocitation, graph, index, joins, lineage, ranking, relevance, search, sketches, tally,
+                                   text, validation)
 from scriptorium.plans import compositions
 from scriptorium.sources.tables import Corpus
 
 DEFAULT_NEEDLE = "the"
 DEFAULT_N = 10
 DEFAULT_HOST = "search.invalid"
+DEFAULT_QUERY = "than there 2020"
 
 
 def _papers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -92,6 +94,17 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.inverted_index(_papers(spark, folder, "paper_id", "body"))
 
 
+def next_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest token after every two tokens in a row, with its probability."""
+    return text.next_words(_papers(spark, folder, "body"))
+
+
+def paper_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most characteristic words of every paper record."""
+    return relevance.keywords(_papers(spark, folder, "source_file", "line_no", "paper_id", "body"), DEFAULT_N,
+                              keep=["paper_id"])
+
+
 def approx_unique_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size, in bounded memory."""
     words = text.tokenize(_papers(spark, folder, "body"))
@@ -138,6 +151,12 @@ def needle_top_documents(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_documents(docs, DEFAULT_NEEDLE, DEFAULT_N)
 
 
+def ranked_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, n: int = DEFAULT_N) -> DataFrame:
+    """The paper records most relevant to the words of a query."""
+    docs = _papers(spark, folder, "source_file", "line_no", "paper_id", "body")
+    return relevance.ranked_search(docs, query, n, keep=["paper_id"])
+
+
 def title_search(spark: SparkSession, folder: str) -> DataFrame:
     """Titles containing the needle, with their papers' citation counts."""
     corpus = Corpus(spark, folder)
@@ -249,6 +268,22 @@ def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank(Corpus(spark, folder).citations())
 
 
+def related_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten papers most often cited together with each cited paper."""
+    return cocitation.related_papers(Corpus(spark, folder).citations(), DEFAULT_N)
+
+
+def citation_lineage(spark: SparkSession, folder: str, paper: int | None = None) -> DataFrame:
+    """Every paper that builds on ``paper`` (the most cited one by default), and over how many citations."""
+    edges = Corpus(spark, folder).citations()
+    if paper is None:
+        most_cited = cit.top_cited(edges, 1).first()
+        if most_cited is None:
+            return spark.createDataFrame([], "paper_id bigint, hops int")
+        paper = most_cited["cited_id"]
+    return lineage.citation_lineage(edges, paper)
+
+
 def approx_distinct_cited(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct cited papers, in bounded memory."""
     return sketches.approx_distinct(Corpus(spark, folder).citations(), "cited_id", "cited_papers_estimate")
