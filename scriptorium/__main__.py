@@ -16,9 +16,14 @@ from scriptorium.functions.export import base_url
 from scriptorium.plans import jobs, reports
 from scriptorium.plans.reports import DEFAULT_NEEDLE
 from scriptorium.session import build_session
-from scriptorium.sources.search_server import DryRunTransport, HttpTransport
+from scriptorium.sources.search_server import HttpTransport
 from scriptorium.sources.tables import read_papers
-from scriptorium.streaming import incremental, streams
+from scriptorium.streaming import history, incremental, streams
+
+
+# Jobs that read text files as well as Parquet tables.
+TEXT_FILE_JOBS = ("word-count", "citation-count", "top-trigrams", "inverted-index", "postings", "text-search", "search-docs",
+                  "top-n", "join-titles", "sort-pairs", "export-index")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,12 +52,19 @@ def _parser() -> argparse.ArgumentParser:
     job("parse-counts", "typed counts of count-file lines, malformed lines quarantined", "tally_files", "output",
         "quarantine")
     job("join-titles", "title[id]<TAB>count lines", "titles", "counts", "output")
+    job("cited-titles", "text files of citations and titles to the most cited titles", "citations", "titles", "output") \
+        .add_argument("--n", type=int, default=10)
+    job("postings", "one word and paper id per row, in sorted Parquet shards", "papers", "output") \
+        .add_argument("--shards", type=int, default=10)
     job("sort-pairs", "titles as a sorted block-compressed SequenceFile", "titles", "output")
     export = job("export-index", "PUT every paper to a search server; write the reply log", "papers", "reply_log")
     export.add_argument("--host", default="localhost")
-    export.add_argument("--dry-run", action="store_true", help="validate requests without sending them")
+    export.add_argument("--dry-run", action="store_true", help="write the requests to REPLY_LOG instead of sending them")
+    export.add_argument("--set-aside", default=None, help="where lines without an id go (with --text-files)")
     export.add_argument("--resume-from", default=None, help="earlier reply log: send only papers without an ok reply")
     export.add_argument("--concurrency", type=int, default=4, help="requests in flight per task")
+    for name in TEXT_FILE_JOBS:
+        sub.choices[name].add_argument("--text-files", action="store_true", help="the input is text files, not Parquet tables")
     for name, what in (("word-count-stream", "running word counts"), ("trigram-count-stream", "running trigram counts"),
                        ("citation-count-stream", "running citation counts"),
                        ("index-stats-stream", "running export reply counts")):
@@ -68,13 +80,16 @@ def _parser() -> argparse.ArgumentParser:
         daily = job(name, f"merge each loaded_at day into a stored {table}", "papers", "store")
         daily.add_argument("--before", required=True, type=date.fromisoformat,
                            help="first UTC day that is left out, such as the day still being loaded")
+    daily = job("citation-history", "merge each day's citation text files into a stored history", "citations", "store")
+    daily.add_argument("--before", required=True, type=date.fromisoformat,
+                       help="first UTC day that is left out, such as the day still being loaded")
     return p
 
 
 def report_function(name: str):
     """The report called ``name``: a batch report, or a stream or daily store run to completion."""
     for candidate in (f"{name}_report", name):
-        for module in (streams, incremental, reports):
+        for module in (streams, incremental, history, reports):
             fn = getattr(module, candidate, None)
             if callable(fn) and not candidate.startswith("_"):
                 return fn
@@ -87,30 +102,36 @@ def main(argv: list[str] | None = None) -> int:
     result: object = None
     j = args.job
     if j == "word-count":
-        result = jobs.word_count_job(spark, args.papers, args.output, args.shards)
+        result = jobs.word_count_job(spark, args.papers, args.output, args.shards, args.text_files)
     elif j == "citation-count":
-        jobs.citation_count_job(spark, args.citations, args.output)
+        jobs.citation_count_job(spark, args.citations, args.output, args.text_files)
     elif j == "top-trigrams":
-        result = jobs.top_trigrams_job(spark, args.papers, args.output, args.n)
+        result = jobs.top_trigrams_job(spark, args.papers, args.output, args.n, args.text_files)
     elif j == "inverted-index":
-        jobs.inverted_index_job(spark, args.papers, args.output, args.shards)
+        jobs.inverted_index_job(spark, args.papers, args.output, args.shards, args.text_files)
+    elif j == "postings":
+        jobs.postings_job(spark, args.papers, args.output, args.shards, args.text_files)
     elif j == "text-search":
-        result = jobs.text_search_job(spark, args.papers, args.output, args.needle)
+        result = jobs.text_search_job(spark, args.papers, args.output, args.needle, args.text_files)
     elif j == "search-docs":
-        result = jobs.search_docs_job(spark, args.papers, args.output, args.needle)
+        result = jobs.search_docs_job(spark, args.papers, args.output, args.needle, args.text_files)
     elif j == "top-n":
-        jobs.top_n_job(spark, args.tally_files, args.output, int(args.n), args.quarantine)
+        jobs.top_n_job(spark, args.tally_files, args.output, int(args.n), args.quarantine, args.text_files)
     elif j == "parse-counts":
         result = jobs.parse_counts_job(spark, args.tally_files, args.output, args.quarantine)
     elif j == "join-titles":
-        jobs.join_titles_job(spark, args.titles, args.counts, args.output)
+        jobs.join_titles_job(spark, args.titles, args.counts, args.output, args.text_files)
+    elif j == "cited-titles":
+        result = {"titled": jobs.cited_titles_job(spark, args.citations, args.titles, args.output, args.n).count()}
     elif j == "sort-pairs":
-        jobs.sort_pairs_job(spark, args.titles, args.output)
+        jobs.sort_pairs_job(spark, args.titles, args.output, args.text_files)
     elif j == "export-index":
         prefix = base_url(args.host)
-        factory = (lambda: DryRunTransport(prefix)) if args.dry_run else HttpTransport
-        result = jobs.export_index_job(spark, args.papers, args.reply_log, factory, prefix, args.resume_from,
-                                       args.concurrency)
+        if args.dry_run:
+            result = jobs.write_requests_job(spark, args.papers, args.reply_log, prefix, args.set_aside, args.text_files)
+        else:
+            result = jobs.export_index_job(spark, args.papers, args.reply_log, HttpTransport, prefix, args.resume_from,
+                                           args.concurrency, args.set_aside, args.text_files)
     elif j.endswith("-stream") and j != "text-search-stream":
         start = {"word-count-stream": streams.word_count_stream, "trigram-count-stream": streams.trigram_count_stream,
                  "citation-count-stream": streams.citation_count_stream,
@@ -131,6 +152,9 @@ def main(argv: list[str] | None = None) -> int:
     elif j in ("word-count-daily", "inverted-index-daily"):
         make = incremental.word_count_store if j == "word-count-daily" else incremental.inverted_index_store
         result = [d.isoformat() for d in make(spark, args.store).run(read_papers(spark, args.papers), before=args.before)]
+    elif j == "citation-history":
+        store = history.CitationHistory(spark, args.store)
+        result = [d.isoformat() for d in store.merge(history.citation_file_lines(spark, args.citations), args.before)]
     print(json.dumps({"job": j, "result": result}))
     return 0
 

@@ -20,13 +20,18 @@ def base_url(host: str = DEFAULT_HOST) -> str:
 def document_url(prefix: str, doc_id: Column | str, encode: bool = False) -> Column:
     """Address of one document: the prefix followed by its id as text.
 
-    Numeric ids need no escaping. Text ids are percent-encoded with
-    ``encode=True`` (a space becomes ``%20``, a slash ``%2F``).
+    Numeric ids need no escaping. With ``encode=True`` every UTF-8 byte of a
+    text id other than ASCII letters, digits and ``-._~`` is percent-encoded
+    (a space becomes ``%20``, a slash ``%2F``), so different ids have
+    different addresses.
     """
     col = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     id_text = col.cast("string")
     if encode:
-        id_text = F.replace(F.url_encode(id_text), F.lit("+"), F.lit("%20"))
+        id_text = F.url_encode(id_text)
+        # Form encoding, which url_encode applies, differs in three characters.
+        for form, address in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+            id_text = F.replace(id_text, F.lit(form), F.lit(address))
     return F.concat(F.lit(prefix), id_text)
 
 

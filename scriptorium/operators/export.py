@@ -18,21 +18,49 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scriptorium.functions.export import base_url as default_base_url
 from scriptorium.functions.export import document_url, json_body, reply_ok
 from scriptorium.sources import search_server
-
-REPLY_SCHEMA = (
-    "paper_id bigint, http_status int, shards_successful int, shards_failed int, replied_at timestamp, ok boolean"
-)
+from scriptorium.sources.text_files import split_first_tab
 
 
 def index_requests(docs: DataFrame, prefix: str | None = None, id_col: str = "paper_id", text: str = "body",
-                   encode_id: bool = False) -> DataFrame:
-    """``(id, url, body)``: the address and JSON body sent for every row."""
+                   encode_id: bool | None = None, keep: list[str] | None = None) -> DataFrame:
+    """``(keep..., id, url, body)``: the address and JSON body sent for every row.
+
+    Text ids are encoded in the address unless ``encode_id`` says otherwise.
+    """
     prefix = default_base_url() if prefix is None else prefix
-    return docs.select(id_col, document_url(prefix, id_col, encode_id).alias("url"), json_body(text).alias("body"))
+    encode_id = docs.schema[id_col].dataType == T.StringType() if encode_id is None else encode_id
+    return docs.select(*(keep or []), id_col, document_url(prefix, id_col, encode_id).alias("url"),
+                       json_body(text).alias("body"))
+
+
+def documents_of_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, doc_id, body)`` of raw ``id<TAB>text`` lines that have an id, nothing trimmed."""
+    doc_id, body = split_first_tab("line")
+    return lines.where(doc_id != "").select("file_name", "line_no", doc_id.alias("doc_id"), body.alias("body"))
+
+
+def lines_without_id(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of the lines that can't be addressed, to be set aside; blank lines too."""
+    return lines.where(split_first_tab("line")[0] == "").select("file_name", "line_no", "line")
+
+
+def failures_by_size(requests: DataFrame) -> DataFrame:
+    """``(size_from, requests, failed)``: logged index requests by the size of their bodies.
+
+    Sizes are grouped by the largest power of two that they reach, those
+    below 1 as 0 and unknown ones as NULL. A request logged twice counts
+    once; a retry is a request of its own.
+    """
+    size = F.col("body_bytes")
+    size_from = F.when(size >= 1, F.expr("shiftleft(1L, length(bin(body_bytes)) - 1)")).when(size < 1, F.lit(0))
+    ok = reply_ok("http_status", "shards_successful", "shards_failed")
+    once = requests.select("request_id", size_from.alias("size_from"), ok.alias("ok")).dropDuplicates(["request_id"])
+    return once.groupBy("size_from").agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("ok")).alias("failed"))
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
@@ -88,7 +116,7 @@ def _send_partition(transport_factory: Callable[[], object],
         def put(request):
             doc_id, url, body = request
             reply = transport().put(url, body)
-            return (int(doc_id), reply.status, reply.shards_successful, reply.shards_failed,
+            return (doc_id, reply.status, reply.shards_successful, reply.shards_failed,
                     pd.Timestamp.now(tz="UTC"))
 
         pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
@@ -133,8 +161,9 @@ def index_documents(docs: DataFrame, transport_factory: Callable[[], object], pr
     """
     _ship_by_value()
     requests = index_requests(docs, prefix, id_col, text).withColumnRenamed(id_col, "paper_id")
+    kind = requests.schema["paper_id"].dataType.simpleString()
     replies = requests.mapInPandas(
         _send_partition(transport_factory, max(1, int(concurrency))),
-        "paper_id bigint, http_status int, shards_successful int, shards_failed int, replied_at timestamp",
+        f"paper_id {kind}, http_status int, shards_successful int, shards_failed int, replied_at timestamp",
     )
     return classify_replies(replies)

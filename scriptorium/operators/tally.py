@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.numbers import parse_count
 from scriptorium.operators.ranking import sum_by_key, top_n
-from scriptorium.sources.text_files import split_first_tab
+from scriptorium.sources.text_files import split_first_tab, split_last_tab
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -24,11 +24,16 @@ def tally_pairs(lines: DataFrame, line: str = "line", keys: list[str] | None = N
     return lines.select(*keys, k.alias("key"), v.alias("value"))
 
 
-def classify_counts(lines: DataFrame, line: str = "line", keys: list[str] | None = None) -> DataFrame:
+def classify_counts(lines: DataFrame, line: str = "line", keys: list[str] | None = None,
+                    items_with_tabs: bool = False) -> DataFrame:
     """``(keys..., line, item, cnt)`` for every raw line; ``cnt`` is NULL when
     the line is malformed (no TAB, or a count that is not a valid 64-bit
-    whole number)."""
+    whole number). With ``items_with_tabs`` the count follows the last TAB
+    instead of the first, as in files of text ids and titles."""
     keys = LINE_KEYS if keys is None else keys
+    if items_with_tabs:
+        item, cnt = split_last_tab(line)
+        return lines.select(*keys, line, item.alias("item"), parse_count(cnt).alias("cnt"))
     parts = F.split(F.col(line), "\t", 2)
     has_tab = F.size(parts) == 2
     return lines.select(

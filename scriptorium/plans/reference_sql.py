@@ -238,6 +238,25 @@ FROM counts JOIN holders USING (word) JOIN lengths USING (source_file, line_no),
 WHERE word IN ('than', 'there', '2020')
 GROUP BY source_file, line_no ORDER BY score DESC, source_file, line_no LIMIT 10"""
 
+# A raw line cut at its first TAB.
+_KEY = "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END"
+_VALUE = "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END"
+
+CITATION_HISTORY_SQL = f"""WITH days AS (
+  SELECT {_VALUE} AS cited, timezone('UTC', loaded_at)::DATE AS load_date, count(*)::BIGINT AS cnt FROM citation_files GROUP BY ALL)
+SELECT cited, load_date, cnt, (sum(cnt) OVER (PARTITION BY cited ORDER BY load_date))::BIGINT AS total FROM days"""
+
+REQUESTS_FROM_FILES_SQL = f"""SELECT file_name, line_no, doc_id,
+       'http://search.invalid:9200/wikipedia/doc/' || url_encode(doc_id) AS url, to_json({{'body': body}})::VARCHAR AS body
+FROM (SELECT file_name, line_no, {_KEY} AS doc_id, {_VALUE} AS body FROM document_files) WHERE doc_id <> ''"""
+
+EXPORT_FAILURES_BY_SIZE_SQL = f"""WITH once AS (
+  SELECT request_id, any_value(body_bytes) AS size, bool_or({_OK}) AS ok FROM request_log GROUP BY request_id),
+sized AS (SELECT ok, CASE WHEN size < 1 THEN 0
+                          ELSE (SELECT max(1::BIGINT << i) FROM range(62) r(i) WHERE (1::BIGINT << i) <= size) END AS size_from
+          FROM once)
+SELECT size_from, count(*)::BIGINT AS requests, count(*) FILTER (WHERE NOT ok)::BIGINT AS failed FROM sized GROUP BY size_from"""
+
 # Report name -> statement of its answer. Streams and incremental jobs end at
 # the same answer as the batch report they keep current.
 BY_REPORT = {
@@ -287,6 +306,9 @@ BY_REPORT = {
     "next_words": NEXT_WORDS_SQL,
     "paper_keywords": PAPER_KEYWORDS_SQL,
     "ranked_search": RANKED_SEARCH_SQL,
+    "citation_history": CITATION_HISTORY_SQL,
+    "requests_from_files": REQUESTS_FROM_FILES_SQL,
+    "export_failures_by_size": EXPORT_FAILURES_BY_SIZE_SQL,
     "word_count_stream": WORD_COUNT_SQL,
     "word_count_incremental": WORD_COUNT_SQL,
     "trigram_count_stream": TRIGRAM_COUNTS_SQL,

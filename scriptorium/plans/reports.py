@@ -18,6 +18,8 @@ from scriptorium.operators import export as exp
 from scriptorium.operators import (cocitation, graph, index, joins, lineage, ranking, relevance, search, sketches, tally,
                                    text, validation)
 from scriptorium.plans import compositions
+from scriptorium.session import fresh_folder
+from scriptorium.sources.sinks import read_shards, write_shards
 from scriptorium.sources.tables import Corpus
 
 DEFAULT_NEEDLE = "the"
@@ -105,6 +107,14 @@ def paper_keywords(spark: SparkSession, folder: str) -> DataFrame:
                               keep=["paper_id"])
 
 
+def postings_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The inverted index written as flat postings in ten sorted shards, read back with each row's shard."""
+    output = fresh_folder(spark, "postings_shards")
+    postings = index.postings(_papers(spark, folder, "paper_id", "body"))
+    write_shards(postings, output, 10, key="word", value="paper_id")
+    return read_shards(spark, output, "word string, paper_id bigint")
+
+
 def approx_unique_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size, in bounded memory."""
     words = text.tokenize(_papers(spark, folder, "body"))
@@ -302,6 +312,17 @@ def index_requests(spark: SparkSession, folder: str) -> DataFrame:
     return exp.index_requests(_papers(spark, folder, "paper_id", "body"), base_url(DEFAULT_HOST))
 
 
+def requests_from_files(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -> DataFrame:
+    """Address and JSON body of the request for every id<TAB>text line that has an id."""
+    docs = exp.documents_of_lines(Corpus(spark, folder).table("document_files"))
+    return exp.index_requests(docs, base_url(host), id_col="doc_id", keep=["file_name", "line_no"])
+
+
+def export_failures_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged index requests and how many of them failed, by the size of the body."""
+    return exp.failures_by_size(Corpus(spark, folder).table("request_log"))
+
+
 def export_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged reply classified as ok or not."""
     return exp.export_outcomes(Corpus(spark, folder).index_replies())

@@ -1,10 +1,8 @@
 """Transports that deliver index requests to a search server.
 
 A transport is created once per Spark task (on the executor) and offers
-``put(url, body) -> Reply``. Two are provided: :class:`HttpTransport`, which
-talks HTTP/1.1 to a real server over one kept-alive connection, and
-:class:`DryRunTransport`, which checks each request offline and answers as a
-healthy single-shard server would, for validating an export without a server.
+``put(url, body) -> Reply``. :class:`HttpTransport` talks HTTP/1.1 to a server
+over one kept-alive connection.
 """
 
 from __future__ import annotations
@@ -72,25 +70,3 @@ class HttpTransport:
         if self._conn is not None:
             self._conn.close()
             self._conn = None
-
-
-class DryRunTransport:
-    """Offline stand-in for a server: validates every request, sends nothing.
-
-    A request whose address does not start with ``prefix`` or whose body is
-    not a JSON object with one string member ``body`` is answered 400;
-    anything else 201 with one successful shard.
-    """
-
-    def __init__(self, prefix: str):
-        self.prefix = prefix
-
-    def put(self, url: str, body: str) -> Reply:
-        try:
-            doc = json.loads(body)
-            well_formed = isinstance(doc, dict) and list(doc) == ["body"] and isinstance(doc["body"], str)
-        except ValueError:
-            well_formed = False
-        if not url.startswith(self.prefix) or len(url) == len(self.prefix) or not well_formed:
-            return Reply(400, None, None)
-        return Reply(201, 1, 0)

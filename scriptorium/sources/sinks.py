@@ -49,6 +49,28 @@ def write_sharded(df: DataFrame, path: str, num_shards: int, key: str = "key", v
     write_kv(sharded, path, key, value, mode)
 
 
+def write_shards(df: DataFrame, path: str, num_shards: int, key: str, value: str) -> None:
+    """Write ``(key, value)`` rows as Parquet in ``num_shards`` hash shards, each a folder ``shard=<i>``.
+
+    All rows of a key lie in one shard. A shard is sorted by key in byte
+    order, then by value: within each of its files and from file to file in
+    name order. The rows are range-partitioned by shard, key and value, so
+    more tasks than shards can write, and a very frequent key is spread over
+    several of them.
+    """
+    if num_shards < 1:
+        raise ValueError("num_shards must be at least 1")
+    order = ["shard", key, value]
+    sharded = df.select(F.pmod(F.xxhash64(key), F.lit(num_shards)).cast("int").alias("shard"), key, value)
+    sharded.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``(shard, key, value)`` of :func:`write_shards`; ``schema`` names the types of key and value."""
+    rows = spark.read.schema(f"{schema}, shard int").parquet(path)
+    return rows.select("shard", *[name for name in rows.columns if name != "shard"])
+
+
 def total_order(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Rows in ascending byte order of key, then value.
 

@@ -43,12 +43,29 @@ INDEX_REPLIES_SCHEMA = T.StructType([
     T.StructField("replied_at", T.TimestampType()),
 ])
 
+# Raw lines of an archive's text files; citations also have the time their file was loaded.
+CITATION_FILES_SCHEMA = T.StructType([*TALLY_FILES_SCHEMA.fields, T.StructField("loaded_at", T.TimestampType())])
+
+REQUEST_LOG_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("paper_id", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("body_bytes", T.LongType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("shards_successful", T.IntegerType()),
+    T.StructField("shards_failed", T.IntegerType()),
+])
+
 SCHEMAS = {
     "papers": PAPERS_SCHEMA,
     "citations": CITATIONS_SCHEMA,
     "titles": TITLES_SCHEMA,
     "tally_files": TALLY_FILES_SCHEMA,
     "index_replies": INDEX_REPLIES_SCHEMA,
+    "document_files": TALLY_FILES_SCHEMA,
+    "title_files": TALLY_FILES_SCHEMA,
+    "citation_files": CITATION_FILES_SCHEMA,
+    "request_log": REQUEST_LOG_SCHEMA,
 }
 
 

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("papers", "citations", "titles", "tally_files", "index_replies")
+TABLES = ("papers", "citations", "titles", "tally_files", "index_replies", "document_files", "title_files", "citation_files",
+          "request_log")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -23,7 +23,7 @@ def test_word_count_and_daily_commands(spark, scratch, capsys):
     assert out == {"job": "word-count-daily", "result": ["2026-03-01"]}
     assert main(["export-index", papers, str(scratch / "log"), "--dry-run"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert out["result"] == {"success_docs": 2, "error_docs": 0}
+    assert out["result"] == {"requests": 2}
 
 
 def test_report_command_writes_a_named_report(spark, scratch, capsys, data_root):

@@ -6,7 +6,7 @@ import json
 
 from scriptorium.operators import export as exp
 from scriptorium.plans import jobs
-from scriptorium.sources.search_server import DryRunTransport, Reply, parse_reply
+from scriptorium.sources.search_server import Reply, parse_reply
 
 
 def test_index_requests_fixture(spark):
@@ -68,26 +68,57 @@ def test_export_job_and_resume(spark, scratch):
     spark.createDataFrame(rows, PAPERS_SCHEMA).write.parquet(str(papers))
     first = jobs.export_index_job(spark, str(papers), str(scratch / "log1"), FlakyServer)
     assert first == {"success_docs": 6, "error_docs": 3}
-    prefix = "http://search.invalid:9200/wikipedia/doc/"
-    second = jobs.export_index_job(spark, str(papers), str(scratch / "log2"), lambda: DryRunTransport(prefix),
+    second = jobs.export_index_job(spark, str(papers), str(scratch / "log2"), healthy_server(),
                                    resume_from=str(scratch / "log1"))
     assert second == {"success_docs": 3, "error_docs": 0}
     resent = sorted(r["paper_id"] for r in spark.read.parquet(str(scratch / "log2")).collect())
     assert resent == [3, 6, 9]
 
 
-def test_dry_run_rejects_malformed_requests():
-    t = DryRunTransport("http://h/")
-    assert t.put("http://h/1", '{"body": "x"}') == Reply(201, 1, 0)
-    assert t.put("http://other/1", '{"body": "x"}').status == 400
-    assert t.put("http://h/1", "{not json").status == 400
-    assert t.put("http://h/", '{"body": "x"}').status == 400
+def healthy_server(checked=None):
+    """A made-up in-process server that stores every document; ``checked(url, body)`` may say otherwise.
+
+    Its class is local, so it is shipped to the executors by value.
+    """
+    class Server:
+        def put(self, url, body):
+            stored = list(json.loads(body)) == ["body"] and (checked is None or checked(url, body))
+            return Reply(201, 1, 0) if stored else Reply(400, None, None)
+
+    return Server
+
+
+def test_text_ids_stay_text_in_replies_and_are_encoded_in_addresses(spark, scratch):
+    files = scratch / "docs"
+    files.mkdir()
+    (files / "a.tsv").write_text("a b/c\tone\ttwo\n007\t\n\tno id\n\nonly an id\né*~+&\t\"q\" \\\\\n", encoding="utf-8")
+    addresses = {"a b/c": "a%20b%2Fc", "007": "007", "only an id": "only%20an%20id", "é*~+&": "%C3%A9%2A~%2B%26"}
+    known = {f"http://h/{end}" for end in addresses.values()}
+    replies = jobs.export_index_job(spark, str(files), str(scratch / "log"), healthy_server(lambda url, _: url in known),
+                                    "http://h/", set_aside=str(scratch / "bad"), text_files=True)
+    assert replies == {"success_docs": 4, "error_docs": 0}
+    assert {r.paper_id for r in spark.read.parquet(str(scratch / "log")).collect()} == addresses.keys()
+    bad = spark.read.parquet(str(scratch / "bad")).collect()
+    assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in bad) == [("a.tsv", 3, "\tno id"), ("a.tsv", 4, "")]
+    # A dry run writes the same requests and sends nothing.
+    assert jobs.write_requests_job(spark, str(files), str(scratch / "dry"), "http://h/", text_files=True) == {"requests": 4}
+    written = {r.paper_id: (r.url, json.loads(r.body)["body"]) for r in spark.read.json(str(scratch / "dry")).collect()}
+    assert {doc_id: url for doc_id, (url, _) in written.items()} == {i: f"http://h/{end}" for i, end in addresses.items()}
+    assert written["a b/c"][1] == "one\ttwo" and written["only an id"][1] == ""
+
+
+def test_failures_by_size(spark):
+    rows = [(1, 0, 200, 1, 0), (2, 1, 200, 1, 0), (3, 1023, 500, None, None), (3, 1023, 500, None, None), (4, 1024, 201, 1, 0),
+            (5, None, None, None, None), (6, 2**62 + 5, 200, 1, 1), (7, 700, 200, 2, 0), (8, -3, 200, 0, 0)]
+    log = spark.createDataFrame(rows, "request_id long, body_bytes long, http_status int, shards_successful int, shards_failed int")
+    assert {tuple(r) for r in exp.failures_by_size(log).collect()} == {
+        (0, 2, 1), (1, 1, 0), (512, 2, 1), (1024, 1, 0), (None, 1, 1), (2**62, 1, 1)}
 
 
 def test_concurrent_sending_gives_one_reply_per_document(spark):
     docs = spark.createDataFrame([(i, f"t{i}") for i in range(1, 41)], "paper_id bigint, body string").repartition(3)
     prefix = "http://search.invalid:9200/wikipedia/doc/"
-    replies = exp.index_documents(docs, lambda: DryRunTransport(prefix), prefix, concurrency=4).collect()
+    replies = exp.index_documents(docs, healthy_server(), prefix, concurrency=4).collect()
     assert sorted(r["paper_id"] for r in replies) == list(range(1, 41))
     assert all(r["ok"] for r in replies)
 

@@ -6,12 +6,12 @@ import pytest
 from oracle import bag_difference, duckdb_rows
 
 from scriptorium.plans import reference_sql, reports
-from scriptorium.streaming import incremental, streams
+from scriptorium.streaming import history, incremental, streams
 
 
 def report_function(name):
     for candidate in (f"{name}_report", name):
-        for module in (streams, incremental, reports):
+        for module in (streams, incremental, history, reports):
             fn = getattr(module, candidate, None)
             if callable(fn):
                 return fn
@@ -23,7 +23,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
     df = report_function(name)(spark, sf001)
     columns, expected = duckdb_rows(sf001, reference_sql.BY_REPORT[name])
     assert df.columns == columns
-    only_spark, only_sql = bag_difference(df.collect(), expected, json_columns=(name == "index_requests"))
+    only_spark, only_sql = bag_difference(df.collect(), expected, json_columns=name in ("index_requests", "requests_from_files"))
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
 
