@@ -20,8 +20,8 @@ import math
 import re
 import string
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.llm.runtime import prepare
+from scriptorium.llm.runtime import prepare, slices
 
 # Splits a text into the pieces that are encoded separately: contractions,
 # words, numbers, other signs (each with one leading space), white space.
@@ -38,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Transitions and words a worker remembers before it starts afresh, and the
 # longest word worth remembering.
 REMEMBERED_TRANSITIONS = 1_000_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 50_000
 LONGEST_REMEMBERED = 48
 
 # A piece always starts at a space that a visible character follows.
@@ -48,6 +48,9 @@ SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 # Characters of a text split into pieces at a time.
 WINDOW_CHARS = 1_000_000
 
+# Bytes of text that a task encodes before it hands on their ids.
+STEP_BYTES = 4 * 1024 * 1024
+
 # Tokens decoded at a time.
 DECODE_STEP = 65_536
 
@@ -141,24 +144,29 @@ class Transducer:
             while emitted != pending[:len(emitted)]:
                 emitted = emitted[:-1]
         certain = len(emitted)
-        reached = tuple(sorted((last, pending[certain:], begun) for last, pending, begun in candidates))
-        if reached not in self.numbers:
-            self.numbers[reached] = len(self.states)
-            self.states.append(reached)
-        return emitted, self.numbers[reached]
+        return emitted, self._number(tuple(sorted((last, pending[certain:], begun) for last, pending, begun in candidates)))
+
+    def _number(self, state: tuple) -> int:
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+        return self.numbers[state]
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one piece; a piece that is a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.transitions) + len(self.may_follow) > REMEMBERED_TRANSITIONS:
-            self._restart()
         out: list[int] = []
         state = 0
         transitions = self.transitions
         for byte in piece:
             step = transitions.get(state << 8 | byte)
             if step is None:
+                if len(transitions) + len(self.may_follow) > REMEMBERED_TRANSITIONS:
+                    # Start afresh from where the piece is.
+                    reached = self.states[state]
+                    self._restart()
+                    transitions, state = self.transitions, self._number(reached)
                 step = transitions[state << 8 | byte] = self._determinise(state, byte)
             emitted, state = step
             if emitted:
@@ -197,8 +205,19 @@ class Codec:
     """Encodes and decodes texts with one set of ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.words = SpacedWords(ranks)
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.ranks = ranks
+
+    @cached_property
+    def words(self) -> SpacedWords:
+        return SpacedWords(self.ranks)
+
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """The bytes of every token at its id."""
+        by_id = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            by_id[rank] = token
+        return pa.array(by_id, pa.binary())
 
     def _windows(self, text: str) -> Iterator[str]:
         """``text`` in parts of bounded size, cut only where two pieces always meet."""
@@ -219,13 +238,19 @@ class Codec:
             encoded += map(self.words.__getitem__, others)
         return np.frombuffer(b"".join(encoded), dtype=np.int32)
 
-    def decode(self, ids: Iterable[list[int]]) -> Iterator[str]:
+    def decode(self, ids: Iterable[Sequence[int]]) -> Iterator[str]:
         """Text of a stream of id lists; bytes that are not UTF-8 become U+FFFD."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         for part in ids:
-            yield decoder.decode(b"".join([self.token_bytes[i] for i in part]))
+            # The data of an Arrow array are its values one after another.
+            _, ends, data = self.tokens.take(pa.array(part, pa.int32())).buffers()
+            yield decoder.decode(data.slice(0, np.frombuffer(ends, np.int32)[len(part)]).to_pybytes() if data else b"")
         yield decoder.decode(b"", final=True)
 
+    def text(self, ids: np.ndarray) -> str:
+        """The text of all ids of a document."""
+        return "".join(self.decode(ids[i:i + DECODE_STEP] for i in range(0, len(ids), DECODE_STEP)))
+
 
 @lru_cache(maxsize=2)
 def codec(ranks_path: str) -> Codec:
@@ -233,9 +258,14 @@ def codec(ranks_path: str) -> Codec:
         return Codec(read_ranks(lines))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", id_col: str = "doc_id",
+                 round_trip: bool = False) -> DataFrame:
     """``(id, ids)``: the token ids of every whole text; a NULL text has none.
 
+    With ``round_trip`` there is also ``decoded``, the text that the ids
+    decode to, to check an encoding while it is written: the ids then don't
+    travel to a second Python process.
+
     ``ranks_path`` names a file of ``base64 rank`` lines that the executors
     can read. Special tokens are ordinary text.
     """
@@ -243,32 +273,36 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", id_col: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = codec(ranks_path)
-        for batch in batches:
-            ids = [encoder.encode(content.as_py() or "") for content in batch.column(1)]
+        for batch in (part for whole in batches for part in slices(whole, 1, STEP_BYTES)):
+            ids = [encoder.encode(content.as_py()) for content in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "ids"])
+            columns = {"id": batch.column(0),
+                       "ids": pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))}
+            if round_trip:
+                columns["decoded"] = pa.array(map(encoder.text, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    schema = f"id {kind}, ids array<int>" + ", decoded string" * round_trip
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the text of its token ids (NULL ids: empty)."""
+    """``encoded`` with the column ``decoded``: the text of its token ids (NULL ids: empty).
+
+    A column of that name is replaced.
+    """
     prepare(encoded.sparkSession)
+    kept = encoded.drop("decoded").columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = codec(ranks_path)
         for batch in batches:
-            texts = []
-            for row in batch.column(1):
-                tokens = row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)
-                steps = (tokens[i:i + DECODE_STEP].tolist() for i in range(0, len(tokens), DECODE_STEP))
-                texts.append("".join(decoder.decode(steps)))
+            texts = [decoder.text(row.values.to_numpy()) if row.is_valid else "" for row in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "decoded"])
 
-    row = F.struct(*[F.col(f"`{c}`") for c in encoded.columns]).alias("row")
+    row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
     rows = encoded.select(row, F.col(ids).alias("ids"))
     decoded = rows.mapInArrow(decode, f"row {rows.schema['row'].dataType.simpleString()}, decoded string")
     return decoded.select("row.*", "decoded")

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.llm.runtime import prepare, saved
+from scriptorium.llm.runtime import prepare, saved, slices
 
 # Bytes of text in a shard (one longer text is a shard of its own).
 SHARD_BYTES = 8 * 1024 * 1024
@@ -69,14 +69,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([lengths.sum()], pa.int64())], names=["documents", "terms"])
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that no part but a single text has more than SHARD_BYTES."""
-    before = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // SHARD_BYTES
-    starts = np.flatnonzero(np.diff(before, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
-
-
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values, pa.int32()))
 
@@ -123,7 +115,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in _shards(batch):
+            for part in slices(batch, 1, SHARD_BYTES):
                 yield from _index_shard(shard, part, documents, all_terms)
                 shard += 1
 

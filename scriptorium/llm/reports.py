@@ -68,7 +68,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(_documents(spark, folder), ranks), ranks)
+    decoded = byte_bpe.encode_texts(_documents(spark, folder), ranks, round_trip=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

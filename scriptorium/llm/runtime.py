@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from scriptorium.session import fresh_folder
+from scriptorium.sources.storage import saved
+
+__all__ = ["prepare", "saved", "slices"]
 
 # Largest Arrow batch handed to a Python worker, in bytes. Rows are whole
 # texts, so a limit on the number of rows alone would not bound memory.
@@ -33,13 +39,9 @@ def prepare(spark: SparkSession) -> None:
         _shipped.add(application)
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Cuts the lineage: later steps, and retries after a lost executor, read
-    the files instead of computing the rows again.
-    """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+def slices(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """A batch cut so that no part has much more than ``most`` bytes of text in ``column``, but for a longer single text."""
+    before = np.cumsum(pc.binary_length(batch.column(column)).to_numpy().astype(np.int64)) // most
+    starts = np.flatnonzero(np.diff(before, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
