@@ -107,9 +107,19 @@ def _squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.n
     return gaps
 
 
+def _best(products: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest products of each line; of equal ones, those with the smallest rows."""
+    best = np.argpartition(-products, k - 1, axis=1)[:, :k]
+    taken = np.take_along_axis(products, best, 1)
+    least = taken.min(axis=1, keepdims=True)
+    tied = np.flatnonzero((products == least).sum(axis=1) > (taken == least).sum(axis=1))
+    best[tied] = np.lexsort((rows[tied], -products[tied]), axis=1)[:, :k]
+    return best
+
+
 def search(vectors: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, projection: Projection,
            stop: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row and inner product of the ``k`` best vectors found for each query (-1 where fewer).
+    """Row and inner product of the ``k`` best vectors found for each query (-1 where fewer), ties to smaller rows.
 
     ``radius`` is a squared distance within which ``k`` neighbours are known
     to exist, here or elsewhere.
@@ -127,7 +137,7 @@ def search(vectors: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int,
             own = active[leaf_order[active] == leaf]
             products = np.hstack([scores[own], queries[own] @ vectors[leaves[leaf]].T])
             found = np.hstack([rows[own], np.broadcast_to(leaves[leaf], (len(own), len(leaves[leaf])))])
-            best = np.argpartition(-products, k - 1, axis=1)[:, :k]
+            best = _best(products, found, k)
             scores[own], rows[own] = np.take_along_axis(products, best, 1), np.take_along_axis(found, best, 1)
             worst = scores[own].min(axis=1)
             full = np.isfinite(worst)
@@ -149,6 +159,12 @@ def _usable(df: DataFrame, id_col: str, vector: str) -> DataFrame:
     )
 
 
+def crowded_cells(wanted: DataFrame) -> DataFrame:
+    """``(cell, blocks)`` for the cells that more than :data:`BLOCK_QUERIES` queries ask."""
+    asked = wanted.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_QUERIES)
+    return asked.select("cell", F.ceil(F.col("n") / BLOCK_QUERIES).alias("blocks"))
+
+
 def nearest(queries: DataFrame, corpus: DataFrame, k: int = 20, id_col: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` nearest found for each query, its own id left out."""
@@ -197,11 +213,13 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int = 20, id_col: str = "v
                 query, cell = np.nonzero(_squared_gaps(projection.queries(own), low, high) <= stop * radius[:, None])
                 taken = batch.take(pa.array(query))
                 yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), *taken.columns, pa.array(radius[query])],
-                                                 names=["cell", "id", "vector", "block", "radius"])
+                                                 names=["cell", "id", "vector", "radius"])
 
     def search_cell(entries: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if entries.num_rows and asked.num_rows:
+            # In the order of their smallest ids, so that ties go to these.
+            entries = entries.take(np.argsort([min(ids) for ids in entries.column("ids").to_pylist()]))
             ids, query_ids = entries.column("ids").to_pylist(), asked.column("id").to_pylist()
             # One more than k, because the query's own vector may be found.
             rows, scores = search(_matrix(entries.column("vector"), dimension), _matrix(asked.column("vector"), dimension),
@@ -215,10 +233,13 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int = 20, id_col: str = "v
 
     entries = distinct.mapInArrow(to_cell, "cell int, vector array<double>, ids array<bigint>")
     wanted = _usable(queries, id_col, vector).where(F.size("vector") == dimension)
-    blocks = max(1, math.ceil(wanted.count() / BLOCK_QUERIES))
-    wanted = wanted.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).mapInArrow(
-        to_cells, "cell int, id bigint, vector array<double>, block int, radius double")
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    wanted = saved(wanted.mapInArrow(to_cells, "cell int, id bigint, vector array<double>, radius double"), "neighbours")
+    # Only a cell that very many queries ask is searched in several blocks, each with a copy of the cell.
+    crowded = crowded_cells(wanted)
+    blocks = F.coalesce("blocks", F.lit(1))
+    wanted = wanted.join(crowded, "cell", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks)).drop("blocks")
+    entries = entries.join(crowded, "cell", "left").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).drop("blocks")
     found = entries.groupBy("cell", "block").cogroup(wanted.groupBy("cell", "block")).applyInArrow(
         search_cell, "query_id bigint, id bigint, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

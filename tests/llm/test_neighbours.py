@@ -50,5 +50,23 @@ def test_few_and_no_candidates(spark):
     assert neighbours.nearest(table, table.limit(0)).count() == 0 == neighbours.nearest(table.limit(0), table).count()
 
 
+def test_ties_go_to_smaller_ids(spark, monkeypatch):
+    # Small integers: nearly every place is a tie, also the last one. Crowded cells are searched in blocks.
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
+    rng = np.random.default_rng(5)
+    rows = [(int(i), v.tolist()) for i, v in zip(rng.permutation(600), rng.integers(-2, 3, (600, 4)).astype(float)) if v.any()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found: dict[int, list] = {}
+    for r in neighbours.nearest(table.where("vec_id % 20 = 0"), table, 7).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert found == brute(rows, 7)
+
+
+def test_only_crowded_cells_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
+    wanted = spark.createDataFrame([(1,)] * 10 + [(2,)] * 25 + [(3,)], "cell int")
+    assert [tuple(r) for r in neighbours.crowded_cells(wanted).collect()] == [(2, 3)]
+
+
 def test_chi_square_quantile():
     assert neighbours.chi_square_quantile(0.95, 8) == pytest.approx(15.507, abs=1e-3)
