@@ -6,7 +6,8 @@ leave empty lines behind, and so does everything outside the page's article
 or main element if it has one. The text lengths of the lines are summed over a
 sliding window: where the sum surges the main text begins, where it dives to
 nothing it ends, and what lies between is kept. Links count only inside the
-page's article or main element, where all text is the article's.
+page's article or main element, where all text is the article's. An element
+that holds the article is never left out for its class or for being a form.
 
 Rules: a NULL or empty page has an empty text. Character references are
 decoded, white space within a block becomes one space, blocks are joined by
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from scriptorium.llm.runtime import prepare
 
-# Lines in a window, and the characters in it from which text surges. Inside
-# an article element any text counts.
+# Lines in a window. Text surges from this share of the page's fullest window
+# on, and at the latest from so many characters. Inside an article element any
+# text counts.
 WINDOW_LINES = 3
+SURGE_SHARE = 0.25
 SURGE_CHARS = 80
 
 # Elements whose content is not text of the page.
@@ -61,9 +64,10 @@ WALLS = dict.fromkeys(TABLE_PARTS, ("table",)) | dict.fromkeys(("table", "articl
 # Elements that go on in a block that starts within them.
 FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
-# Words of a class or id that mark what surrounds an article.
+# Words of a class or id that mark what surrounds an article. A class such as
+# "has-sidebar" marks what the element holds, not what it is.
 SURROUNDING_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|masthead|menu|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|masthead|menu|"
     r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -71,9 +75,10 @@ SURROUNDING_NAME = re.compile(
 
 TAG = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)>""",
     re.IGNORECASE | re.DOTALL,
 )
+ARTICLE = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
@@ -106,8 +111,12 @@ class OpenElements:
             places[self.names.pop()].pop()
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
-    """``(text, length that counts)`` for each line of a page, and whether it marks its article."""
+def page_lines(html: str, wrapped: bool = False) -> tuple[list[tuple[str, int]], bool]:
+    """``(text, length that counts)`` for each line of a page, and whether it marks its article.
+
+    With ``wrapped``, forms and elements with the class of a surrounding one
+    are left out within the article only.
+    """
     container = ""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
@@ -161,7 +170,8 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
             elif inside:
                 inside.pop()
             lines += [("", 0)] * WINDOW_LINES
-        elif not closing and tag not in VOID and tag not in ("html", "body") and _surrounds(tag, match[4]):
+        elif not closing and tag not in VOID and tag not in ("html", "body") and (
+                _surrounds(tag, match[4]) if inside or not wrapped else tag in SURROUNDING and tag != "form"):
             end_line()
             lines += [("", 0)] * WINDOW_LINES
             skipped = len(opened.names)
@@ -174,8 +184,13 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
 def main_text(html: str | None) -> str:
     """The main text of one page."""
     lines, marked = page_lines(html or "")
-    surge = 1 if marked else SURGE_CHARS
+    if not marked and html and ARTICLE.search(html):
+        # The article may lie within an element that was left out.
+        within, marked = page_lines(html, wrapped=True)
+        lines = within if marked else lines
     lengths = [length for _, length in lines]
+    fullest = max((sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))), default=0)
+    surge = 1 if marked else max(1, min(SURGE_CHARS, SURGE_SHARE * fullest))
     kept: list[str] = []
     run: list[str] = []
     surged = False
