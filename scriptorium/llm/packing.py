@@ -5,7 +5,10 @@ longer than a sequence, cut into full pieces and a rest. How many pieces of
 each length exist is a table of at most ``max_tokens`` rows, whatever the
 corpus holds. Bin completion runs on that table: the longest remaining piece
 gets the best undominated filling of the space beside it, and the filling is
-repeated as often as the counts allow. Pieces then find their place from
+repeated as often as the counts allow. If that takes more sequences than the
+volume asks for, the last ones are packed anew by branch-and-bound over whole
+packings: a branch ends once its waste exceeds what one sequence less would
+leave. Pieces then find their place from
 their rank among the pieces of their length, so no task and no driver ever
 sees all documents.
 
@@ -18,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -38,6 +42,12 @@ SHARES = 256
 # Branches followed for one sequence before its best filling so far is taken.
 BRANCHES = 2_000
 
+# Sequences at the end of a plan that are packed anew, and the fillings tried
+# for it. A packing of up to so many sequences is the best there is unless the
+# search runs out of fillings.
+REPACKED = 40
+TRIED = 50_000
+
 # Encoded words a worker remembers, and the longest word worth remembering.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 48
@@ -178,12 +188,70 @@ def _dominated(waste: int, filling: list[int], counts: dict[int, int]) -> bool:
     return any(counts.get(total + more, 0) > filling.count(total + more) for total in pairs for more in range(min(waste, 8) + 1))
 
 
+def _repacked(pieces: list[int], capacity: int, sequences: int) -> list[list[int]] | None:
+    """``pieces`` in at most ``sequences`` sequences, or None if no such packing was found."""
+    counts = Counter(pieces)
+    lengths = sorted(counts, reverse=True)
+    tried = 0
+
+    def fillings(space: int, at: int, most_waste: int) -> Iterator[list[int]]:
+        """Fillings that no piece could be added to, with pieces from the place ``at`` on; they are taken while in use."""
+        nonlocal tried
+        fitting = False
+        for place, size in enumerate(lengths):
+            if size <= space and counts[size]:
+                fitting = True
+                if place >= at and tried < TRIED:
+                    counts[size] -= 1
+                    for rest in fillings(space - size, place, most_waste):
+                        yield [size, *rest]
+                    counts[size] += 1
+        if not fitting:
+            tried += 1
+            if space <= most_waste:
+                yield []
+
+    def packed(waste: int) -> list[list[int]] | None:
+        largest = next((size for size in lengths if counts[size]), None)
+        if largest is None:
+            return []
+        counts[largest] -= 1
+        for filling in fillings(capacity - largest, 0, waste):
+            others = packed(waste - (capacity - largest - sum(filling)))
+            if others is not None:
+                return [[largest, *filling], *others]
+        counts[largest] += 1
+        return None
+
+    return packed(sequences * capacity - sum(pieces))
+
+
 def complete_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """``(times, lengths)`` for each kind of sequence, so that all pieces are placed.
 
     The work depends on the number of different lengths, not on the number
     of pieces: a filling is repeated until one of its lengths runs out.
     """
+    least = max(-(-sum(size * n for size, n in histogram.items()) // capacity),
+                sum(n for size, n in histogram.items() if 2 * size > capacity))
+    plan = _completed(histogram, capacity)
+    while sum(times for times, _ in plan) > least:
+        last: list[list[int]] = []
+        while plan and len(last) < REPACKED:
+            times, pieces = plan.pop()
+            taken = min(times, REPACKED - len(last))
+            last += [pieces] * taken
+            if times > taken:
+                plan.append((times - taken, pieces))
+        fewer = _repacked([size for pieces in last for size in pieces], capacity, len(last) - 1)
+        plan += [(1, pieces) for pieces in fewer or reversed(last)]
+        if fewer is None:
+            break
+    return plan
+
+
+def _completed(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """A plan of the best filling for each largest piece in turn, the incumbent of :func:`complete_bins`."""
     counts = {size: n for size, n in histogram.items() if n}
     lengths = sorted(counts)
     plan = []
@@ -224,14 +292,14 @@ def _places(plan: list[tuple[int, list[int]]]) -> dict[int, np.ndarray]:
 
 
 def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset`` added.
+    """``pieces`` with ``sequence_id`` and ``offset`` added; columns of these names are replaced.
 
     ``pieces`` needs a column ``length`` between 1 and ``max_tokens``; every
     sequence is filled from offset 0 without gaps.
     """
     spark = pieces.sparkSession
     prepare(spark)
-    columns = pieces.columns
+    columns = pieces.drop("sequence_id", "offset").columns
     rows = pieces.select(F.col("length").alias("length"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
     rows = saved(rows.withColumn("share", F.floor(F.rand(7) * SHARES).cast("int")), "packing")
     shares = rows.groupBy("length", "share").count()

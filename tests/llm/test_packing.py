@@ -48,6 +48,35 @@ def test_plan_places_every_piece_in_few_sequences(draw, slack):
     assert sum(times for times, _ in plan) <= slack * -(-sum(k * n for k, n in histogram.items()) // 100)
 
 
+def fewest(pieces, capacity):
+    """The least number of sequences, from every subset of the pieces."""
+    best = {0: (1, 0)}
+    for subset in range(1, 1 << len(pieces)):
+        options = []
+        for i, size in enumerate(pieces):
+            if subset >> i & 1:
+                bins, used = best[subset & ~(1 << i)]
+                options.append((bins, used + size) if used + size <= capacity else (bins + 1, size))
+        best[subset] = min(options)
+    return best[(1 << len(pieces)) - 1][0]
+
+
+def test_small_packings_are_the_best_there_are():
+    rng = random.Random(6)
+    cases = [[60, 45, 44, 41, 30, 25, 22, 18, 15]] + [[rng.randint(10, 70) for _ in range(10)] for _ in range(60)]
+    for pieces in cases:
+        plan = packing.complete_bins(Counter(pieces), 100)
+        assert Counter(size for times, sizes in plan for size in sizes * times) == Counter(pieces)
+        assert all(sum(sizes) <= 100 for _, sizes in plan)
+        assert sum(times for times, _ in plan) == fewest(pieces, 100)
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    pieces = spark.createDataFrame([(1, 5, "x", None), (2, 60, "y", None)], "doc_id long, length long, offset string, sequence_id int")
+    packed = packing.pack(pieces, max_tokens=64)
+    assert packed.columns == ["doc_id", "length", "sequence_id", "offset"] and packed.count() == 2
+
+
 def test_places_have_no_gaps_and_keep_rows(spark):
     rng = random.Random(9)
     lengths = [rng.choice([7, 64, rng.randint(1, 64)]) for _ in range(900)]
