@@ -42,11 +42,11 @@ SHARES = 256
 # Branches followed for one sequence before its best filling so far is taken.
 BRANCHES = 2_000
 
-# Sequences at the end of a plan that are packed anew, and the fillings tried
-# for it. A packing of up to so many sequences is the best there is unless the
-# search runs out of fillings.
+# Sequences at the end of a plan that are packed anew, and the steps of one
+# search for it. A packing of up to so many sequences is the best there is
+# unless the search runs out of steps.
 REPACKED = 40
-TRIED = 50_000
+SEARCH_STEPS = 1_000_000
 
 # Encoded words a worker remembers, and the longest word worth remembering.
 REMEMBERED_WORDS = 1_000_000
@@ -192,24 +192,25 @@ def _repacked(pieces: list[int], capacity: int, sequences: int) -> list[list[int
     """``pieces`` in at most ``sequences`` sequences, or None if no such packing was found."""
     counts = Counter(pieces)
     lengths = sorted(counts, reverse=True)
-    tried = 0
+    steps = 0
 
     def fillings(space: int, at: int, most_waste: int) -> Iterator[list[int]]:
         """Fillings that no piece could be added to, with pieces from the place ``at`` on; they are taken while in use."""
-        nonlocal tried
+        nonlocal steps
         fitting = False
         for place, size in enumerate(lengths):
+            steps += 1
+            if steps > SEARCH_STEPS:
+                return
             if size <= space and counts[size]:
                 fitting = True
-                if place >= at and tried < TRIED:
+                if place >= at:
                     counts[size] -= 1
                     for rest in fillings(space - size, place, most_waste):
                         yield [size, *rest]
                     counts[size] += 1
-        if not fitting:
-            tried += 1
-            if space <= most_waste:
-                yield []
+        if not fitting and space <= most_waste:
+            yield []
 
     def packed(waste: int) -> list[list[int]] | None:
         largest = next((size for size in lengths if counts[size]), None)

@@ -71,6 +71,17 @@ def test_small_packings_are_the_best_there_are():
         assert sum(times for times, _ in plan) == fewest(pieces, 100)
 
 
+def test_search_ends_with_many_small_pieces():
+    # Pieces of even lengths can't fill sequences of an odd size, so one sequence less is never found.
+    rng = random.Random(7)
+    pieces = [2 * rng.randint(1, 300) for _ in range(600)] + [2] * 2000
+    least = -(-sum(pieces) // 4096)
+    assert packing._repacked(pieces, 4097, least - 1) is None
+    spread = Counter(rng.choice([2, 4, 2 * rng.randint(1, 2048)]) for _ in range(20_000))
+    plan = packing.complete_bins(spread, 4097)
+    assert sum(times * len(sizes) for times, sizes in plan) == 20_000
+
+
 def test_columns_of_the_same_names_are_replaced(spark):
     pieces = spark.createDataFrame([(1, 5, "x", None), (2, 60, "y", None)], "doc_id long, length long, offset string, sequence_id int")
     packed = packing.pack(pieces, max_tokens=64)
