@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.llm.runtime import saved
+from scriptorium.llm.runtime import join_groups, saved
 
 # Bytes of text that the second key covers.
 PREFIX_BYTES = 256
@@ -94,7 +94,7 @@ def duplicate_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id"
     )
     compared = keyed.where("_digest IS NOT NULL")
     groups = compared.groupBy(*KEYS).agg(F.max(F.struct("_id", "_row")).alias("_keep"), F.count("*").alias("_size"))
-    members = compared.join(groups, KEYS).select(
+    members = join_groups(compared, groups, KEYS, "_size", "_row").select(
         F.col("_id").alias(id_col), F.col("_keep._id").alias("keep_id"), F.col("_size").alias("group_size"),
         (F.col("_row") == F.col("_keep._row")).alias("kept"), *out,
     )

@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm.runtime import prepare
+from scriptorium.llm.runtime import join_groups, prepare, saved
 
 # An archive is closed after this many compressed bytes, the size that the
 # WARC standard recommends.
@@ -167,9 +167,9 @@ def write_archives(pages: DataFrame, folder: str, html: str = "html", url: str =
         rows.select("id", *[value.alias(name) for name, value in keys.items()])
         .where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest", "size").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n")
+        .where("n > 1")
     )
-    linked = rows.withColumns(keys).join(repeated, ["digest", "size"], "left").select(
+    linked = join_groups(rows.withColumns(keys), saved(repeated, "repeated-pages"), ["digest", "size"], "n", "id").select(
         "id", "url", "payload", F.when(F.col("id") != F.col("first"), F.col("first")).alias("refers_to")
     )
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
