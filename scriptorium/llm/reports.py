@@ -106,12 +106,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every page's address; the models learn from the addresses that a rule decides."""
+def judged_urls(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The verdict on every page's address, by a rule or by the models.
+
+    The models learn from ``labelled`` (``url`` and the boolean ``accepted``).
+    By default these are the addresses that a rule decides. In any case the
+    models only see what the rules don't look at.
+    """
     pages = read(spark, folder, "pages", "page_id bigint, url string")
-    ruled = url_filter.apply_rules(pages, URL_RULES).where("rule IS NOT NULL")
-    model = url_filter.fit(ruled.select("url", (F.col("rule_verdict") == "allow").alias("accepted")))
-    return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "score")
+    if labelled is None:
+        labelled = url_filter.apply_rules(pages, URL_RULES).where("rule IS NOT NULL").select(
+            "url", (F.col("rule_verdict") == "allow").alias("accepted"))
+    beyond = url_filter.beyond_rules("url", URL_RULES)
+    known = labelled.select("accepted", beyond.alias("beyond"), url_filter.host_and_path("url")[0].alias("host"))
+    model = url_filter.fit(known, "beyond", together="host")
+    judged = url_filter.judge_urls(pages.withColumn("beyond", beyond), URL_RULES, model, scored="beyond")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

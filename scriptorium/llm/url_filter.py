@@ -12,8 +12,11 @@ from. Characters are those of the address in lower case, of any script.
 Addresses are scored by joining their characters and contexts to the table.
 
 Rules: an address that is NULL or has no ``://`` has an empty host and path;
-it fits no rule and is scored as it is. Without labelled addresses of both
-kinds nothing is rejected by the models.
+it fits no rule and is scored as it is. The models reject nothing where they
+could not tell labelled addresses apart that they had not seen.
+
+Where the labels come from rules, score :func:`beyond_rules` and hold out whole
+hosts. The models would otherwise only repeat the rules.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.llm.runtime import prepare, saved
+from scriptorium.llm.runtime import join_groups, prepare, saved
 
 # Most characters before the one predicted.
 ORDER = 6
@@ -48,6 +51,9 @@ HELD_OUT = 5
 BINS = 1600
 SCORE_RANGE = 16.0
 
+# How likely models that know nothing may seem to tell labelled addresses apart.
+CHANCE = 0.001
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -80,6 +86,21 @@ def apply_rules(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
     return located.withColumns({"rule": rule, "rule_verdict": verdict})
 
 
+def beyond_rules(url: str, rules: list[Rule]) -> Column:
+    """What ``rules`` can't look at in an address: the front of its host and its deeper folders.
+
+    Left out are as many labels at the end of the host, and as many folders
+    at the start of the path, as the longest of the rules has.
+    """
+    labels = max((r.host.count(".") + 1 for r in rules), default=0)
+    folders = max((r.path.rstrip("/").count("/") for r in rules), default=0)
+    host, path = host_and_path(url)
+    names = F.split(host, r"\.")
+    front = F.array_join(F.slice(names, F.lit(1), F.greatest(F.size(names) - labels, F.lit(0))), ".")
+    deeper = F.concat(front, F.regexp_replace(path, f"^(/[^/]*){{0,{folders}}}", ""))
+    return F.when(F.contains(F.col(url), F.lit("://")), deeper).otherwise(F.col(url))
+
+
 def _address(url: str) -> Column:
     return F.lower(F.coalesce(F.col(url), F.lit("")))
 
@@ -128,18 +149,21 @@ def count_contexts(labelled: DataFrame) -> DataFrame:
 
 
 def probabilities(table: DataFrame, seen: DataFrame) -> DataFrame:
-    """The probability of the last character of each distinct ``window`` in both models, ``accepted`` and ``rejected``."""
+    """The probability of the last character of each ``window`` in both models, ``accepted`` and ``rejected``.
+
+    There is one row per distinct window, with the number ``n`` of its rows in ``seen``.
+    """
     # Short rows, as there are many: a context is the end of the window without its last character.
-    wanted = seen.select("window").distinct().select(
-        "window", F.explode(F.sequence(F.lit(0), F.lit(2 * ORDER + 1))).alias("step")).select(
-        "window", "step", F.expr(f"substring(window, {ORDER + 1} - step div 2, step div 2 + step % 2)").alias("text"))
+    wanted = seen.groupBy("window").agg(F.count("*").alias("n")).select(
+        "window", "n", F.explode(F.sequence(F.lit(0), F.lit(2 * ORDER + 1))).alias("step")).select(
+        "window", "n", "step", F.expr(f"substring(window, {ORDER + 1} - step div 2, step div 2 + step % 2)").alias("text"))
     # From the shortest context to the longest, its own row before the character's.
-    steps = wanted.join(table, ["text", "step"]).groupBy("window").agg(
+    steps = wanted.join(table, ["text", "step"]).groupBy("window", "n").agg(
         F.sort_array(F.collect_list(F.struct("step", "accepted", "rejected"))).alias("steps"))
     start = F.lit(1 / CHARACTERS)
     both = F.aggregate("steps", F.struct(start.alias("accepted"), start.alias("rejected")), lambda p, step: F.struct(*(
         F.when(step["step"] % 2 == 0, p[x] * step[x]).otherwise(p[x] + step[x]).alias(x) for x in ("accepted", "rejected"))))
-    return steps.select("window", both.alias("both")).select("window", "both.*")
+    return steps.select("window", "n", both.alias("both")).select("window", "n", "both.*")
 
 
 @dataclass(frozen=True)
@@ -155,32 +179,47 @@ class UrlModel:
         # Addresses can be long and have a row for each character, so a digest stands for them.
         key = F.unhex(F.md5(address))
         seen = windows(pages.select(key.alias("_address"), address).distinct())
-        ratio = probabilities(self.table, seen).select("window", (F.ln("accepted") - F.ln("rejected")).alias("ratio"))
-        scores = seen.join(ratio, "window").groupBy("_address").agg(F.avg("ratio").alias("_score"))
+        ratios = probabilities(self.table, seen).select("window", "n", (F.ln("accepted") - F.ln("rejected")).alias("ratio"))
+        rated = join_groups(seen, saved(ratios, "url-windows"), ["window"], "n", "_address")
+        scores = rated.groupBy("_address").agg(F.avg("ratio").alias("_score"))
         scored = pages.withColumn("_address", key).join(scores, "_address", "left")
         return scored.withColumn("score", F.coalesce("_score", F.lit(0.0))).drop("_address", "_score")
 
 
 def _threshold(scores: DataFrame) -> float:
-    """The bound with the smallest sum of both error rates, from one histogram per label."""
+    """The score with the smallest sum of both error rates, from one histogram per label.
+
+    Addresses of one ``together`` count as one, by their mean. If the labels
+    are told apart no better than chance may do (one-sided
+    Kolmogorov-Smirnov test), the result is minus infinity.
+    """
+    scores = scores.groupBy("accepted", "together").agg(F.avg("score").alias("score"))
     position = (F.col("score") + SCORE_RANGE) / (2 * SCORE_RANGE) * BINS
     binned = scores.groupBy("accepted", F.greatest(F.lit(0), F.least(F.lit(BINS - 1), F.floor(position))).alias("bin"))
     histogram = np.zeros((2, BINS))
     for row in binned.count().collect():
         histogram[int(row["accepted"]), row["bin"]] = row["count"]
-    if not histogram.sum(axis=1).all():
-        return 0.0
+    sizes = histogram.sum(axis=1)
+    if not sizes.all():
+        return -np.inf
     below = np.cumsum(histogram / histogram.sum(axis=1, keepdims=True), axis=1)
     errors = np.concatenate([[1.0], below[1] + 1 - below[0]])
+    if 1 - errors.min() <= np.sqrt(-np.log(CHANCE) / 2 * sizes.sum() / sizes.prod()):
+        return -np.inf
     best = np.flatnonzero(np.isclose(errors, errors.min()))
     # In the middle of the bounds that do equally well.
     return (best[0] + best[-1]) / 2 / BINS * 2 * SCORE_RANGE - SCORE_RANGE
 
 
-def fit(labelled: DataFrame, url: str = "url", accepted: str = "accepted") -> UrlModel:
-    """Estimate both models on all ``labelled`` addresses but those held out for the threshold."""
-    rows = labelled.select(F.col(url).alias("url"), F.col(accepted).cast("boolean").alias("accepted")).where(
-        "accepted IS NOT NULL").withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0)
+def fit(labelled: DataFrame, url: str = "url", accepted: str = "accepted", together: str | None = None) -> UrlModel:
+    """Estimate both models on all ``labelled`` addresses but those held out for the threshold.
+
+    Addresses with the same value in the column ``together``, such as their
+    host, are held out or learned as a whole; by default, equal addresses.
+    """
+    rows = labelled.select(
+        F.col(url).alias("url"), F.col(accepted).cast("boolean").alias("accepted"), F.col(together or url).alias("together"),
+    ).where("accepted IS NOT NULL").withColumn("held_out", F.pmod(F.xxhash64("together"), F.lit(HELD_OUT)) == 0)
     learned = rows.where("NOT held_out")
     if learned.select("accepted").distinct().count() < 2:
         return UrlModel(count_contexts(learned.limit(0)), -np.inf)
@@ -188,11 +227,12 @@ def fit(labelled: DataFrame, url: str = "url", accepted: str = "accepted") -> Ur
     return UrlModel(table, _threshold(UrlModel(table, 0.0).score(rows.where("held_out"))))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel, url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel, url: str = "url", scored: str | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (``allow`` or ``block``).
 
-    The verdict is the rule's where one fits, otherwise the models'.
+    The verdict is the rule's where one fits, otherwise the models'. They
+    score the column ``scored``, by default the whole address.
     """
-    scored = model.score(apply_rules(pages, rules, url), url)
+    judged = model.score(apply_rules(pages, rules, url), scored or url)
     by_model = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
-    return scored.withColumn("verdict", F.coalesce("rule_verdict", by_model)).drop("rule_verdict")
+    return judged.withColumn("verdict", F.coalesce("rule_verdict", by_model)).drop("rule_verdict")

@@ -75,3 +75,35 @@ def test_without_both_labels_nothing_is_rejected(spark):
     only = spark.createDataFrame([("http://a/", True)], "url string, accepted boolean")
     for labelled in (only, only.limit(0)):
         assert url_filter.fit(labelled).threshold == -np.inf
+
+
+def test_what_rules_cannot_look_at(spark):
+    urls = ["http://m.News.example.com/de/a/b?q#f", "http://example.net/en/1", "http://org", "http://a..b.c.d//x/", "no scheme", "", None]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in rows.select(url_filter.beyond_rules("url", RULES)).collect()] == [
+        "m.news/a/b", "/1", "", "a..b/x/", "no scheme", "", None]
+    assert rows.select(url_filter.beyond_rules("url", [])).first()[0] == "m.news.example.com/de/a/b"
+
+
+def by_host(spark, label):
+    """Made-up addresses on 300 hosts, ten of each, with the label that ``label`` gives to a word and a domain."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(300):
+        word, domain = rng.choice(["news", "garden", "casino", "pills"]), rng.choice(["net", "org"])
+        rows += [(f"http://{word}{i}.example.{domain}/en/{rng.randint(0, 9999)}", label(word, domain)) for _ in range(10)]
+    return spark.createDataFrame(rows, "url string, accepted boolean").withColumns(
+        {"beyond": url_filter.beyond_rules("url", RULES), "host": url_filter.host_and_path("url")[0]})
+
+
+def test_labels_that_only_repeat_the_domain_reject_nothing(spark):
+    labelled = by_host(spark, lambda word, domain: domain == "org")
+    assert url_filter.fit(labelled, "beyond", together="host").threshold == -np.inf
+
+
+def test_labels_by_host_name_carry_over_to_new_hosts(spark):
+    model = url_filter.fit(by_host(spark, lambda word, domain: word in ("news", "garden")), "beyond", together="host")
+    # Made-up hosts that were not learned, each on a domain that no rule decides.
+    fresh = spark.createDataFrame([(f"http://{w}777.example.com/en/5",) for w in ("news", "garden", "casino", "pills")], "url string")
+    judged = url_filter.judge_urls(fresh.withColumn("beyond", url_filter.beyond_rules("url", RULES)), RULES, model, scored="beyond")
+    assert [r.verdict for r in judged.orderBy("url").collect()] == ["block", "allow", "allow", "block"]
