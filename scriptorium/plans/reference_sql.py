@@ -208,6 +208,15 @@ shared AS (SELECT a.cited_id, b.cited_id AS related_id, count(*)::BIGINT AS shar
 SELECT cited_id, related_id, shared FROM shared
 QUALIFY row_number() OVER (PARTITION BY cited_id ORDER BY shared DESC, related_id) <= 10"""
 
+CITATION_DISRUPTION_SQL = """WITH links AS (SELECT DISTINCT citing_id, cited_id FROM citations WHERE citing_id <> cited_id),
+followers AS (SELECT l.cited_id AS paper_id, EXISTS (
+  SELECT 1 FROM links source JOIN links other ON source.cited_id = other.cited_id
+  WHERE source.citing_id = l.cited_id AND other.citing_id = l.citing_id) AS shares
+  FROM links l WHERE l.cited_id IN (SELECT citing_id FROM links))
+SELECT paper_id, count(*) FILTER (WHERE shares)::BIGINT AS consolidating, count(*) FILTER (WHERE NOT shares)::BIGINT AS disrupting,
+       (count(*) FILTER (WHERE NOT shares) - count(*) FILTER (WHERE shares)) / count(*) AS disruption
+FROM followers GROUP BY paper_id"""
+
 NEXT_WORDS_SQL = _LINES + f""",
 line_toks AS (SELECT regexp_extract_all(line, '{TOKEN_RE}') AS t FROM lines),
 runs AS (SELECT unnest(t) AS token1, unnest(t[2:]) AS token2, unnest(t[3:]) AS next_token FROM line_toks),
@@ -303,6 +312,7 @@ BY_REPORT = {
     "paper_revisions": PAPER_REVISIONS_SQL,
     "title_search": TITLE_SEARCH_SQL,
     "related_papers": RELATED_PAPERS_SQL,
+    "citation_disruption": CITATION_DISRUPTION_SQL,
     "next_words": NEXT_WORDS_SQL,
     "paper_keywords": PAPER_KEYWORDS_SQL,
     "ranked_search": RANKED_SEARCH_SQL,

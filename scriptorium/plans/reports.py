@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from scriptorium.functions.export import base_url
 from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
-from scriptorium.operators import (cocitation, graph, index, joins, lineage, ranking, relevance, search, sketches, tally,
-                                   text, validation)
+from scriptorium.operators import (cocitation, disruption, graph, index, joins, lineage, ranking, relevance, search, sketches,
+                                   spelling, tally, text, validation)
 from scriptorium.plans import compositions
 from scriptorium.session import fresh_folder
 from scriptorium.sources.sinks import read_shards, write_shards
+from scriptorium.sources.storage import saved
 from scriptorium.sources.tables import Corpus
 
 DEFAULT_NEEDLE = "the"
@@ -101,6 +102,11 @@ def next_words(spark: SparkSession, folder: str) -> DataFrame:
     return text.next_words(_papers(spark, folder, "body"))
 
 
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word of the papers, the commonest word that is one typing slip away, if that is commoner."""
+    return spelling.suggestions(saved(text.document_frequency(_papers(spark, folder, "body")), "vocabulary"))
+
+
 def paper_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most characteristic words of every paper record."""
     return relevance.keywords(_papers(spark, folder, "source_file", "line_no", "paper_id", "body"), DEFAULT_N,
@@ -283,6 +289,11 @@ def related_papers(spark: SparkSession, folder: str) -> DataFrame:
     return cocitation.related_papers(Corpus(spark, folder).citations(), DEFAULT_N)
 
 
+def citation_disruption(spark: SparkSession, folder: str) -> DataFrame:
+    """For each cited paper, how many papers cite it with its sources, and how many in their place."""
+    return disruption.citation_disruption(Corpus(spark, folder).citations())
+
+
 def citation_lineage(spark: SparkSession, folder: str, paper: int | None = None) -> DataFrame:
     """Every paper that builds on ``paper`` (the most cited one by default), and over how many citations."""
     edges = Corpus(spark, folder).citations()
