@@ -17,13 +17,14 @@ from scriptorium.plans import jobs, reports
 from scriptorium.plans.reports import DEFAULT_NEEDLE
 from scriptorium.session import build_session
 from scriptorium.sources.search_server import HttpTransport
+from scriptorium.sources.sinks import write_lines
 from scriptorium.sources.tables import read_papers
 from scriptorium.streaming import history, incremental, streams
 
 
 # Jobs that read text files as well as Parquet tables.
 TEXT_FILE_JOBS = ("word-count", "citation-count", "top-trigrams", "inverted-index", "postings", "text-search", "search-docs",
-                  "top-n", "join-titles", "sort-pairs", "export-index")
+                  "search-index", "top-n", "join-titles", "sort-pairs", "export-index")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
         .add_argument("--n", type=int, default=10)
     job("postings", "one word and paper id per row, in sorted Parquet shards", "papers", "output") \
         .add_argument("--shards", type=int, default=10)
+    find = job("search-index", "the papers that hold every word of a query, from the output of postings", "index", "query", "output")
+    find.add_argument("--shards", type=int, default=10, help="as given to postings")
     job("sort-pairs", "titles as a sorted block-compressed SequenceFile", "titles", "output")
     export = job("export-index", "PUT every paper to a search server; write the reply log", "papers", "reply_log")
     export.add_argument("--host", default="localhost")
@@ -111,6 +114,9 @@ def main(argv: list[str] | None = None) -> int:
         jobs.inverted_index_job(spark, args.papers, args.output, args.shards, args.text_files)
     elif j == "postings":
         jobs.postings_job(spark, args.papers, args.output, args.shards, args.text_files)
+    elif j == "search-index":
+        found = jobs.indexed_search(spark, args.index, args.query, args.shards, args.text_files)
+        write_lines(found.select(found["paper_id"].cast("string")), args.output, "paper_id")
     elif j == "text-search":
         result = jobs.text_search_job(spark, args.papers, args.output, args.needle, args.text_files)
     elif j == "search-docs":

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scriptorium.functions.text import DELIMITER_RUN, lower_word
 from scriptorium.operators.text import document_terms
+from scriptorium.sources.sinks import shard_of
 
 
 def postings(docs: DataFrame, id_col: str = "paper_id", text: str = "body") -> DataFrame:
@@ -41,3 +45,20 @@ def inverted_index(docs: DataFrame, id_col: str = "paper_id", text: str = "body"
     if as_text:
         return lists.select("word", id_list_text(out).alias(out))
     return lists
+
+
+def documents_with_all(postings: DataFrame, query: str, shards: int = 10, id_col: str = "paper_id") -> DataFrame:
+    """``(id)``: the distinct ids under which the texts hold every word of ``query``.
+
+    ``postings`` is an index in ``shards`` shards, as
+    :func:`scriptorium.sources.sinks.read_shards` reads it. The words are known
+    before the scan, so it opens only their shards, and in these skips the
+    parts that can't hold them. A query without words finds nothing.
+    """
+    asked = [lower_word(F.lit(token)) for token in re.split(DELIMITER_RUN, query) if token]
+    if not asked:
+        return postings.select(id_col).limit(0)
+    in_shard = F.col("shard").isin([shard_of(word, shards) for word in asked])
+    found = postings.where(in_shard & F.col("word").isin(asked)).select(id_col, "word").distinct()
+    complete = F.count(F.lit(1)) == F.size(F.array_distinct(F.array(*asked)))
+    return found.groupBy(id_col).agg(complete.alias("_complete")).where("_complete").select(id_col)

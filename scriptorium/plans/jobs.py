@@ -23,7 +23,7 @@ from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
 from scriptorium.operators import index, joins, search, tally, text
 from scriptorium.operators.ranking import sum_by_key, top_n
-from scriptorium.sources.sinks import (total_order, write_kv, write_lines, write_sequence_file, write_sharded,
+from scriptorium.sources.sinks import (read_shards, total_order, write_kv, write_lines, write_sequence_file, write_sharded,
                                         write_shards)
 from scriptorium.sources.tables import read_citations, read_papers, read_tally_files, read_titles, spread
 from scriptorium.sources.text_files import numbered_lines, read_kv, read_lines, split_last_tab
@@ -106,6 +106,16 @@ def postings_job(spark: SparkSession, papers_path: str, output: str, shards: int
     write_shards(postings, output, shards, key="word", value="paper_id")
 
 
+def indexed_search(spark: SparkSession, index_path: str, query: str, shards: int = 10,
+                   text_files: bool = False) -> DataFrame:
+    """``(paper_id)``: the papers that hold every word of ``query``, found in the index of :func:`postings_job` alone.
+
+    ``shards`` and ``text_files`` are those that the index was written with.
+    """
+    ids = "string" if text_files else "bigint"
+    return index.documents_with_all(read_shards(spark, index_path, f"word string, paper_id {ids}"), query, shards)
+
+
 def text_search_job(spark: SparkSession, papers_path: str, output: str, needle: str,
                     text_files: bool = False) -> dict[str, int]:
     """Write ``line<TAB>count`` for each distinct matching line; return the matching-line count."""

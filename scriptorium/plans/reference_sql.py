@@ -247,6 +247,27 @@ FROM counts JOIN holders USING (word) JOIN lengths USING (source_file, line_no),
 WHERE word IN ('than', 'there', '2020')
 GROUP BY source_file, line_no ORDER BY score DESC, source_file, line_no LIMIT 10"""
 
+TRENDING_WORDS_SQL = f"""WITH docs AS (
+  SELECT date_trunc('month', timezone('UTC', any_value(written_at)))::DATE AS month, coalesce(any_value(body), '') AS body
+  FROM papers WHERE written_at IS NOT NULL GROUP BY source_file, line_no),
+toks AS (SELECT month, unnest(regexp_extract_all(body, '{TOKEN_RE}')) AS t FROM docs),
+counts AS (SELECT month, {_LOWER} AS word, count(*)::BIGINT AS a FROM toks GROUP BY ALL),
+both_times AS (
+  SELECT month, word, a, coalesce((SELECT sum(o.a) FROM counts o WHERE o.word = c.word AND o.month < c.month), 0)::DOUBLE AS b,
+         (SELECT sum(o.a) FROM counts o WHERE o.month = c.month)::DOUBLE AS all_a,
+         (SELECT sum(o.a) FROM counts o WHERE o.month < c.month)::DOUBLE AS all_b FROM counts c),
+scored AS (SELECT month, word, a AS cnt, round(2 * (a * ln(a / (all_a * ((a + b) / (all_a + all_b))))
+    + CASE WHEN b > 0 THEN b * ln(b / (all_b * ((a + b) / (all_a + all_b)))) ELSE 0 END), 6) AS score
+  FROM both_times WHERE all_b > 0 AND a / all_a > b / all_b)
+SELECT month, word, cnt, score FROM scored QUALIFY row_number() OVER (PARTITION BY month ORDER BY score DESC, word) <= 10"""
+
+_PHRASE = f"' ' || array_to_string(list_transform(regexp_extract_all(%s, '{TOKEN_RE}'), lambda t: {_LOWER}), ' ') || ' '"
+
+TITLE_MENTIONS_SQL = f"""WITH docs AS (
+  SELECT any_value(paper_id) AS owner, {_PHRASE % "coalesce(any_value(body), '')"} AS words FROM papers GROUP BY source_file, line_no),
+named AS (SELECT DISTINCT paper_id, title, {_PHRASE % "title"} AS phrase FROM titles WHERE regexp_matches(title, '{TOKEN_RE}'))
+SELECT paper_id, title, (SELECT count(*) FROM docs WHERE owner <> paper_id AND contains(words, phrase))::BIGINT AS records FROM named"""
+
 # A raw line cut at its first TAB.
 _KEY = "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END"
 _VALUE = "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END"
@@ -316,6 +337,8 @@ BY_REPORT = {
     "next_words": NEXT_WORDS_SQL,
     "paper_keywords": PAPER_KEYWORDS_SQL,
     "ranked_search": RANKED_SEARCH_SQL,
+    "trending_words": TRENDING_WORDS_SQL,
+    "title_mentions": TITLE_MENTIONS_SQL,
     "citation_history": CITATION_HISTORY_SQL,
     "requests_from_files": REQUESTS_FROM_FILES_SQL,
     "export_failures_by_size": EXPORT_FAILURES_BY_SIZE_SQL,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from scriptorium.functions.export import base_url
 from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
-from scriptorium.operators import (cocitation, disruption, graph, index, joins, lineage, ranking, relevance, search, sketches,
-                                   spelling, tally, text, validation)
+from scriptorium.operators import (cocitation, disruption, graph, index, joins, lineage, mentions, ranking, relevance, search,
+                                   sketches, spelling, tally, text, trends, validation)
 from scriptorium.plans import compositions
 from scriptorium.session import fresh_folder
 from scriptorium.sources.sinks import read_shards, write_shards
@@ -121,6 +121,12 @@ def postings_shards(spark: SparkSession, folder: str) -> DataFrame:
     return read_shards(spark, output, "word string, paper_id bigint")
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of each month whose use rose most over all earlier months."""
+    docs = _papers(spark, folder, "source_file", "line_no", "written_at", "body")
+    return trends.trending_words(trends.monthly_word_counts(docs), DEFAULT_N)
+
+
 def approx_unique_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated vocabulary size, in bounded memory."""
     words = text.tokenize(_papers(spark, folder, "body"))
@@ -248,6 +254,12 @@ def top_cited_titles(spark: SparkSession, folder: str) -> DataFrame:
     return compositions.top_cited_titles(corpus.citations(), corpus.titles(), DEFAULT_N)
 
 
+def title_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records of other papers name each title."""
+    docs = _papers(spark, folder, "source_file", "line_no", "paper_id", "body")
+    return mentions.title_mentions(Corpus(spark, folder).titles(), docs)
+
+
 def join_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Citation counts labelled title[id] for ids with exactly one title."""
     corpus = Corpus(spark, folder)

@@ -49,6 +49,11 @@ def write_sharded(df: DataFrame, path: str, num_shards: int, key: str = "key", v
     write_kv(sharded, path, key, value, mode)
 
 
+def shard_of(key: Column | str, num_shards: int) -> Column:
+    """The shard that :func:`write_shards` puts a key in."""
+    return F.pmod(F.xxhash64(key), F.lit(num_shards)).cast("int")
+
+
 def write_shards(df: DataFrame, path: str, num_shards: int, key: str, value: str) -> None:
     """Write ``(key, value)`` rows as Parquet in ``num_shards`` hash shards, each a folder ``shard=<i>``.
 
@@ -61,7 +66,7 @@ def write_shards(df: DataFrame, path: str, num_shards: int, key: str, value: str
     if num_shards < 1:
         raise ValueError("num_shards must be at least 1")
     order = ["shard", key, value]
-    sharded = df.select(F.pmod(F.xxhash64(key), F.lit(num_shards)).cast("int").alias("shard"), key, value)
+    sharded = df.select(shard_of(key, num_shards).alias("shard"), key, value)
     sharded.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
 
 

@@ -23,11 +23,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scriptorium.functions.dates import utc_day
 from scriptorium.session import fresh_folder
 from scriptorium.sources.storage import read_or_empty
 from scriptorium.sources.tables import Corpus
 from scriptorium.sources.text_files import split_first_tab
-from scriptorium.streaming.incremental import pending_rows, utc_day
+from scriptorium.streaming.incremental import pending_rows
 
 DAYS_SCHEMA = "cited string, load_date date, cnt bigint"
 MERGED_SCHEMA = "load_date date, folder string"

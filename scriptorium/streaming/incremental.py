@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scriptorium.functions.dates import utc_day
 from scriptorium.operators import index, text
 from scriptorium.session import fresh_folder
 from scriptorium.sources.storage import read_or_empty
@@ -51,13 +52,6 @@ LOG_SCHEMA = T.StructType([
 # Days merged as segments before the next base is written.
 COMPACT_EVERY = 8
 
-DAY_MICROS = 86_400_000_000
-
-
-def utc_day(ts: str = "loaded_at"):
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(DAY_MICROS)).cast("int"))
-
 
 def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)

@@ -24,6 +24,9 @@ def test_word_count_and_daily_commands(spark, scratch, capsys):
     assert main(["export-index", papers, str(scratch / "log"), "--dry-run"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["result"] == {"requests": 2}
+    assert main(["postings", papers, str(scratch / "index")]) == 0
+    assert main(["search-index", str(scratch / "index"), "b A", str(scratch / "found")]) == 0
+    assert [r.value for r in spark.read.text(str(scratch / "found")).collect()] == ["1"]
 
 
 def test_report_command_writes_a_named_report(spark, scratch, capsys, data_root):
