@@ -19,7 +19,7 @@ from scriptorium.session import build_session
 from scriptorium.sources.search_server import HttpTransport
 from scriptorium.sources.sinks import write_lines
 from scriptorium.sources.tables import read_papers
-from scriptorium.streaming import history, incremental, streams
+from scriptorium.streaming import freshness, history, incremental, streams
 
 
 # Jobs that read text files as well as Parquet tables.
@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
                        ("citation-count-stream", "running citation counts"),
                        ("index-stats-stream", "running export reply counts")):
         job(name, what + " of files arriving in a folder", "source", "table", "checkpoint")
+    job("index-freshness-stream", "when each arriving paper record became searchable", "papers", "requests", "table", "checkpoint")
     job("text-search-stream", "append matching lines of arriving papers", "source", "output", "checkpoint") \
         .add_argument("needle", nargs="?", default=DEFAULT_NEEDLE)
     compact = sub.add_parser("compact-stream", help="snapshot a running-count table so reads skip old batches")
@@ -92,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 def report_function(name: str):
     """The report called ``name``: a batch report, or a stream or daily store run to completion."""
     for candidate in (f"{name}_report", name):
-        for module in (streams, incremental, history, reports):
+        for module in (streams, freshness, incremental, history, reports):
             fn = getattr(module, candidate, None)
             if callable(fn) and not candidate.startswith("_"):
                 return fn
@@ -138,6 +139,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result = jobs.export_index_job(spark, args.papers, args.reply_log, HttpTransport, prefix, args.resume_from,
                                            args.concurrency, args.set_aside, args.text_files)
+    elif j == "index-freshness-stream":
+        query, _ = freshness.index_freshness_stream(spark, args.papers, args.requests, args.table, args.checkpoint,
+                                                    available_now=False)
+        query.awaitTermination()
     elif j.endswith("-stream") and j != "text-search-stream":
         start = {"word-count-stream": streams.word_count_stream, "trigram-count-stream": streams.trigram_count_stream,
                  "citation-count-stream": streams.citation_count_stream,

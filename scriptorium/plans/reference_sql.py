@@ -287,6 +287,11 @@ sized AS (SELECT ok, CASE WHEN size < 1 THEN 0
           FROM once)
 SELECT size_from, count(*)::BIGINT AS requests, count(*) FILTER (WHERE NOT ok)::BIGINT AS failed FROM sized GROUP BY size_from"""
 
+INDEX_FRESHNESS_SQL = f"""SELECT source_file, line_no, any_value(paper_id) AS paper_id,
+       any_value(timezone('UTC', loaded_at)) AS loaded_at, min(timezone('UTC', sent_at)) AS searchable_at
+FROM papers p LEFT JOIN (SELECT paper_id AS sent_id, sent_at FROM request_log WHERE {_OK}) r
+  ON r.sent_id = p.paper_id AND r.sent_at >= p.loaded_at GROUP BY source_file, line_no"""
+
 # Report name -> statement of its answer. Streams and incremental jobs end at
 # the same answer as the batch report they keep current.
 BY_REPORT = {
@@ -349,4 +354,5 @@ BY_REPORT = {
     "text_search_stream": MATCHING_LINES_SQL,
     "index_stats_stream": INDEX_STATS_SQL,
     "inverted_index_incremental": INVERTED_INDEX_SQL,
+    "index_freshness_stream": INDEX_FRESHNESS_SQL,
 }

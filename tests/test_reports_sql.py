@@ -6,12 +6,12 @@ import pytest
 from oracle import bag_difference, duckdb_rows
 
 from scriptorium.plans import reference_sql, reports
-from scriptorium.streaming import history, incremental, streams
+from scriptorium.streaming import freshness, history, incremental, streams
 
 
 def report_function(name):
     for candidate in (f"{name}_report", name):
-        for module in (streams, incremental, history, reports):
+        for module in (streams, freshness, incremental, history, reports):
             fn = getattr(module, candidate, None)
             if callable(fn):
                 return fn
