@@ -46,7 +46,7 @@ def title_mentions(titles: DataFrame, docs: DataFrame, id_col: str = "paper_id",
 
     texts = docs.select(*key, F.col(id_col).alias("_owner"), lower_words(tokens(text)).alias("_words"))
     text_parts = texts.select(*key, F.explode(F.array_union("_words", _pairs("_words"))).alias("_part"))
-    found = saved(text_parts.join(title_parts.select("_part").distinct(), "_part", "left_semi").distinct(), "text_parts")
+    found = saved(text_parts.join(title_parts.select("_part"), "_part", "left_semi").distinct(), "text_parts")
     holders = count_by(found, "_part", out="_holders")
     rarest = title_parts.join(holders, "_part", "left").groupBy("_phrase").agg(
         F.min(F.struct(F.coalesce("_holders", F.lit(0)).alias("holders"), "_part")).alias("_rarest"))
