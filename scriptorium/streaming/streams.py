@@ -11,6 +11,13 @@ Running counts
     table is correct whether a batch was written zero, one or two times
     before the restart, and nothing is ever deleted.
 
+Counts of keys that rarely repeat
+    Almost every trigram is new, so state with a row per trigram would grow
+    as large as the text. Trigrams are counted within each micro-batch
+    instead, and these counts are the state: a table with one committed part
+    per batch, which readers add up. A batch costs its own rows only,
+    however much was counted before. A replayed batch is committed once.
+
 Line search
     Matching lines need no state; they go to Spark's file sink, whose own
     commit log makes each batch's files visible exactly once.
@@ -134,7 +141,73 @@ class RunningTable:
         return int(upto)
 
 
-def start_running(aggregate: DataFrame, table: RunningTable, checkpoint: str, available_now: bool = True,
+BATCH_LOG_SCHEMA = T.StructType([
+    T.StructField("first", T.LongType()),
+    T.StructField("upto", T.LongType()),
+    T.StructField("location", T.StringType()),
+])
+
+
+@dataclass(frozen=True)
+class AddedCounts:
+    """A table of running counts that stores what each micro-batch adds.
+
+    Every batch is a folder of its own under ``path``. It counts once its row
+    is in the log, so a half-written batch is never read and a replayed one
+    is never added twice. :meth:`compact` folds the batches so far into one
+    part. Nothing is deleted.
+    """
+
+    path: str
+    key: str
+    schema: T.StructType
+    cnt: str = "cnt"
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path.rstrip('/')}_log"
+
+    def _parts(self, spark: SparkSession) -> list:
+        """The log rows that make up the table: the longest fold and the batches after it, one row each."""
+        logged = read_or_empty(spark, self.log_path, BATCH_LOG_SCHEMA, "json").collect()
+        parts: list = []
+        for row in sorted(logged, key=lambda r: (r["first"], -r["upto"], r["location"])):
+            if not parts or row["first"] > parts[-1]["upto"]:
+                parts.append(row)
+        return parts
+
+    def _write(self, rows: DataFrame, first: int, upto: int) -> None:
+        location = f"{self.path.rstrip('/')}/{first:012d}-{upto:012d}-{uuid.uuid4().hex[:12]}"
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(location)
+        rows.sparkSession.range(1).select(
+            F.lit(first).cast("bigint").alias("first"), F.lit(upto).cast("bigint").alias("upto"),
+            F.lit(location).alias("location")).write.mode("append").json(self.log_path)
+
+    def write_batch(self, counts: DataFrame, batch_id: int) -> None:
+        """Add the counts of one micro-batch, unless they were added before."""
+        parts = self._parts(counts.sparkSession)
+        if not parts or parts[-1]["upto"] < batch_id:
+            self._write(counts, int(batch_id), int(batch_id))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The current count of every key."""
+        parts = self._parts(spark)
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*[part["location"] for part in parts])
+        # The keys of one part are distinct.
+        return rows if len(parts) == 1 else rows.groupBy(self.key).agg(F.sum(self.cnt).alias(self.cnt))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold all batches into one part; returns the last batch id covered, None if there is nothing to fold."""
+        parts = self._parts(spark)
+        if len(parts) < 2:
+            return None
+        self._write(self.current(spark), parts[0]["first"], parts[-1]["upto"])
+        return parts[-1]["upto"]
+
+
+def start_running(aggregate: DataFrame, table: RunningTable | AddedCounts, checkpoint: str, available_now: bool = True,
                   once: bool = False, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start a streaming aggregation that keeps ``table`` current.
 
@@ -156,8 +229,8 @@ def word_table(path: str) -> RunningTable:
         T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())]))
 
 
-def trigram_table(path: str) -> RunningTable:
-    return RunningTable(path, ("trigram",), ("cnt",), T.StructType([
+def trigram_table(path: str) -> AddedCounts:
+    return AddedCounts(path, "trigram", T.StructType([
         T.StructField("trigram", T.StringType()), T.StructField("cnt", T.LongType())]))
 
 
@@ -182,11 +255,18 @@ def word_count_stream(spark: SparkSession, papers_path: str, table_path: str, ch
 
 def trigram_count_stream(spark: SparkSession, papers_path: str, table_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, spread: int | None = None,
-                         **trigger) -> tuple[StreamingQuery, RunningTable]:
-    """Running trigram counts of arriving paper rows."""
+                         on_batch: Callable[[DataFrame, int], None] | None = None,
+                         **trigger) -> tuple[StreamingQuery, AddedCounts]:
+    """Running trigram counts of arriving paper rows.
+
+    The checkpoint holds the progress, the table the counts of each batch.
+    ``on_batch`` replaces the table writer, as in :func:`start_running`.
+    """
     papers = stream_table(spark, papers_path, "papers", max_files_per_trigger, spread)
     table = trigram_table(table_path)
-    return start_running(text.trigram_counts(papers), table, checkpoint, **trigger), table
+    write = on_batch or table.write_batch
+    return start_running(papers.select("body"), table, checkpoint,
+                         on_batch=lambda batch, batch_id: write(text.trigram_counts(batch), batch_id), **trigger), table
 
 
 def citation_count_stream(spark: SparkSession, citations_path: str, table_path: str, checkpoint: str,
@@ -237,12 +317,13 @@ def read_search_output(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 # Reports over a data-set folder: each runs its stream over the whole table from a fresh
-# checkpoint under the cluster's checkpoint folder and returns the resulting table. The papers
-# table is one file, so its text is spread over the cluster's cores before it is tokenized.
+# checkpoint under the cluster's checkpoint folder and returns the resulting table. If the papers
+# table has few input splits, its text is spread over the cluster's cores before it is tokenized.
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def _spread(spark: SparkSession, folder: str) -> int | None:
+    cores = spark.sparkContext.defaultParallelism
+    return cores if Corpus(spark, folder).table("papers").rdd.getNumPartitions() < cores else None
 
 
 def _run(start, spark: SparkSession, source: str, purpose: str, spread: int | None = None):
@@ -255,13 +336,13 @@ def _run(start, spark: SparkSession, source: str, purpose: str, spread: int | No
 def word_count_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept by the stream once every papers row has arrived."""
     return _run(word_count_stream, spark, Corpus(spark, folder).path("papers"), "word_count_stream",
-                _cores(spark)).current(spark)
+                _spread(spark, folder)).current(spark)
 
 
 def trigram_count_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trigram counts kept by the stream once every papers row has arrived."""
     return _run(trigram_count_stream, spark, Corpus(spark, folder).path("papers"),
-                "trigram_count_stream", _cores(spark)).current(spark)
+                "trigram_count_stream", _spread(spark, folder)).current(spark)
 
 
 def citation_count_stream_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +361,6 @@ def text_search_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Matching lines appended by the search stream once every papers row has arrived."""
     run = fresh_folder(spark, "text_search_stream")
     query = text_search_stream(spark, Corpus(spark, folder).path("papers"), f"{run}/table", f"{run}/checkpoint",
-                               spread=_cores(spark))
+                               spread=_spread(spark, folder))
     query.awaitTermination()
     return read_search_output(spark, f"{run}/table")

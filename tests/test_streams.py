@@ -240,3 +240,28 @@ def test_daily_store_compaction_keeps_the_table(spark, scratch):
     kinds = [e["kind"] for e in store.log()]
     assert kinds == ["segment", "segment", "base", "segment", "segment", "base", "segment"]
     assert bag(store.current()) == bag(text.word_count(rows))
+
+
+def test_trigram_stream_keeps_no_state_but_its_table(spark, scratch):
+    chunks = paper_chunks()
+    src = land(spark, scratch, "papers", PAPERS_SCHEMA, 0, chunks[0])
+    table, ckpt = str(scratch / "tt"), scratch / "tc"
+    q, t = streams.trigram_count_stream(spark, src, table, str(ckpt))
+    q.awaitTermination()
+    land(spark, scratch, "papers", PAPERS_SCHEMA, 1, chunks[1])
+
+    def crash_after_write(batch, batch_id):
+        t.write_batch(batch, batch_id)
+        raise RuntimeError("made-up crash after the sink wrote")
+
+    q, _ = streams.trigram_count_stream(spark, src, table, str(ckpt), on_batch=crash_after_write)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    # The restarted job replays the batch, whose counts are there already.
+    land(spark, scratch, "papers", PAPERS_SCHEMA, 2, chunks[2])
+    q, t = streams.trigram_count_stream(spark, src, table, str(ckpt))
+    q.awaitTermination()
+    want = bag(text.trigram_counts(spark.createDataFrame(all_rows(chunks), PAPERS_SCHEMA)))
+    assert bag(t.current(spark)) == want
+    assert not (ckpt / "state").exists()
+    assert t.compact(spark) == 2 and t.compact(spark) is None and bag(t.current(spark)) == want
