@@ -1,27 +1,28 @@
 """Stored tables kept current by merging each day's newly loaded rows.
 
-A store is a folder with two parts:
+A store is a folder with three parts:
 
 ``segments/``
-    One folder per merged day with that day's summary, written once and
-    never changed.
+    One folder per run with the summaries of the days that it found pending,
+    partitioned by day, so the input is read once per run however many days
+    it merges. A day's partition is its segment, written once and never
+    changed.
 ``versions/``
-    Complete copies of the table (bases), written every ``compact_every``
-    days by folding the earlier base and the segments since it together.
+    Bases: the summaries of several days in a row, folded into one.
 ``merged/``
     The merge log: one JSON row per merged day naming the segment or the
-    base written for it. A folder counts only once its log row is
-    committed; the table is the last base combined with the segments
-    logged after it, in one aggregation.
-``staging/``
-    One folder per run holding the summaries of the days that run found
-    pending, partitioned by day, so the input is read once per run however
-    many days it merges.
+    base written for it, and the first day that a base covers. A folder
+    counts only once its log row is committed; the table is the latest
+    bases and segments that together cover all days, combined in one
+    aggregation.
 
 Days (UTC dates of ``loaded_at``) are merged in ascending order, each at
 most once: a restart reads the log and merges the days that are not in it.
-A merged day costs a write of its own summary, not of the whole table; the
-whole table is rewritten only at compaction. If a run stops after writing a
+A merged day costs a write of its own summary, not of the whole table. Every
+``compact_every`` days their segments are folded into a base, every
+``compact_every`` such bases into a larger one, and so on: with k days to a
+fold, a row is rewritten about log_k(days) times, and the table never has more
+than k - 1 parts of a size. If a run stops after writing a
 folder but before logging it, that folder is never read and the day is
 merged again. Nothing is deleted.
 """
@@ -47,9 +48,11 @@ LOG_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("version", T.StringType()),
     T.StructField("kind", T.StringType()),
+    # The seq of the first day in a base; without it, a base holds all days up to its own.
+    T.StructField("first", T.LongType()),
 ])
 
-# Days merged as segments before the next base is written.
+# Parts of one size (days at first) that are folded into the next larger one.
 COMPACT_EVERY = 8
 
 
@@ -85,6 +88,8 @@ class DailyStore:
         self.summarize = summarize
         self.combine = combine
         self.compact_every = compact_every
+        # The folder of the segments that the current run writes.
+        self.segments = f"{self.root}/segments"
 
     @property
     def log_path(self) -> str:
@@ -96,17 +101,26 @@ class DailyStore:
         return sorted(rows, key=lambda r: r["seq"])
 
     @staticmethod
-    def _last_base(entries: list) -> int | None:
-        return max((i for i, e in enumerate(entries) if e["kind"] != "segment"), default=None)
-
-    def _parts(self, entries: list) -> list[DataFrame]:
-        """The last base and the segments logged after it."""
-        last_base = self._last_base(entries)
-        start = 0 if last_base is None else last_base
-        return [self.spark.read.schema(self.schema).parquet(e["version"]) for e in entries[start:]]
+    def _first(entry: Row) -> int:
+        """The seq of the first day that an entry's folder covers."""
+        if entry["first"] is not None:
+            return entry["first"]
+        return entry["seq"] if entry["kind"] == "segment" else 0
+
+    def _live(self, entries: list) -> list:
+        """The latest bases and segments that together cover every merged day once, in order."""
+        live: list = []
+        for entry in reversed(entries):
+            if not live or entry["seq"] < self._first(live[-1]):
+                live.append(entry)
+        return live[::-1]
+
+    def _parts(self, live: list) -> list[DataFrame]:
+        """The tables of ``live`` entries; a day without any word has none."""
+        return [self.spark.read.schema(self.schema).parquet(e["version"]) for e in live if e["version"] is not None]
 
     def _version(self, entries: list) -> DataFrame:
-        parts = self._parts(entries)
+        parts = self._parts(self._live(entries))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return parts[0] if len(parts) == 1 else self.combine(parts)
@@ -115,23 +129,29 @@ class DailyStore:
         """The table after the last merged day (no rows before the first)."""
         return self._version(self.log())
 
-    def _commit(self, entries: list, day: dt.date, batch: DataFrame) -> list:
+    def _fold_from(self, seq: int) -> int:
+        """The seq of the first day to fold into the version of day ``seq``; ``seq`` itself if none is due."""
+        if self.compact_every == 1:
+            return 0
+        days = 1
+        while (seq + 1) % (days * self.compact_every) == 0:
+            days *= self.compact_every
+        return seq + 1 - days
+
+    def _commit(self, entries: list, day: dt.date, batch: DataFrame | None) -> list:
+        """Log ``day``, whose summary is ``batch`` (None if it has no rows), after any fold that is due."""
         seq = entries[-1]["seq"] + 1 if entries else 0
-        last_base = self._last_base(entries)
-        segments_since_base = len(entries) - (0 if last_base is None else last_base + 1)
-        tag = f"{seq:08d}-{day.isoformat()}-{uuid.uuid4().hex[:12]}"
-        if entries and segments_since_base + 1 >= self.compact_every:
-            kind, location = "base", f"{self.root}/versions/{tag}"
-            table = self.combine([*self._parts(entries), batch])
-        else:
-            kind, location = "segment", f"{self.root}/segments/{tag}"
-            table = batch
-        table.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(location)
-        entry = self.spark.range(1).select(
-            F.lit(seq).cast("bigint").alias("seq"), F.lit(day).alias("day"), F.lit(location).alias("version"),
-            F.lit(kind).alias("kind"))
-        entry.write.mode("append").json(self.log_path)
-        return [*entries, Row(seq=seq, day=day, version=location, kind=kind)]
+        folded = [e for e in self._live(entries) if e["seq"] >= self._fold_from(seq)]
+        parts = self._parts(folded) + ([] if batch is None else [batch])
+        kind, first = ("base", self._first(folded[0])) if folded else ("segment", seq)
+        location = None if batch is None else f"{self.segments}/day={day.isoformat()}"
+        if folded and parts:
+            location = f"{self.root}/versions/{seq:08d}-{day.isoformat()}-{uuid.uuid4().hex[:12]}"
+            self.combine(parts).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(location)
+        entry = Row(seq=seq, day=day, version=location, kind=kind, first=first)
+        self.spark.range(1).select(*[F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA]) \
+            .write.mode("append").json(self.log_path)
+        return [*entries, entry]
 
     def run(self, rows: DataFrame, ts: str = "loaded_at", max_days: int | None = None,
             before: dt.date | None = None) -> list[dt.date]:
@@ -143,8 +163,9 @@ class DailyStore:
         pending days reach the scan of ``rows``.
 
         The rows of all pending days are summarized in one pass, grouped by
-        day, into a staging table partitioned by day; each day's merge then
-        reads only its own partition. Returns the days merged.
+        day, and written partitioned by day: the segments of these days. The
+        rows of a day are brought together first, so that a segment has few
+        files however many days there are. Returns the days merged.
         """
         entries = self.log()
         merged = {entry["day"] for entry in entries}
@@ -154,12 +175,14 @@ class DailyStore:
         if not days:
             return []
         dated = pending_rows(rows, days, ts)
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        self.summarize(dated, ["day"]).write.mode("errorifexists").partitionBy("day").parquet(staging)
-        staged_schema = T.StructType([*self.schema.fields, T.StructField("day", T.DateType())])
-        staged = read_or_empty(self.spark, staging, staged_schema)
+        self.segments = f"{self.root}/segments/{uuid.uuid4().hex}"
+        self.summarize(dated, ["day"]).hint("rebalance", "day") \
+            .write.mode("errorifexists").partitionBy("day").parquet(self.segments)
+        schema = T.StructType([*self.schema.fields, T.StructField("day", T.DateType())])
+        filled = {r["day"] for r in self.spark.read.schema(schema).parquet(self.segments).select("day").distinct().collect()}
         for day in days:
-            batch = staged.where(F.col("day") == F.lit(day)).drop("day")
+            batch = self.spark.read.schema(self.schema).parquet(f"{self.segments}/day={day.isoformat()}") \
+                if day in filled else None
             entries = self._commit(entries, day, batch)
         return days
 

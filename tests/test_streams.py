@@ -265,3 +265,18 @@ def test_trigram_stream_keeps_no_state_but_its_table(spark, scratch):
     assert bag(t.current(spark)) == want
     assert not (ckpt / "state").exists()
     assert t.compact(spark) == 2 and t.compact(spark) is None and bag(t.current(spark)) == want
+
+
+@pytest.mark.parametrize("make", [incremental.word_count_store, incremental.inverted_index_store])
+def test_daily_store_folds_few_days_often_and_many_seldom(spark, scratch, make):
+    import datetime as dt
+
+    # The third day has no words.
+    rows = spark.createDataFrame([(i, "f", i, None, dt.datetime(2026, 3, i, 8, tzinfo=dt.timezone.utc),
+                                   None if i == 3 else f"w{i % 3} common") for i in range(1, 10)], PAPERS_SCHEMA)
+    store = make(spark, str(scratch / "store"))
+    store.compact_every = 2
+    assert len(store.run(rows, max_days=3)) == 3 and len(store.run(rows)) == 6
+    assert [e["first"] for e in store.log()] == [0, 0, 2, 0, 4, 4, 6, 0, 8]
+    found = store.current() if make is incremental.word_count_store else incremental.postings_as_text(store)
+    assert bag(found) == bag((text.word_count if make is incremental.word_count_store else index.inverted_index)(rows))
