@@ -280,3 +280,12 @@ def test_daily_store_folds_few_days_often_and_many_seldom(spark, scratch, make):
     assert [e["first"] for e in store.log()] == [0, 0, 2, 0, 4, 4, 6, 0, 8]
     found = store.current() if make is incremental.word_count_store else incremental.postings_as_text(store)
     assert bag(found) == bag((text.word_count if make is incremental.word_count_store else index.inverted_index)(rows))
+
+
+def test_a_day_is_written_once_as_its_segment(spark, scratch):
+    rows = spark.createDataFrame(all_rows(paper_chunks()), PAPERS_SCHEMA)
+    root = scratch / "store"
+    store = incremental.word_count_store(spark, str(root))
+    store.run(rows)
+    written = {str(path.parent) for path in root.rglob("part-*.parquet")}
+    assert written == {entry["version"] for entry in store.log()} and len(written) == 2
