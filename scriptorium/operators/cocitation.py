@@ -13,6 +13,10 @@ BLOCK = 256
 COPIES = 32
 
 
+# Citations for each task that counts pairs of cited papers.
+TASK_CITATIONS = 100_000
+
+
 def reference_blocks(edges: DataFrame, citing: str = "citing_id", cited: str = "cited_id") -> DataFrame:
     """``(lower, upper)``: lists of cited ids that share a citing paper, such that every two different references of
     a paper meet in exactly one row: both in ``lower``, or one in each.
@@ -44,11 +48,18 @@ def reference_blocks(edges: DataFrame, citing: str = "citing_id", cited: str = "
 
 
 def cited_together(edges: DataFrame, citing: str = "citing_id", cited: str = "cited_id") -> DataFrame:
-    """``(a, b, shared)`` for every two papers a < b cited together: by how many papers."""
+    """``(a, b, shared)`` for every two papers a < b cited together: by how many papers.
+
+    Most pairs are rare, so a task holds nearly all that it counts. They are
+    dealt over tasks in proportion to the citations, which keeps a task's
+    memory the same however large the graph.
+    """
+    tasks = 1 + edges.count() // TASK_CITATIONS
     blocks = reference_blocks(edges, citing, cited)
     pairs = blocks.select("upper", F.explode("lower").alias("a"), F.coalesce("upper", "lower").alias("others")) \
         .select("upper", "a", F.explode("others").alias("b")).where(F.col("upper").isNotNull() | (F.col("a") < F.col("b")))
-    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def related_papers(edges: DataFrame, n: int = 10, citing: str = "citing_id", cited: str = "cited_id") -> DataFrame:

@@ -6,7 +6,9 @@ import re
 
 from plans import plan_text
 
+from scriptorium.operators import cocitation
 from scriptorium.plans import reports
+from scriptorium.sources import tables
 
 
 def test_top_n_is_take_ordered(spark, sf001):
@@ -37,3 +39,9 @@ def test_no_python_outside_the_export(spark, sf001):
 def test_top_cited_titles_filters_titles_at_the_scan(spark, sf001):
     plan = plan_text(reports.top_cited_titles(spark, sf001))
     assert re.search(r"PushedFilters: \[.*In\(paper_id", plan)
+
+
+def test_pairs_are_counted_in_more_tasks_for_more_citations(spark, sf001, monkeypatch):
+    monkeypatch.setattr(cocitation, "TASK_CITATIONS", 300)
+    tasks = 1 + tables.Corpus(spark, sf001).citations().count() // 300
+    assert re.search(rf"hashpartitioning\(a#\d+L, b#\d+L, {tasks}\)", plan_text(reports.related_papers(spark, sf001)))
