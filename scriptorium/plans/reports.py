@@ -84,7 +84,7 @@ def top_trigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word per paper id, over all rows of that paper."""
-    return text.term_frequencies(_papers(spark, folder, "paper_id", "body"))
+    return text.term_frequencies(Corpus(spark, folder).papers_in_parts(["paper_id", "body"]))
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_words(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest token after every two tokens in a row, with its probability."""
-    return text.next_words(_papers(spark, folder, "body"))
+    return text.next_words(Corpus(spark, folder).papers_in_parts(["body"]))
 
 
 def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +109,8 @@ def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def paper_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most characteristic words of every paper record."""
-    return relevance.keywords(_papers(spark, folder, "source_file", "line_no", "paper_id", "body"), DEFAULT_N,
-                              keep=["paper_id"])
+    docs = Corpus(spark, folder).papers_in_parts(["source_file", "line_no", "paper_id", "body"])
+    return relevance.keywords(docs, DEFAULT_N, keep=["paper_id"])
 
 
 def postings_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,10 @@ filters still reach the Parquet scan.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PAPERS_SCHEMA = T.StructType([
@@ -94,6 +97,16 @@ def read_index_replies(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "index_replies")
 
 
+# Bytes of Parquet files behind the text that one task gets where it holds most words or trigrams of it in memory.
+PART_BYTES = 8 << 20
+
+
+def file_bytes(df: DataFrame) -> int:
+    """The size of the files that a table is read from."""
+    files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.sum("file_size")).first()[0] or 0
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer input splits than the cluster has cores.
 
@@ -132,6 +145,18 @@ class Corpus:
             df = df.select(*columns)
         return spread(df)
 
+    def papers_in_parts(self, columns: list[str]) -> DataFrame:
+        """The papers in parts of about :data:`PART_BYTES`, for counts that hardly shrink within a task.
+
+        Counting words by paper, or trigrams, keeps nearly every token of a
+        task's text in memory. With parts of a fixed size a larger table gives
+        more tasks, not larger ones.
+        """
+        df = self.table("papers")
+        parts = math.ceil(file_bytes(df) / PART_BYTES)
+        df = spread(df.select(*columns))
+        return df.repartition(parts) if df.rdd.getNumPartitions() < parts else df
+
     def citations(self) -> DataFrame:
         return self.table("citations")
 

@@ -45,3 +45,10 @@ def test_pairs_are_counted_in_more_tasks_for_more_citations(spark, sf001, monkey
     monkeypatch.setattr(cocitation, "TASK_CITATIONS", 300)
     tasks = 1 + tables.Corpus(spark, sf001).citations().count() // 300
     assert re.search(rf"hashpartitioning\(a#\d+L, b#\d+L, {tasks}\)", plan_text(reports.related_papers(spark, sf001)))
+
+
+def test_larger_tables_give_more_tasks_not_larger_ones(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 10_000)
+    parts = -(-tables.file_bytes(tables.Corpus(spark, sf001).table("papers")) // 10_000)
+    for report in (reports.term_frequencies, reports.next_words):
+        assert f"RoundRobinPartitioning({parts})" in plan_text(report(spark, sf001))
