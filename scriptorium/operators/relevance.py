@@ -18,6 +18,9 @@ from scriptorium.sources.storage import saved
 
 DOCUMENT_KEY = ["source_file", "line_no"]
 
+# The commonest words, which make up most of any text, are looked up in a table of this many that every task gets.
+COMMON_WORDS = 50_000
+
 
 def _query_words(query: str) -> tuple[Column, int]:
     """The distinct words of a query as an array, and the most it can hold."""
@@ -67,9 +70,9 @@ def keywords(docs: DataFrame, n: int = 10, text: str = "body", key: list[str] |
 
     Besides its words, every row counts the empty word once. No text holds
     it, so its count is the document's number of copies, which the other
-    counts are divided by, and its frequency is the number of documents. Both
-    tables of counts are written before they are joined: a word that most
-    documents hold is then split over several tasks by adaptive execution.
+    counts are divided by, and its frequency is the number of documents. The
+    frequencies of the :data:`COMMON_WORDS` commonest words are looked up
+    where the counts are; only rarer words are shuffled to theirs.
     """
     if n <= 0:
         raise ValueError("n must be positive")
@@ -78,7 +81,10 @@ def keywords(docs: DataFrame, n: int = 10, text: str = "body", key: list[str] |
     counts = saved(count_by(words.select(*key, *keep, lower_word("_token").alias("word")), *key, *keep, "word"), "keywords")
     holders = saved(count_by(counts, "word", out="holders"), "keywords")
     documents = holders.where("word = ''").select("holders").scalar()
-    weighted = counts.join(holders, "word").withColumn("_rarity", F.log(documents / F.col("holders")))
+    common = F.broadcast(holders.orderBy(F.desc("holders"), "word").limit(COMMON_WORDS))
+    frequent = counts.join(common, "word")
+    rare = counts.join(common, "word", "left_anti").join(holders, "word")
+    weighted = frequent.unionByName(rare).withColumn("_rarity", F.log(documents / F.col("holders")))
     # A group is the vocabulary of one document.
     entry = F.struct("word", "cnt", "_rarity")
     copies = F.max(F.when(F.col("word") == "", F.col("cnt")))

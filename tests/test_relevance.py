@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from brute import lines, tokens, words
+from plans import plan_text
 
 from scriptorium.operators import relevance, text
 
@@ -61,6 +62,14 @@ def test_keywords(docs, n):
     assert all(found[key] == pytest.approx(expected[key], abs=2e-6) for key in found)
 
 
+def test_keywords_shuffle_only_rare_words_to_their_frequencies(docs, monkeypatch):
+    expected = {tuple(r) for r in relevance.keywords(docs, 3).collect()}
+    monkeypatch.setattr(relevance, "COMMON_WORDS", 4)
+    found = relevance.keywords(docs, 3)
+    assert {tuple(r) for r in found.collect()} == expected
+    assert "LeftAnti, BuildRight" in plan_text(relevance.keywords(docs, 3), "simple")
+
+
 def test_no_documents(docs):
     nothing = docs.limit(0)
     assert relevance.keywords(nothing).collect() == [] == relevance.ranked_search(nothing, "the").collect()
