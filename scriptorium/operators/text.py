@@ -118,10 +118,14 @@ def next_words(docs: DataFrame, text: str = "body") -> DataFrame:
     equally frequent followers the first in byte order is taken.
     ``probability`` is the follower's share of all that follow the two. Both
     aggregations combine rows before they shuffle them, so neither a frequent
-    trigram nor a context with very many followers gathers in one task.
+    trigram nor a context with very many followers gathers in one task. What
+    they shuffle is one text for the two or three tokens, which no token can
+    hold a space of: that takes fewer bytes than a column for each.
     """
-    followers = count_by(_token_runs(docs, text, []).select("_z.*"), "a", "b", "c")
+    followers = trigram_counts(docs, text).select(
+        F.substring_index("trigram", " ", 2).alias("pair"), F.substring_index("trigram", " ", -1).alias("c"), "cnt")
     likeliest = F.min(F.struct((-F.col("cnt")).alias("minus"), "c")).alias("best")
-    return followers.groupBy("a", "b").agg(likeliest, F.sum("cnt").alias("all")).select(
-        F.col("a").alias("token1"), F.col("b").alias("token2"), F.col("best.c").alias("next_token"),
+    return followers.groupBy("pair").agg(likeliest, F.sum("cnt").alias("all")).select(
+        F.substring_index("pair", " ", 1).alias("token1"), F.substring_index("pair", " ", -1).alias("token2"),
+        F.col("best.c").alias("next_token"),
         (-F.col("best.minus")).alias("cnt"), (-F.col("best.minus") / F.col("all")).alias("probability"))

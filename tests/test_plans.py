@@ -52,3 +52,8 @@ def test_larger_tables_give_more_tasks_not_larger_ones(spark, sf001, monkeypatch
     parts = -(-tables.file_bytes(tables.Corpus(spark, sf001).table("papers")) // 10_000)
     for report in (reports.term_frequencies, reports.next_words):
         assert f"RoundRobinPartitioning({parts})" in plan_text(report(spark, sf001))
+
+
+def test_next_words_shuffles_tokens_as_one_text(spark, sf001):
+    plan = plan_text(reports.next_words(spark, sf001))
+    assert "hashpartitioning(trigram#" in plan and "hashpartitioning(pair#" in plan
