@@ -75,6 +75,23 @@ def test_title_mentions(spark):
     assert mentions.title_mentions(titles.limit(0), docs).collect() == []
 
 
+def test_parts_of_titles_are_not_kept_from_texts(spark, monkeypatch):
+    rows, saved = {}, mentions.saved
+
+    def counting(df, purpose):
+        table = saved(df, purpose)
+        if "line_no" in table.columns:
+            rows[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(mentions, "saved", counting)
+    titles = spark.createDataFrame([(1, "on the mat of the cat in a hat"), (2, "a dog of the cat")], "paper_id bigint, title string")
+    texts = [("f", i, 3, "on the mat the cat in of the cat a dog of") for i in range(50)] + [("f", 50, 3, "on the mat of the cat in a hat")]
+    docs = spark.createDataFrame(texts, "source_file string, line_no bigint, paper_id bigint, body string")
+    assert {(r.paper_id, r.records) for r in mentions.title_mentions(titles, docs).collect()} == {(1, 1), (2, 0)}
+    assert rows and max(rows.values()) < len(texts)
+
+
 LINES = ["a b\tThe cat. the Cat", "x,1\tcat", "x,1\tthe", "\tthe cat sat", "007\tcat the", "7\tcat\tthe", "no text", "", "9\tthe"]
 
 
