@@ -18,13 +18,14 @@ A store is a folder with three parts:
 
 Days (UTC dates of ``loaded_at``) are merged in ascending order, each at
 most once: a restart reads the log and merges the days that are not in it.
-A merged day costs a write of its own summary, not of the whole table. Every
+A merged day costs a write of its own summary, not of the whole table. The
+log is written at every fold and at the end of a run, also of one that fails. Every
 ``compact_every`` days their segments are folded into a base, every
 ``compact_every`` such bases into a larger one, and so on: with k days to a
 fold, a row is rewritten about log_k(days) times, and the table never has more
 than k - 1 parts of a size. If a run stops after writing a
 folder but before logging it, that folder is never read and the day is
-merged again. Nothing is deleted.
+merged again, with the days since the last fold. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -115,15 +116,19 @@ class DailyStore:
                 live.append(entry)
         return live[::-1]
 
-    def _parts(self, live: list) -> list[DataFrame]:
-        """The tables of ``live`` entries; a day without any word has none."""
-        return [self.spark.read.schema(self.schema).parquet(e["version"]) for e in live if e["version"] is not None]
+    def _combined(self, folders: list[str]) -> DataFrame:
+        """The tables in ``folders`` as one; they are read in one scan, which packs small ones into few tasks."""
+        table = self.spark.read.schema(self.schema).parquet(*folders)
+        return table if len(folders) == 1 else self.combine([table])
+
+    @staticmethod
+    def _folders(live: list) -> list[str]:
+        """The folders of ``live`` entries; a day without any word has none."""
+        return [e["version"] for e in live if e["version"] is not None]
 
     def _version(self, entries: list) -> DataFrame:
-        parts = self._parts(self._live(entries))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return parts[0] if len(parts) == 1 else self.combine(parts)
+        folders = self._folders(self._live(entries))
+        return self._combined(folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def current(self) -> DataFrame:
         """The table after the last merged day (no rows before the first)."""
@@ -139,19 +144,22 @@ class DailyStore:
         return seq + 1 - days
 
     def _commit(self, entries: list, day: dt.date, batch: DataFrame | None) -> list:
-        """Log ``day``, whose summary is ``batch`` (None if it has no rows), after any fold that is due."""
+        """Add the entry of ``day``, whose summary is ``batch`` (None if it has no rows), after any fold that is due."""
         seq = entries[-1]["seq"] + 1 if entries else 0
         folded = [e for e in self._live(entries) if e["seq"] >= self._fold_from(seq)]
-        parts = self._parts(folded) + ([] if batch is None else [batch])
         kind, first = ("base", self._first(folded[0])) if folded else ("segment", seq)
         location = None if batch is None else f"{self.segments}/day={day.isoformat()}"
-        if folded and parts:
+        folders = self._folders(folded) + ([] if location is None else [location])
+        if folded and folders:
             location = f"{self.root}/versions/{seq:08d}-{day.isoformat()}-{uuid.uuid4().hex[:12]}"
-            self.combine(parts).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(location)
-        entry = Row(seq=seq, day=day, version=location, kind=kind, first=first)
-        self.spark.range(1).select(*[F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA]) \
-            .write.mode("append").json(self.log_path)
-        return [*entries, entry]
+            self._combined(folders).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(location)
+        return [*entries, Row(seq=seq, day=day, version=location, kind=kind, first=first)]
+
+    def _record(self, entries: list) -> None:
+        """Write entries to the merge log, in one file."""
+        if entries:
+            rows = [F.struct(*[F.lit(e[f.name]).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA]) for e in entries]
+            self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).write.mode("append").json(self.log_path)
 
     def run(self, rows: DataFrame, ts: str = "loaded_at", max_days: int | None = None,
             before: dt.date | None = None) -> list[dt.date]:
@@ -180,10 +188,17 @@ class DailyStore:
             .write.mode("errorifexists").partitionBy("day").parquet(self.segments)
         schema = T.StructType([*self.schema.fields, T.StructField("day", T.DateType())])
         filled = {r["day"] for r in self.spark.read.schema(schema).parquet(self.segments).select("day").distinct().collect()}
-        for day in days:
-            batch = self.spark.read.schema(self.schema).parquet(f"{self.segments}/day={day.isoformat()}") \
-                if day in filled else None
-            entries = self._commit(entries, day, batch)
+        recorded = len(entries)
+        try:
+            for day in days:
+                batch = self.spark.read.schema(self.schema).parquet(f"{self.segments}/day={day.isoformat()}") \
+                    if day in filled else None
+                entries = self._commit(entries, day, batch)
+                if entries[-1]["kind"] == "base":
+                    self._record(entries[recorded:])
+                    recorded = len(entries)
+        finally:
+            self._record(entries[recorded:])
         return days
 
 

@@ -282,6 +282,18 @@ def test_daily_store_folds_few_days_often_and_many_seldom(spark, scratch, make):
     assert bag(found) == bag((text.word_count if make is incremental.word_count_store else index.inverted_index)(rows))
 
 
+def test_the_log_of_many_days_has_few_files(spark, scratch):
+    import datetime as dt
+
+    rows = spark.createDataFrame([(i, "f", i, None, dt.datetime(2026, 3, i, 8, tzinfo=dt.timezone.utc), f"w{i}")
+                                  for i in range(1, 11)], PAPERS_SCHEMA)
+    store = incremental.word_count_store(spark, str(scratch / "store"))
+    store.run(rows)
+    assert [e["day"].day for e in store.log()] == list(range(1, 11))
+    # One at the fold of the first eight days and one at the end.
+    assert len(list((scratch / "store" / "merged").glob("*.json"))) == 2
+
+
 def test_a_day_is_written_once_as_its_segment(spark, scratch):
     rows = spark.createDataFrame(all_rows(paper_chunks()), PAPERS_SCHEMA)
     root = scratch / "store"
