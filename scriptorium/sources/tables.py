trigram_count_stream: large batches are counted in parts of a fixed size

Symptom: Counting the trigrams of a large micro-batch spilled several times the size of its files to disk.
Evidence: Nearly every trigram is new, so a task's partial counts grow with its input split. On 0.31 GB of papers (6 files, local mode with 6 cores, 3 GB heap, Spark's defaults) the run spilled 3440 MB, 10976 MB per GB of input.
Fix: A batch whose splits hold much text is dealt into parts of about 8 MB of text before it is counted. The batch's text is measured first, which reads it once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 592 s, shuffle 2.82 -> 4.20 GB, spill 2.80 -> 0.00 GB, read 2.41 -> 3.23 GB, longest task 66 -> 4 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 5141 -> 3323 s, shuffle 16.44 -> 25.33 GB, spill 16.45 -> 0.00 GB, read 13.28 -> 18.24 GB, longest task 115 -> 7 s, peak JVM execution memory of a task 2416 -> 369 MB; with hot keys, at 1 GB of input CPU 1023 -> 713 s, shuffle 2.82 -> 4.20 GB, spill 2.80 -> 0.00 GB, read 2.41 -> 3.23 GB, longest task 63 -> 5 s, peak JVM execution memory of a task 885 -> 201 MB.

@@ -122,6 +122,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def in_parts(docs: DataFrame, size: int, part: int) -> DataFrame:
+    """``docs`` of ``size`` bytes, dealt into parts of about ``part`` bytes if its own are over twice as large.
+
+    For work that holds most of a task's text in memory: the text is shuffled
+    once, so that a task holds the same however large the input's splits are.
+    Smaller splits stay as they are, since that shuffle would gain little.
+    """
+    parts = math.ceil(size / part)
+    return docs.repartition(parts) if 2 * docs.rdd.getNumPartitions() < parts else docs
+
+
 class Corpus:
     """The tables of one data set folder: ``<folder>/<table>.parquet``.
 

@@ -39,11 +39,14 @@ from scriptorium.operators import export as exp
 from scriptorium.operators import search, text
 from scriptorium.session import fresh_folder
 from scriptorium.sources.storage import read_or_empty, read_parquet_or_empty
-from scriptorium.sources.tables import SCHEMAS, Corpus
+from scriptorium.sources.tables import SCHEMAS, Corpus, in_parts
 
 BATCH_ID = "batch_id"
 DEFAULT_NEEDLE = "the"
 
+# Bytes of text whose trigrams one task counts: it holds nearly all of them in memory.
+TRIGRAM_PART_TEXT = 8 << 20
+
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
                  spread: int | None = None) -> DataFrame:
@@ -260,13 +263,18 @@ def trigram_count_stream(spark: SparkSession, papers_path: str, table_path: str,
     """Running trigram counts of arriving paper rows.
 
     The checkpoint holds the progress, the table the counts of each batch.
-    ``on_batch`` replaces the table writer, as in :func:`start_running`.
+    ``on_batch`` replaces the table writer, as in :func:`start_running`. A
+    batch is counted in more tasks the more text it has.
     """
     papers = stream_table(spark, papers_path, "papers", max_files_per_trigger, spread)
     table = trigram_table(table_path)
     write = on_batch or table.write_batch
-    return start_running(papers.select("body"), table, checkpoint,
-                         on_batch=lambda batch, batch_id: write(text.trigram_counts(batch), batch_id), **trigger), table
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        size = batch.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+        write(text.trigram_counts(in_parts(batch, size, TRIGRAM_PART_TEXT)), batch_id)
+
+    return start_running(papers.select("body"), table, checkpoint, on_batch=count, **trigger), table
 
 
 def citation_count_stream(spark: SparkSession, citations_path: str, table_path: str, checkpoint: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from plans import plan_text
 
 from scriptorium.operators import citations as cit
 from scriptorium.operators import export as exp
@@ -267,6 +268,26 @@ def test_trigram_stream_keeps_no_state_but_its_table(spark, scratch):
     assert t.compact(spark) == 2 and t.compact(spark) is None and bag(t.current(spark)) == want
 
 
+def test_trigram_stream_counts_more_text_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "TRIGRAM_PART_TEXT", 10)
+    bodies = ["a b c d e", None, "", "a b c\nd e", "é b c" * 40]
+    batches = [[(i, "f", i, None, None, body) for i, body in enumerate(bodies)], [(9, "f", 9, None, None, None)]]
+    src = landing_folder(spark, scratch, "papers", PAPERS_SCHEMA, batches)
+    plans = []
+
+    def write(counts, batch_id):
+        plans.append(plan_text(counts, "simple"))
+        table.write_batch(counts, batch_id)
+
+    table = streams.trigram_table(str(scratch / "table"))
+    query, _ = streams.trigram_count_stream(spark, src, table.path, str(scratch / "checkpoint"), 1, on_batch=write)
+    query.awaitTermination()
+    parts = -(-sum(len((body or "").encode()) for body in bodies) // 10)
+    # The text without a body needs no part of its own.
+    assert [f"RoundRobinPartitioning({parts})" in plan for plan in plans].count(True) == 1 and len(plans) == 2
+    assert bag(table.current(spark)) == bag(text.trigram_counts(spark.createDataFrame(all_rows(batches), PAPERS_SCHEMA)))
+
+
 @pytest.mark.parametrize("make", [incremental.word_count_store, incremental.inverted_index_store])
 def test_daily_store_folds_few_days_often_and_many_seldom(spark, scratch, make):
     import datetime as dt
