trigram_counts: papers in large splits are counted in parts of a fixed size

Symptom: Counting trigrams spilled several times the size of the papers table to disk.
Evidence: Nearly every trigram is new, so a task's partial counts grow with its input split. On 0.31 GB of papers (6 files, local mode with 6 cores, 4.8 GB heap) the run spilled 1750 MB, 5583 MB per GB of input, all of it before the shuffle.
Fix: If splits are large, the texts are dealt into parts of about 4 MB of Parquet files before they are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1137 -> 596 s, shuffle 2.82 -> 4.20 GB, spill 2.80 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 86 -> 4 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 6502 -> 3271 s, shuffle 16.50 -> 25.32 GB, spill 16.01 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 160 -> 15 s, peak JVM execution memory of a task 2416 -> 369 MB; with hot keys, at 1 GB of input CPU 1243 -> 748 s, shuffle 2.82 -> 4.20 GB, spill 2.80 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 92 -> 6 s, peak JVM execution memory of a task 885 -> 201 MB.

@@ -19,6 +19,7 @@ from scriptorium.operators import (cocitation, disruption, graph, index, joins,
                                    sketches, spelling, tally, text, trends, validation)
 from scriptorium.plans import compositions
 from scriptorium.session import fresh_folder
+from scriptorium.sources import tables
 from scriptorium.sources.sinks import read_shards, write_shards
 from scriptorium.sources.storage import saved
 from scriptorium.sources.tables import Corpus
@@ -59,7 +60,8 @@ def trigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def trigram_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each distinct trigram."""
-    return text.trigram_counts(_papers(spark, folder, "body"))
+    size = tables.file_bytes(Corpus(spark, folder).table("papers"))
+    return text.trigram_counts(tables.in_parts(_papers(spark, folder, "body"), size, tables.TRIGRAM_PART_BYTES))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,9 @@ def read_index_replies(spark: SparkSession, path: str) -> DataFrame:
 # Bytes of Parquet files behind the text that one task gets where it holds most words or trigrams of it in memory.
 PART_BYTES = 8 << 20
 
+# The same for counts of trigrams. Every token begins one, which takes the room of three.
+TRIGRAM_PART_BYTES = 4 << 20
+
 
 def file_bytes(df: DataFrame) -> int:
     """The size of the files that a table is read from."""

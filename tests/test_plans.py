@@ -54,6 +54,15 @@ def test_larger_tables_give_more_tasks_not_larger_ones(spark, sf001, monkeypatch
         assert f"RoundRobinPartitioning({parts})" in plan_text(report(spark, sf001))
 
 
+def test_trigrams_are_counted_in_more_tasks_for_more_text(spark, sf001, monkeypatch):
+    expected = {tuple(r) for r in reports.trigram_counts(spark, sf001).collect()}
+    monkeypatch.setattr(tables, "TRIGRAM_PART_BYTES", 10_000)
+    parts = -(-tables.file_bytes(tables.Corpus(spark, sf001).table("papers")) // 10_000)
+    counts = reports.trigram_counts(spark, sf001)
+    assert f"RoundRobinPartitioning({parts})" in plan_text(counts)
+    assert {tuple(r) for r in counts.collect()} == expected
+
+
 def test_next_words_shuffles_tokens_as_one_text(spark, sf001):
     plan = plan_text(reports.next_words(spark, sf001))
     assert "hashpartitioning(trigram#" in plan and "hashpartitioning(pair#" in plan
